@@ -21,4 +21,16 @@ Subpackages:
 * ``streaming``  Structured Streaming jobs
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Functions that run inside Spark tasks (pandas UDFs, applyInPandas) are
+# shipped by value, so executors need pyspark, numpy and pandas but not an
+# installed copy of this package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
+# Heap for a local master, where the driver JVM also runs the tasks.
+LOCAL_DRIVER_MEMORY = "16g"
 
 
 def build_session(app_name: str = "logsift", master: str | None = None,
@@ -34,6 +36,8 @@ def build_session(app_name: str = "logsift", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and not (conf or {}).get("spark.driver.memory"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
