@@ -136,3 +136,27 @@ def distinct_hits(flat: DataFrame) -> DataFrame:
     reads, so the shuffle only carries what the query needs.
     """
     return flat.dropDuplicates(["hit_key"])
+
+
+def dotted_name(path: str) -> str:
+    """The dotted column name of a document leaf, e.g. 'metadata.template'."""
+    return path.replace("_source.", "").replace("`", "")
+
+
+def to_dotted(flat: DataFrame) -> DataFrame:
+    """Rename flat columns to the dotted names of the nested document."""
+    names = {name: dotted_name(path) for name, path in FLAT_COLUMNS.items()}
+    return flat.select(*[F.col(c).alias(names.get(c, c)) for c in flat.columns])
+
+
+def from_dotted(df: DataFrame) -> DataFrame:
+    """Inverse of ``to_dotted``; dotted names need backticks in Spark."""
+    names = {dotted_name(path): name for name, path in FLAT_COLUMNS.items()}
+    return df.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in df.columns])
+
+
+def dotted_csv_schema() -> T.StructType:
+    """All-text schema for a flat CSV export with dotted header names."""
+    fields = [T.StructField("hit_key", T.StringType())]
+    fields += [T.StructField(dotted_name(p), T.StringType()) for p in FLAT_COLUMNS.values()]
+    return T.StructType(fields)
