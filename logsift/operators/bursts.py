@@ -46,21 +46,20 @@ def rolling_burst_count(df: DataFrame, key: str = "tpl_hash", ts: str = "ts",
     bucket = F.floor(micros / F.lit(width))
     # A hit near the end of its bucket also feeds frames in the next bucket.
     reaches_next = (bucket + 1) * F.lit(width) - micros < F.lit(win)
-    staged = (df.withColumn("_us", micros)
-                .withColumn("_bucket", bucket)
-                .withColumn("_slot", F.explode(
-                    F.when(reaches_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
-                .withColumn("_bucket", F.col("_bucket") + F.col("_slot")))
+    slots = F.when(reaches_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    staged = (df.withColumns({"_us": micros, "_bucket0": bucket})
+                .withColumn("_slot", F.explode(slots))
+                .withColumn("_bucket", F.col("_bucket0") + F.col("_slot"))
+                .drop("_bucket0"))
     ties = (Window.partitionBy(key, "_bucket", "_us")
                   .orderBy(order_key)
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier = (Window.partitionBy(key, "_bucket")
                      .orderBy("_us")
                      .rangeBetween(-(win - 1), -1))
-    summed = (staged
-              .withColumn("_b", F.sum(weight).over(ties))
-              .withColumn("_a", F.sum(weight).over(earlier))
-              .where(F.col("_slot") == 0))
+    summed = (staged.withColumns({"_b": F.sum(weight).over(ties),
+                                  "_a": F.sum(weight).over(earlier)})
+                    .where(F.col("_slot") == 0))
     total = F.coalesce(F.col("_a") + F.col("_b"), F.col("_a"), F.col("_b"))
     return (summed.withColumn(out, total.cast("long"))
                   .drop("_us", "_bucket", "_slot", "_a", "_b"))

@@ -34,30 +34,27 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES,
     ``hour`` is taken from ``hour_source`` (the local hour); text columns
     are parsed as decimal numbers.
     """
-    out = df
+    types = dict(df.dtypes)
+    out = {}
     for c in cols:
         src = hour_source if c == "hour" else c
-        if src not in df.columns:
-            out = out.withColumn(c, F.lit(0.0))
-        elif dict(df.dtypes)[src] == "string":
-            out = out.withColumn(c, to_double_or_zero(F.col(src)))
+        if src not in types:
+            out[c] = F.lit(0.0)
+        elif types[src] == "string":
+            out[c] = to_double_or_zero(F.col(src))
         else:
-            out = out.withColumn(c, numeric_to_double_or_zero(F.col(src)))
-    return out
+            out[c] = numeric_to_double_or_zero(F.col(src))
+    return df.withColumns(out)
 
 
 def coerce_boolean(df: DataFrame, cols: Sequence[str] = BOOLEAN_FEATURES) -> DataFrame:
-    out = df
-    for c in cols:
-        out = out.withColumn(c, to_bool_or_false(F.col(c)) if c in df.columns else F.lit(False))
-    return out
+    return df.withColumns({c: to_bool_or_false(F.col(c)) if c in df.columns else F.lit(False)
+                           for c in cols})
 
 
 def coerce_categorical(df: DataFrame, cols: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    out = df
-    for c in cols:
-        out = out.withColumn(c, to_category(F.col(c)) if c in df.columns else F.lit(""))
-    return out
+    return df.withColumns({c: to_category(F.col(c)) if c in df.columns else F.lit("")
+                           for c in cols})
 
 
 def label_encode(df: DataFrame, codes: Mapping[str, str] = CODE_COLUMNS) -> DataFrame:
@@ -100,5 +97,5 @@ def assemble(df: DataFrame, forest_cols: Sequence[str] | None = None,
     def as_double(c: str):
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
-    return (df.withColumn("forest_input", F.array(*[as_double(c) for c in forest_cols]))
-              .withColumn("ae_input", F.array(*[as_double(c) for c in ae_cols])))
+    return df.withColumns({"forest_input": F.array(*[as_double(c) for c in forest_cols]),
+                           "ae_input": F.array(*[as_double(c) for c in ae_cols])})

@@ -70,14 +70,14 @@ def ordered_lag(df: DataFrame, value: str, out: str, ts: str = "ts", tie_key: st
     width = bucket_seconds * 1_000_000
     staged = df.withColumn("_lb", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
     within = Window.partitionBy(*groups, "_lb").orderBy(ts, tie_key)
-    lagged = staged
-    for f in fields:
-        lagged = lagged.withColumn(f"_lag_{f}", F.lag(f).over(within))
-    lagged = lagged.withColumn("_first", F.row_number().over(within) == 1)
-    # Last row of each (group, bucket): one row per non-empty bucket.
-    order = F.struct(F.col(ts), F.col(tie_key))
-    last = (staged.groupBy(*groups, "_lb")
-                  .agg(*[F.max_by(F.col(f), order).alias(f"_last_{f}") for f in fields]))
+    lagged = staged.withColumns({
+        **{f"_lag_{f}": F.lag(f).over(within) for f in fields},
+        "_first": F.row_number().over(within) == 1,
+        "_last": F.lead(F.lit(1)).over(within).isNull()})
+    # Last row of each (group, bucket), taken from the same window output so the
+    # input is shuffled once; one row per non-empty bucket.
+    last = lagged.where(F.col("_last")).select(
+        *groups, "_lb", *[F.col(f).alias(f"_last_{f}") for f in fields])
     between = Window.partitionBy(*groups).orderBy("_lb")
     carried = last.select(*groups, "_lb",
                           *[F.lag(f"_last_{f}").over(between).alias(f"_carry_{f}") for f in fields])
@@ -86,10 +86,10 @@ def ordered_lag(df: DataFrame, value: str, out: str, ts: str = "ts", tie_key: st
     for g in groups:
         joined = joined.drop(carried[g])
     names = {value: out, **{c: f"prev_{c}" for c in carry}}
-    for f in fields:
-        joined = joined.withColumn(
-            names[f], F.when(F.col("_first"), F.col(f"_carry_{f}")).otherwise(F.col(f"_lag_{f}")))
-    drop = ["_lb", "_first"] + [f"_lag_{f}" for f in fields] + [f"_carry_{f}" for f in fields]
+    joined = joined.withColumns({
+        names[f]: F.when(F.col("_first"), F.col(f"_carry_{f}")).otherwise(F.col(f"_lag_{f}"))
+        for f in fields})
+    drop = ["_lb", "_first", "_last"] + [f"_lag_{f}" for f in fields] + [f"_carry_{f}" for f in fields]
     return joined.drop(*drop)
 
 

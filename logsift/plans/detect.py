@@ -9,6 +9,7 @@ quantiles and the final projection read it several times.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +35,22 @@ SIGNAL_COLUMNS = ["hit_key", "ts", "tpl_hash", "template", "sample_first", "samp
 def signal_frame(hits: DataFrame) -> DataFrame:
     """Cleaned hits with every per-hit signal the detectors and reasons use.
 
-    Dictionaries (template ids) are built from the narrow cleaned input, so the
-    plan holds a few copies of the cleaning stage rather than nested copies of
-    the enriched frame; identical shuffles are reused at run time.
+    The windows (bursts, transitions) and the template-id dictionary read the
+    narrow cleaned input; the regex-based row signals (level, keywords, local
+    hour) are added after them, in the single final projection, so they are
+    evaluated once per row rather than once per branch.
     """
-    base = hits.select(*SIGNAL_COLUMNS, *code_text_columns(),
-                       sample_mismatch().alias("template_mismatch_flag"),
-                       *level_columns(), keyword_flag().alias("keyword_flag"))
-    base = with_iso8601(base, "hour_raw", "hour_ts").withColumn("hour_cst", chicago_hour("hour_ts"))
+    base = hits.select(*SIGNAL_COLUMNS)
     ids = S.template_ids(base)
-    h = B.with_bursts(base)
-    h = S.attach_index(h, ids, "tpl_hash")
-    return S.flag_rare_transitions(S.template_transitions(h))
+    # Persisted at the two fan-out points (thresholds and pair counts are each
+    # joined back), so no window stage is recomputed for a second consumer.
+    h = S.attach_index(B.with_bursts(base), ids, "tpl_hash").persist(StorageLevel.MEMORY_AND_DISK)
+    h = S.template_transitions(h).persist(StorageLevel.MEMORY_AND_DISK)
+    h = S.flag_rare_transitions(h)
+    h = h.select("*", *code_text_columns(), sample_mismatch().alias("template_mismatch_flag"),
+                 *level_columns(), keyword_flag().alias("keyword_flag"))
+    h = with_iso8601(h, "hour_raw", "hour_ts")
+    return h.withColumn("hour_cst", chicago_hour("hour_ts"))
 
 
 def detector_frame(hits: DataFrame) -> DataFrame:
@@ -63,9 +68,10 @@ def detector_frame(hits: DataFrame) -> DataFrame:
                                 hour_source="f_hour")
     coerced = FE.coerce_boolean(coerced, [f"f_{c}" for c in FE.BOOLEAN_FEATURES])
     cats = category_frame(hits)
+    coerced = coerced.withColumns({f"f_{c}": to_category(F.col(c)) for c in FE.CODE_COLUMNS})
     for c, code in FE.CODE_COLUMNS.items():
         index = S.dense_index(cats, c, code).withColumnRenamed(c, f"f_{c}")
-        coerced = coerced.withColumn(f"f_{c}", to_category(F.col(c))).join(index, f"f_{c}", "left")
+        coerced = coerced.join(index, f"f_{c}", "left")
     forest_cols = ([f"f_{c}" for c in FE.NUMERIC_FEATURES] + [f"f_{c}" for c in FE.BOOLEAN_FEATURES]
                    + list(FE.CODE_COLUMNS.values()))
     ae_cols = [f"f_{c}" for c in FE.AUTOENCODER_FEATURES]

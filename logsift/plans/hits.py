@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,14 @@ def loaded_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_loaded(loaded_hits(spark, data_dir))
+    """Cleaned hits, persisted: most jobs read them in several branches.
+
+    Without the cache each branch (dictionaries, windows, joins back) would
+    rescan, re-deduplicate and re-parse the hits, because column pruning gives
+    every branch a different shuffle.  The cache is shared by every job of the
+    session over the same folder; lost blocks are recomputed from lineage.
+    """
+    return C.clean_loaded(loaded_hits(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def load_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +202,9 @@ def first_hits(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
 # -------------------------------------------------------------------- bursts
 
 def burst_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.with_bursts(cleaned_hits(spark, data_dir))
+    h = cleaned_hits(spark, data_dir)
+    rolled = B.rolling_burst_count(h).persist(StorageLevel.MEMORY_AND_DISK)
+    return B.flag_bursts(B.attach_thresholds(rolled, B.template_thresholds(rolled)))
 
 
 def rolling_burst_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,8 +238,10 @@ def template_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transitions_frame(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
+    """Transitions, persisted: pair counts and the join back both read them."""
     h = cleaned_hits(spark, data_dir)
-    return S.template_transitions(with_template_ids(h), carry=carry)
+    return S.template_transitions(with_template_ids(h), carry=carry).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def template_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
