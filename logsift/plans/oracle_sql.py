@@ -1,7 +1,245 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each constant is a query over the tables registered as views under their
-own names; the tests compare the Spark jobs with these results.
+Each query reads the tables registered as views under their own names.  The
+texts share a few building blocks (hit deduplication, ISO-8601 parsing, the
+cleaning stage), composed below as common table expressions.  DuckDB's RE2
+has no look-behind, so whole-word tests use explicit neighbour classes.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+# Accepted ISO-8601 shape and the canonical form after the basic forms get separators.
+ISO_SHAPE = (r"^(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})(?:[T ](?:[0-9]{2}(?::[0-9]{2}"
+             r"(?::[0-9]{2}(?:[.,][0-9]+)?)?)?|[0-9]{6}(?:[.,][0-9]+)?)"
+             r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
+ISO_PARTS = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2})(?::([0-9]{2})"
+             r"(?::([0-9]{2})(?:[.,]([0-9]+))?)?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
+JUNK = r"(?i)^[^\pL\pN_]*$|aaa|\.odl|in\n?$"
+STRIP = r"^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]+$"
+
+
+def parse_iso(src: str) -> str:
+    """SQL expression: ``src`` parsed as an ISO-8601 instant (TIMESTAMP, UTC)."""
+    c = (f"regexp_replace(regexp_replace({src}, '^([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})', "
+         f"'\\1-\\2-\\3'), '^(.{{10}}[T ])([0-9]{{2}})([0-9]{{2}})([0-9]{{2}})', '\\1\\2:\\3:\\4')")
+
+    def g(i: int) -> str:
+        return f"regexp_extract({c}, '{ISO_PARTS}', {i})"
+
+    def num(i: int) -> str:
+        return f"coalesce(TRY_CAST(nullif({g(i)}, '') AS BIGINT), 0)"
+
+    off = g(8)
+    digits = f"regexp_replace({off}, '[^0-9]', '', 'g')"
+    off_h = f"coalesce(TRY_CAST(nullif(substr({digits}, 1, 2), '') AS BIGINT), 0)"
+    off_m = f"coalesce(TRY_CAST(nullif(substr({digits}, 3, 2), '') AS BIGINT), 0)"
+    sign = f"(CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END)"
+    frac = f"coalesce(TRY_CAST(nullif(rpad(substr({g(7)}, 1, 6), 6, '0'), '') AS BIGINT), 0)"
+    day = f"TRY_CAST({g(1)} || '-' || {g(2)} || '-' || {g(3)} AS DATE)"
+    micros = (f"(({day} - DATE '1970-01-01') * 86400000000 + ({num(4)} * 3600 + {num(5)} * 60 "
+              f"+ {num(6)}) * 1000000 + {frac} - {sign} * ({off_h} * 3600 + {off_m} * 60) "
+              f"* 1000000)")
+    valid = (f"coalesce(regexp_matches({src}, '{ISO_SHAPE}'), false) AND {day} IS NOT NULL "
+             f"AND TRY_CAST({g(1)} AS INT) >= 1 AND {num(4)} <= 23 AND {num(5)} <= 59 "
+             f"AND {num(6)} <= 59 AND {off_h} <= 23 AND {off_m} <= 59")
+    return f"(CASE WHEN {valid} THEN make_timestamp({micros}) END)"
+
+
+HITS = """hits AS (
+  SELECT DISTINCT ON (_index || '/' || _id) _index || '/' || _id AS hit_key, _index, _id,
+    _source."@timestamp" AS ts_raw, _source.message AS message, _source.doc_id AS doc_id,
+    _source.metadata.template AS template, _source.metadata.sample_first AS sample_first,
+    _source.metadata.sample_last AS sample_last, _source.metadata.tpl_hash AS meta_tpl_hash,
+    _source.metadata.cluster_size AS cluster_size, _source.metadata.tpl_count AS tpl_count,
+    _source.metadata.device_id AS device_id, _source.metadata.source_file AS source_file,
+    _source.features.tpl_hash AS feat_tpl_hash, _source.features.tpl_text AS tpl_text,
+    _source.features.hour AS hour_raw
+  FROM log_hits)"""
+
+PARSED = f"""parsed AS (
+  SELECT *, {parse_iso('ts_raw')} AS ts,
+         coalesce(feat_tpl_hash, meta_tpl_hash, 'unknown_tpl') AS tpl_hash FROM hits)"""
+
+REPAIRED = f"""repaired AS (
+  SELECT * REPLACE (CASE WHEN coalesce(regexp_replace(template, '{STRIP}', '', 'g'), '') IN ('', '<*>')
+      THEN coalesce(nullif(sample_first, ''), nullif(sample_last, ''), 'unknown_template')
+      ELSE regexp_replace(template, '{STRIP}', '', 'g') END AS template)
+  FROM parsed WHERE ts IS NOT NULL)"""
+
+CLEAN = f"""clean AS (SELECT * FROM repaired WHERE NOT regexp_matches(template, '{JUNK}'))"""
+
+LOADED_COLS = ("hit_key, ts, tpl_hash, template, sample_first, sample_last, cluster_size, "
+               "device_id, doc_id, message")
+
+BASE = f"WITH {HITS},\n{PARSED},\n{REPAIRED},\n{CLEAN}"
+
+NORMALIZE_TIMESTAMPS = f"WITH {HITS},\n{PARSED}\nSELECT hit_key, ts_raw AS raw, ts FROM parsed"
+
+LOAD_HITS = f"""WITH {HITS},\n{PARSED}
+SELECT {LOADED_COLS} FROM parsed WHERE ts IS NOT NULL"""
+
+INVALID_TIME_HITS = f"""WITH {HITS},\n{PARSED}
+SELECT hit_key, ts_raw AS raw, doc_id, device_id FROM parsed WHERE ts IS NULL"""
+
+REPAIR_TEMPLATE = f"WITH {HITS},\n{PARSED},\n{REPAIRED}\nSELECT hit_key, template FROM repaired"
+
+JUNK_TEMPLATE_ROWS = f"""WITH {HITS},\n{PARSED},\n{REPAIRED}
+SELECT hit_key, template,
+  CASE WHEN regexp_matches(template, '^[^\\pL\\pN_]*$') THEN 'no_word'
+       WHEN regexp_matches(template, '(?i)aaa') THEN 'aaa'
+       WHEN regexp_matches(template, '(?i)\\.odl') THEN 'odl' ELSE 'in_end' END AS reason
+FROM repaired WHERE regexp_matches(template, '{JUNK}')"""
+
+CLEAN_HITS = f"{BASE}\nSELECT {LOADED_COLS} FROM clean"
+
+FLAG_SAMPLE_MISMATCH = f"""{BASE}
+SELECT hit_key, CAST(CASE WHEN sample_first IS NOT DISTINCT FROM sample_last THEN 0 ELSE 1 END AS INT)
+  AS template_mismatch_flag FROM clean"""
+
+EXTRACT_CODE_TEXT = f"""{BASE}
+SELECT hit_key, coalesce(nullif(tpl_hash, ''), sample_first) AS extracted_code,
+       coalesce(nullif(tpl_text, ''), sample_first) AS extracted_text FROM clean"""
+
+FLAG_KEYWORDS = f"""{BASE}
+SELECT hit_key, coalesce(contains(lower(template), 'critical') OR contains(lower(template), 'crash'), false)
+  OR coalesce(contains(lower(sample_first), 'critical') OR contains(lower(sample_first), 'crash'), false)
+  OR coalesce(contains(lower(sample_last), 'critical') OR contains(lower(sample_last), 'crash'), false)
+  AS keyword_flag FROM clean"""
+
+_SEVERITY = r"(?i)(?:^|[^\pL\pN_])(debug|info|warn|error|critical|notice|trace)(?:[^\pL\pN_]|$)"
+_DEVICE = r"(?:^|[^\pL\pN_])L([0-7])(?:[^\pL\pN_]|$)"
+
+
+def _level_select(source: str) -> str:
+    return f"""{source},
+lt AS (
+  SELECT hit_key, CASE WHEN coalesce(template, '') <> '' THEN template
+      WHEN sample_first IS NOT NULL AND sample_last IS NOT NULL THEN sample_first
+      ELSE coalesce(nullif(sample_first, ''), nullif(sample_last, ''), nullif(message, ''), '') END AS t,
+    CASE WHEN coalesce(template, '') = '' AND sample_first IS NOT NULL AND sample_last IS NOT NULL
+      AND sample_first <> sample_last THEN 1 ELSE 0 END AS mm
+  FROM src)
+SELECT hit_key,
+  CASE WHEN regexp_matches(t, '{_SEVERITY}') THEN 'Unknown'
+       WHEN regexp_matches(t, '{_DEVICE}') THEN 'L' || regexp_extract(t, '{_DEVICE}', 1)
+       ELSE 'Unknown' END AS log_level_code,
+  CASE WHEN regexp_matches(t, '{_SEVERITY}') THEN
+         upper(substr(regexp_extract(t, '{_SEVERITY}', 1), 1, 1))
+         || lower(substr(regexp_extract(t, '{_SEVERITY}', 1), 2))
+       WHEN regexp_matches(t, '{_DEVICE}') THEN 'DeviceLevel' || regexp_extract(t, '{_DEVICE}', 1)
+       ELSE 'Unknown' END AS log_level_text,
+  CAST(mm AS INT) AS log_level_mismatch
+FROM lt"""
+
+
+EXTRACT_LOG_LEVEL = _level_select(
+    f"WITH {HITS},\n{PARSED},\nsrc AS (SELECT * FROM parsed WHERE ts IS NOT NULL)")
+
+DEVICE_LEVEL_COUNTS = f"""WITH levels AS ({_level_select(BASE + ", src AS (SELECT * FROM clean)")}),
+{HITS.replace('hits AS', 'h2 AS', 1)}
+SELECT c.device_id, l.log_level_text, count(*) AS hits, CAST(coalesce(sum(c.cluster_size), 0) AS BIGINT) AS lines
+FROM levels l JOIN ({BASE} SELECT * FROM clean) c USING (hit_key)
+GROUP BY c.device_id, l.log_level_text"""
+
+TEMPLATE_DAILY_VOLUME = f"""{BASE}
+SELECT tpl_hash, CAST(ts AS DATE) AS day, count(*) AS hits,
+       CAST(coalesce(sum(cluster_size), 0) AS BIGINT) AS lines, count(DISTINCT device_id) AS devices
+FROM clean GROUP BY tpl_hash, CAST(ts AS DATE)"""
+
+REPEATED_DOC_IDS = f"""WITH {HITS}
+SELECT doc_id, count(*) AS hits, min(_index) AS first_index, max(_index) AS last_index
+FROM hits WHERE doc_id IS NOT NULL GROUP BY doc_id HAVING count(*) >= 2"""
+
+ROLLING = f"""rolled AS (
+  SELECT a.hit_key, a.tpl_hash, CAST(sum(b.cluster_size) AS BIGINT) AS burst_count
+  FROM clean a JOIN clean b ON a.tpl_hash = b.tpl_hash
+   AND b.ts > a.ts - INTERVAL 5 MINUTE AND (b.ts < a.ts OR (b.ts = a.ts AND b.hit_key <= a.hit_key))
+  GROUP BY a.hit_key, a.tpl_hash)"""
+
+ROLLING_BURST_COUNT = f"{BASE},\n{ROLLING}\nSELECT * FROM rolled"
+
+THRESHOLDS = """thr AS (
+  SELECT tpl_hash, count(burst_count) AS n, avg(burst_count) AS mean_burst,
+         stddev_samp(burst_count) AS std_burst,
+         avg(burst_count) + 3 * stddev_samp(burst_count) AS threshold
+  FROM rolled GROUP BY tpl_hash)"""
+
+TEMPLATE_THRESHOLDS = f"{BASE},\n{ROLLING},\n{THRESHOLDS}\nSELECT * FROM thr"
+
+FLAG_BURSTS = f"""{BASE},\n{ROLLING},\n{THRESHOLDS}
+SELECT r.hit_key, r.burst_count, t.threshold,
+       CAST(CASE WHEN r.burst_count > t.threshold THEN 1 ELSE 0 END AS INT) AS burst_flag
+FROM rolled r LEFT JOIN thr t USING (tpl_hash)"""
+
+IDS = """ids AS (SELECT tpl_hash, CAST(row_number() OVER (ORDER BY tpl_hash COLLATE "C") - 1 AS INT) AS tpl_id
+             FROM (SELECT DISTINCT tpl_hash FROM clean))"""
+
+TRANSITIONS = """tr AS (
+  SELECT c.hit_key, c.ts, c.tpl_hash, i.tpl_id,
+         CAST(lag(i.tpl_id) OVER (ORDER BY c.ts, c.hit_key COLLATE "C") AS INT) AS prev_tpl_id
+  FROM clean c JOIN ids i USING (tpl_hash)),
+tb AS (SELECT *, coalesce(CAST(prev_tpl_id AS VARCHAR), 'start') || '->' || CAST(tpl_id AS VARCHAR)
+                 AS tpl_bigram FROM tr)"""
+
+TEMPLATE_IDS = f"{BASE},\n{IDS}\nSELECT * FROM ids"
+
+TEMPLATE_TRANSITIONS = f"""{BASE},\n{IDS},\n{TRANSITIONS}
+SELECT hit_key, tpl_id, prev_tpl_id, tpl_bigram FROM tb"""
+
+TRANSITION_COUNTS = f"""{BASE},\n{IDS},\n{TRANSITIONS}
+SELECT tpl_bigram, count(*) AS n FROM tb GROUP BY tpl_bigram"""
+
+FLAG_RARE_TRANSITIONS = f"""{BASE},\n{IDS},\n{TRANSITIONS}
+SELECT hit_key, tpl_bigram,
+       CAST(CASE WHEN count(*) OVER (PARTITION BY tpl_bigram) > 5 THEN 0 ELSE 1 END AS INT) AS sequence_flag
+FROM tb"""
+
+LABEL_COUNTS = """SELECT anomaly_label_iforest, count(*) AS n FROM label_index
+WHERE anomaly_label_iforest IS NOT NULL GROUP BY 1 ORDER BY n DESC, anomaly_label_iforest"""
+
+_BLANK = f"(doc_id IS NULL OR regexp_replace(doc_id, '{STRIP}', '', 'g') = '')"
+
+PREPARE_LABEL_UPDATES = f"""SELECT update_seq, doc_id, CAST(anomaly_label_iforest AS INT) AS anomaly_label_iforest,
+  CAST(anomaly_label_autoencoder AS INT) AS anomaly_label_autoencoder, explanation_text
+FROM label_updates WHERE NOT {_BLANK}"""
+
+UPSERT_LABELS = f"""WITH u AS (
+  SELECT * FROM ({PREPARE_LABEL_UPDATES}) QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY update_seq DESC) = 1)
+SELECT coalesce(t.doc_id, u.doc_id) AS doc_id,
+  CASE WHEN u.doc_id IS NOT NULL THEN u.anomaly_label_iforest ELSE t.anomaly_label_iforest END AS anomaly_label_iforest,
+  CASE WHEN u.doc_id IS NOT NULL THEN u.anomaly_label_autoencoder ELSE t.anomaly_label_autoencoder END
+    AS anomaly_label_autoencoder,
+  CASE WHEN u.doc_id IS NOT NULL THEN u.explanation_text ELSE t.explanation_text END AS explanation_text,
+  t.device_id, t.indexed_at
+FROM label_index t FULL OUTER JOIN u ON t.doc_id = u.doc_id"""
+
+FIRST_HITS = f"""{BASE}
+SELECT CAST(row_number() OVER (ORDER BY ts, hit_key COLLATE "C") AS INT) AS rank,
+       hit_key, ts, tpl_hash, template, device_id
+FROM clean ORDER BY ts, hit_key COLLATE "C" LIMIT 5000"""
+
+ORACLES: dict[str, str] = {
+    "normalize_timestamps": NORMALIZE_TIMESTAMPS,
+    "load_hits": LOAD_HITS,
+    "invalid_time_hits": INVALID_TIME_HITS,
+    "repair_template": REPAIR_TEMPLATE,
+    "junk_template_rows": JUNK_TEMPLATE_ROWS,
+    "clean_hits": CLEAN_HITS,
+    "flag_sample_mismatch": FLAG_SAMPLE_MISMATCH,
+    "extract_code_text": EXTRACT_CODE_TEXT,
+    "flag_keywords": FLAG_KEYWORDS,
+    "extract_log_level": EXTRACT_LOG_LEVEL,
+    "template_daily_volume": TEMPLATE_DAILY_VOLUME,
+    "repeated_doc_ids": REPEATED_DOC_IDS,
+    "rolling_burst_count": ROLLING_BURST_COUNT,
+    "template_thresholds": TEMPLATE_THRESHOLDS,
+    "flag_bursts": FLAG_BURSTS,
+    "template_ids": TEMPLATE_IDS,
+    "template_transitions": TEMPLATE_TRANSITIONS,
+    "transition_counts": TRANSITION_COUNTS,
+    "flag_rare_transitions": FLAG_RARE_TRANSITIONS,
+    "label_counts": LABEL_COUNTS,
+    "prepare_label_updates": PREPARE_LABEL_UPDATES,
+    "upsert_labels": UPSERT_LABELS,
+    "first_hits": FIRST_HITS,
+}
