@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql.types import DateType
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
@@ -41,11 +42,18 @@ def _norm_value(v):
     return v
 
 
-def normalized_rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+def _as_day(v):
+    """Render a DATE value as ``YYYY-MM-DD`` whether it arrives as a date or a midnight datetime."""
+    v = _norm_value(v)
+    return v[:10] if isinstance(v, str) else v
+
+
+def normalized_rows(pdf: pd.DataFrame, columns: list[str], date_columns: frozenset = frozenset()) -> list[tuple]:
     rows = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(None if (x is pd.NaT or (isinstance(x, float) and math.isnan(x)))
-                                      else x) for x in rec))
+        rows.append(tuple((_as_day if c in date_columns else _norm_value)(
+            None if (x is pd.NaT or (isinstance(x, float) and math.isnan(x))) else x)
+            for c, x in zip(columns, rec)))
     return sorted(rows, key=lambda r: tuple("" if x is None else str(x) for x in r))
 
 
@@ -54,7 +62,8 @@ def assert_same(spark_df, sql: str, data_dir: str, ordered: bool = False) -> Non
     columns = list(spark_df.columns)
     got_pdf = spark_df.toPandas()
     assert list(want_pdf.columns) == columns, (list(want_pdf.columns), columns)
-    got, want = normalized_rows(got_pdf, columns), normalized_rows(want_pdf, columns)
+    dates = frozenset(f.name for f in spark_df.schema.fields if isinstance(f.dataType, DateType))
+    got, want = normalized_rows(got_pdf, columns, dates), normalized_rows(want_pdf, columns, dates)
     assert len(got) == len(want), (len(got), len(want))
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
