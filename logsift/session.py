@@ -22,6 +22,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (line ids seen, per-template registry rows) grows with the
+    # input; RocksDB keeps it off the JVM heap and checkpoints only changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Heap for a local master, where the driver JVM also runs the tasks.
 LOCAL_DRIVER_MEMORY = "16g"
