@@ -22,8 +22,8 @@ from logsift.operators import sequences as S
 from logsift.operators import verdict as V
 from logsift.operators.autoencoder import autoencoder as run_autoencoder
 from logsift.operators.forest import isolation_forest as run_forest
-from logsift.plans.hits import (cleaned_hits, code_text_columns, keyword_flag, level_columns,
-                                sample_mismatch, with_template_ids)
+from logsift.plans.hits import (code_text_columns, keyword_flag, level_columns, sample_mismatch,
+                                shared_hits, with_template_ids)
 from logsift.session import cut_lineage
 
 SIGNAL_COLUMNS = ["hit_key", "ts", "tpl_hash", "template", "sample_first", "sample_last",
@@ -87,7 +87,7 @@ def category_frame(hits: DataFrame) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detector_frame(cleaned_hits(spark, data_dir))
+    return detector_frame(shared_hits(spark, data_dir, SIGNAL_COLUMNS))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +103,12 @@ def coerce_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    cats = category_frame(cleaned_hits(spark, data_dir))
+    cats = category_frame(shared_hits(spark, data_dir, SIGNAL_COLUMNS))
     return FE.label_encode(cats).select("hit_key", *FE.CODE_COLUMNS.values())
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.one_hot_slots(category_frame(cleaned_hits(spark, data_dir)))
+    return FE.one_hot_slots(category_frame(shared_hits(spark, data_dir, SIGNAL_COLUMNS)))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

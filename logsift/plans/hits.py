@@ -8,6 +8,7 @@ private helpers so every job sees the same cleaning.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,14 +39,27 @@ def loaded_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned hits, persisted: most jobs read them in several branches.
+    """Loaded hits with templates repaired and junk templates removed.
 
-    Without the cache each branch (dictionaries, windows, joins back) would
-    rescan, re-deduplicate and re-parse the hits, because column pruning gives
-    every branch a different shuffle.  The cache is shared by every job of the
-    session over the same folder; lost blocks are recomputed from lineage.
+    Not cached: a job that reads the hits once lets column pruning reach the
+    Parquet scan, so only the nested leaves it uses are read.
     """
-    return C.clean_loaded(loaded_hits(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return C.clean_loaded(loaded_hits(spark, data_dir))
+
+
+def shared_hits(spark: SparkSession, data_dir: str,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned hits narrowed to ``columns`` and persisted, for jobs with branches.
+
+    A job that joins a dictionary or aggregate of the hits back to the hits
+    reads them in several branches; without the cache each branch would
+    rescan, re-deduplicate and re-clean them.  Only the listed columns are
+    kept; lost blocks are recomputed from lineage.
+    """
+    h = cleaned_hits(spark, data_dir)
+    if columns is not None:
+        h = h.select(*columns)
+    return h.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def load_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +253,7 @@ def template_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transitions_frame(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
     """Transitions, persisted: pair counts and the join back both read them."""
-    h = cleaned_hits(spark, data_dir)
+    h = shared_hits(spark, data_dir, ["hit_key", "ts", "tpl_hash"])
     return S.template_transitions(with_template_ids(h), carry=carry).persist(
         StorageLevel.MEMORY_AND_DISK)
 
@@ -269,7 +283,7 @@ def rare_transition_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_rare_device_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = with_template_ids(cleaned_hits(spark, data_dir))
+    h = with_template_ids(shared_hits(spark, data_dir, ["hit_key", "ts", "tpl_hash", "device_id"]))
     t = S.template_transitions(h, partition_by=("device_id",))
     flagged = S.flag_rare_transitions(t, keep_count=True)
     return flagged.select("hit_key", "device_id", "tpl_bigram", "n", "sequence_flag")
