@@ -218,6 +218,53 @@ SELECT CAST(row_number() OVER (ORDER BY ts, hit_key COLLATE "C") AS INT) AS rank
        hit_key, ts, tpl_hash, template, device_id
 FROM clean ORDER BY ts, hit_key COLLATE "C" LIMIT 5000"""
 
+KEYWORD_ALERTS = f"""WITH levels AS ({_level_select(BASE + ", src AS (SELECT * FROM clean)")}),
+kw AS ({FLAG_KEYWORDS}),
+c AS ({CLEAN_HITS})
+SELECT c.hit_key, c.ts, c.device_id, c.template, l.log_level_text
+FROM c JOIN levels l ON l.hit_key = c.hit_key JOIN kw k ON k.hit_key = c.hit_key
+WHERE k.keyword_flag"""
+
+BURST_EVENTS = f"""{BASE},\n{ROLLING},\n{THRESHOLDS}
+SELECT c.hit_key, c.ts, c.tpl_hash, c.template, c.device_id, c.cluster_size, r.burst_count, t.threshold
+FROM rolled r JOIN thr t ON t.tpl_hash = r.tpl_hash JOIN clean c ON c.hit_key = r.hit_key
+WHERE r.burst_count > t.threshold"""
+
+FREQUENT_TRANSITIONS = f"""{BASE},\n{IDS},\n{TRANSITIONS}
+SELECT tpl_bigram, count(*) AS n FROM tb GROUP BY tpl_bigram HAVING count(*) > 5"""
+
+RARE_TRANSITION_EVENTS = f"""{BASE},\n{IDS},\n{TRANSITIONS},
+prev AS (SELECT *, lag(tpl_hash) OVER (ORDER BY ts, hit_key COLLATE "C") AS prev_tpl_hash FROM tb),
+flagged AS (SELECT *, count(*) OVER (PARTITION BY tpl_bigram) AS pair_n FROM prev)
+SELECT hit_key, ts, tpl_bigram, tpl_hash, prev_tpl_hash FROM flagged WHERE pair_n <= 5"""
+
+HITS_FOR_DEVICE = f"""SELECT * FROM ({LOAD_HITS})
+WHERE device_id = 'ap-00c1' AND ts >= TIMESTAMP '2024-03-10 00:00:00' AND ts < TIMESTAMP '2024-03-17 00:00:00'"""
+
+FLAG_ABNORMAL_TIMESTAMPS = f"""WITH {HITS},\n{PARSED}
+SELECT hit_key, ts, (ts IS NULL OR ts < TIMESTAMP '2010-01-01 00:00:00'
+                     OR ts > TIMESTAMP '2030-01-01 00:00:00') AS suspicious FROM parsed"""
+
+COERCE_CATEGORICAL = f"""{BASE}
+SELECT hit_key,
+  CASE WHEN device_id IS NULL OR device_id = 'Unknown' THEN '' ELSE device_id END AS device_id,
+  CASE WHEN source_file IS NULL OR source_file = 'Unknown' THEN '' ELSE source_file END AS source_file,
+  CASE WHEN coalesce(nullif(tpl_hash, ''), sample_first) IS NULL
+         OR coalesce(nullif(tpl_hash, ''), sample_first) = 'Unknown' THEN ''
+       ELSE coalesce(nullif(tpl_hash, ''), sample_first) END AS extracted_code
+FROM clean"""
+
+AUDIT_COUNTS = f"""SELECT
+  (SELECT count(DISTINCT _index || '/' || _id) FROM log_hits) AS hits,
+  (SELECT count(*) FROM ({INVALID_TIME_HITS})) AS bad_timestamps,
+  (SELECT count(*) FROM ({JUNK_TEMPLATE_ROWS})) AS junk_templates,
+  (SELECT count(*) FROM ({CLEAN_HITS})) AS kept_hits,
+  (SELECT count(*) FROM label_updates WHERE {_BLANK}) AS skipped_updates,
+  (SELECT count(DISTINCT doc_id) FROM label_updates WHERE NOT {_BLANK}) AS upserted_keys,
+  (SELECT count(DISTINCT u.doc_id) FROM label_updates u
+    WHERE NOT (u.doc_id IS NULL OR regexp_replace(u.doc_id, '{STRIP}', '', 'g') = '')
+      AND NOT EXISTS (SELECT 1 FROM label_index t WHERE t.doc_id = u.doc_id)) AS inserted_keys"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -242,4 +289,13 @@ ORACLES: dict[str, str] = {
     "prepare_label_updates": PREPARE_LABEL_UPDATES,
     "upsert_labels": UPSERT_LABELS,
     "first_hits": FIRST_HITS,
+    "device_level_counts": DEVICE_LEVEL_COUNTS,
+    "keyword_alerts": KEYWORD_ALERTS,
+    "burst_events": BURST_EVENTS,
+    "frequent_transitions": FREQUENT_TRANSITIONS,
+    "rare_transition_events": RARE_TRANSITION_EVENTS,
+    "hits_for_device": HITS_FOR_DEVICE,
+    "flag_abnormal_timestamps": FLAG_ABNORMAL_TIMESTAMPS,
+    "coerce_categorical": COERCE_CATEGORICAL,
+    "audit_counts": AUDIT_COUNTS,
 }

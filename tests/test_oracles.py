@@ -31,6 +31,15 @@ JOBS = {
     "prepare_label_updates": labels.prepare_label_updates,
     "upsert_labels": labels.upsert_labels,
     "first_hits": hits.first_hits,
+    "device_level_counts": hits.device_level_counts,
+    "keyword_alerts": hits.keyword_alerts,
+    "burst_events": hits.burst_events,
+    "frequent_transitions": hits.frequent_transitions,
+    "rare_transition_events": hits.rare_transition_events,
+    "hits_for_device": hits.hits_for_device,
+    "flag_abnormal_timestamps": hits.flag_abnormal_timestamps,
+    "coerce_categorical": hits.coerce_categorical,
+    "audit_counts": labels.audit_counts,
 }
 
 
@@ -41,6 +50,8 @@ def test_matches_reference_sql(spark, sf_mid, name):
 
 @pytest.mark.parametrize("name", ["normalize_timestamps", "clean_hits", "junk_template_rows",
                                   "extract_log_level", "rolling_burst_count", "flag_bursts",
-                                  "template_transitions", "repeated_doc_ids", "upsert_labels"])
+                                  "template_transitions", "repeated_doc_ids", "upsert_labels",
+                                  "burst_events", "rare_transition_events", "coerce_categorical",
+                                  "flag_abnormal_timestamps", "audit_counts"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
