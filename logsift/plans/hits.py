@@ -23,7 +23,7 @@ from logsift.operators import bursts as B
 from logsift.operators import clean as C
 from logsift.operators import sequences as S
 from logsift.session import table_path
-from logsift.sources.hits import distinct_hits, flatten_hits, read_hits
+from logsift.sources.hits import distinct_hits, flatten_hits, flatten_struct, read_hits
 
 UTC = dt.timezone.utc
 
@@ -62,6 +62,16 @@ def shared_hits(spark: SparkSession, data_dir: str,
     return h.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def flatten_all_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit with each leaf of its document as a dotted column, copies kept.
+
+    Names drop the ``_source`` level (``metadata.template``), the form a flat
+    CSV export of the hits uses.
+    """
+    raw = read_hits(spark, table_path(data_dir, "log_hits"))
+    return flatten_struct(raw, drop_prefix="_source")
+
+
 def load_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits with a valid event time, flattened, one row per hit."""
     return loaded_hits(spark, data_dir).select(*C.LOADED_COLUMNS)

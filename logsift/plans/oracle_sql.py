@@ -265,6 +265,20 @@ AUDIT_COUNTS = f"""SELECT
     WHERE NOT (u.doc_id IS NULL OR regexp_replace(u.doc_id, '{STRIP}', '', 'g') = '')
       AND NOT EXISTS (SELECT 1 FROM label_index t WHERE t.doc_id = u.doc_id)) AS inserted_keys"""
 
+# Every leaf of a hit under its dotted name, one row per stored row (copies kept).
+FLATTEN_HITS = """SELECT _id, _index, _source."@timestamp" AS "@timestamp", _source.message AS message,
+  _source.doc_id AS doc_id,
+  _source.metadata.template AS "metadata.template", _source.metadata.sample_first AS "metadata.sample_first",
+  _source.metadata.sample_last AS "metadata.sample_last", _source.metadata.tpl_hash AS "metadata.tpl_hash",
+  _source.metadata.cluster_size AS "metadata.cluster_size", _source.metadata.tpl_count AS "metadata.tpl_count",
+  _source.metadata.device_id AS "metadata.device_id", _source.metadata.source_file AS "metadata.source_file",
+  _source.features.tpl_hash AS "features.tpl_hash", _source.features.tpl_text AS "features.tpl_text",
+  _source.features.tpl_len AS "features.tpl_len", _source.features.var_cnt AS "features.var_cnt",
+  _source.features.tpl_complexity AS "features.tpl_complexity", _source.features.hour AS "features.hour",
+  _source.features.msg_len AS "features.msg_len", _source.features.word_count AS "features.word_count",
+  _source.features.is_dynamic AS "features.is_dynamic", _source.features.has_numbers AS "features.has_numbers"
+FROM log_hits"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -298,4 +312,5 @@ ORACLES: dict[str, str] = {
     "flag_abnormal_timestamps": FLAG_ABNORMAL_TIMESTAMPS,
     "coerce_categorical": COERCE_CATEGORICAL,
     "audit_counts": AUDIT_COUNTS,
+    "flatten_hits": FLATTEN_HITS,
 }

@@ -160,3 +160,42 @@ def dotted_csv_schema() -> T.StructType:
     fields = [T.StructField("hit_key", T.StringType())]
     fields += [T.StructField(dotted_name(p), T.StringType()) for p in FLAT_COLUMNS.values()]
     return T.StructType(fields)
+
+
+def leaf_paths(schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
+    """Paths to every non-struct field, depth first in schema order.
+
+    Arrays and maps are leaves (kept whole); a struct without fields has no
+    leaves and so disappears.
+    """
+    paths: list[tuple[str, ...]] = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            paths += leaf_paths(f.dataType, prefix + (f.name,))
+        else:
+            paths.append(prefix + (f.name,))
+    return paths
+
+
+def flatten_struct(df: DataFrame, sep: str = ".", drop_prefix: str | None = None) -> DataFrame:
+    """One column per leaf of ``df``'s nested schema, named by its path joined with ``sep``.
+
+    A leading path element equal to ``drop_prefix`` is left out of the name
+    (e.g. ``_source``).  When two paths give the same name the later one in
+    schema order wins.  A NULL parent struct gives NULL leaves.  This is a
+    single projection, so unread leaves are pruned from the scan.
+    """
+    by_name: dict[str, tuple[str, ...]] = {}
+    for path in leaf_paths(df.schema):
+        shown = path[1:] if drop_prefix is not None and len(path) > 1 and path[0] == drop_prefix \
+            else path
+        name = sep.join(shown)
+        by_name.pop(name, None)
+        by_name[name] = path
+    cols = []
+    for name, path in by_name.items():
+        c = F.col(f"`{path[0]}`")
+        for part in path[1:]:
+            c = c.getField(part)
+        cols.append(c.alias(name))
+    return df.select(*cols)

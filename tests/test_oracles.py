@@ -40,6 +40,7 @@ JOBS = {
     "flag_abnormal_timestamps": hits.flag_abnormal_timestamps,
     "coerce_categorical": hits.coerce_categorical,
     "audit_counts": labels.audit_counts,
+    "flatten_hits": hits.flatten_all_hits,
 }
 
 
@@ -52,6 +53,6 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "extract_log_level", "rolling_burst_count", "flag_bursts",
                                   "template_transitions", "repeated_doc_ids", "upsert_labels",
                                   "burst_events", "rare_transition_events", "coerce_categorical",
-                                  "flag_abnormal_timestamps", "audit_counts"])
+                                  "flag_abnormal_timestamps", "audit_counts", "flatten_hits"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)

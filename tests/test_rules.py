@@ -10,6 +10,7 @@ from logsift.functions import text as TX
 from logsift.operators import labels as L
 from logsift.operators import templates as TP
 from logsift.plans import hits
+from logsift.sources.hits import flatten_struct
 
 T0 = dt.datetime(2024, 3, 5, 10, 0, 0)
 
@@ -150,3 +151,14 @@ def test_hit_plans_stay_in_the_jvm_and_partitioned(spark, sf_small, job):
     for line in plan.splitlines():
         if "Window [" in line and "hit_key" in line:
             assert "], [" in line and "[], [" not in line, line
+
+
+def test_flatten_struct_keeps_arrays_drops_empty_structs_and_later_name_wins(spark):
+    schema = ("id string, doc struct<a: struct<b: int, c: array<int>>, empty: struct<>, "
+              "`a.b`: int>, `doc.x` string")
+    df = spark.createDataFrame([("r1", ((1, [2, 3]), (), 9), "x1"), ("r2", None, None)], schema)
+    flat = flatten_struct(df)
+    assert flat.columns == ["id", "doc.a.c", "doc.a.b", "doc.x"]
+    rows = {r["id"]: tuple(r) for r in flat.collect()}
+    assert rows["r1"] == ("r1", [2, 3], 9, "x1")
+    assert rows["r2"] == ("r2", None, None, None)
