@@ -24,7 +24,8 @@ from logsift.operators.autoencoder import autoencoder as run_autoencoder
 from logsift.operators.forest import isolation_forest as run_forest
 from logsift.plans.hits import (code_text_columns, keyword_flag, level_columns, sample_mismatch,
                                 shared_hits, with_template_ids)
-from logsift.session import cut_lineage
+from logsift.session import cut_lineage, scratch_path
+from logsift.sources import files
 
 SIGNAL_COLUMNS = ["hit_key", "ts", "tpl_hash", "template", "sample_first", "sample_last",
                   "cluster_size", "device_id", "doc_id", "message", "source_file", "tpl_text",
@@ -169,3 +170,18 @@ def device_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("hits"),
                   F.sum("anomaly_label_ensemble").cast("long").alias("anomalies"))
              .withColumn("anomaly_rate", F.col("anomalies") / F.col("hits")))
+
+
+def export_detections_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the enriched detection table as CSV with a header and read it back.
+
+    Every output column of ``detect_anomalies`` is written (the per-feature
+    errors and model vectors are already dropped); ``path`` defaults to a
+    fresh folder under the shared checkpoint folder.  The result is read back
+    with the same schema, so a caller can check what the file holds.  CSV
+    cannot tell NULL text from empty text: both read back as NULL.
+    """
+    enriched = detect_anomalies(spark, data_dir)
+    out = path or scratch_path(spark, "detections-csv")
+    files.write_csv(enriched, out)
+    return files.read_csv(spark, out, enriched.schema)

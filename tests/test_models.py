@@ -188,3 +188,19 @@ def test_contamination_cutoff_labels_strictly_above(spark):
     assert got == {k for k, s in rows if s > cut}
     approx = approx_quantile(df, "score", 0.95)
     assert abs(approx - cut) <= 2.0
+
+
+def test_detection_csv_export_reads_back_every_row(spark, sf_small):
+    from logsift.plans import detect
+    back = detect.export_detections_csv(spark, sf_small)
+    direct = detect.detect_anomalies(spark, sf_small)
+    assert back.columns == direct.columns
+    cols = ["hit_key", "ts", "cluster_size", "anomaly_score", "anomaly_label_iforest",
+            "anomaly_label_autoencoder", "anomaly_label_ensemble", "keyword_flag"]
+    got = sorted(tuple(r) for r in back.select(*cols).collect())
+    want = sorted(tuple(r) for r in direct.select(*cols).collect())
+    assert len(got) == len(want)
+    assert all(g[:3] == w[:3] and g[4:] == w[4:] and g[3] == pytest.approx(w[3])
+               for g, w in zip(got, want))
+    texts = sorted((r.hit_key, r.explanation_text or "") for r in back.collect())
+    assert texts == sorted((r.hit_key, r.explanation_text or "") for r in direct.collect())
