@@ -2,28 +2,31 @@
 
 The rolling sum of a hit ``h`` covers the hits ``g`` of the same template with
 ``h.ts - window < g.ts`` that come at or before ``h`` in the order
-``(ts, hit_key)``.  It is computed as two window functions:
-
-* ``a``: a RANGE frame over event-time microseconds ``[-window + 1, -1]``,
-  i.e. the strictly earlier hits still inside the window;
-* ``b``: a running ROWS sum among hits with exactly the same time, ordered by
-  ``hit_key``, so later ties are excluded.
-
-A template that makes a tenth of all hits would put a tenth of the data into
-one window task.  The window is therefore partitioned by template *and* a time
-bucket no shorter than the window; every hit in the last ``window`` of a
-bucket is also copied into the next bucket so that the next bucket's frames
-see it, and the copies are dropped after summing.  The result equals the
-unbucketed window, and the largest task holds one template-bucket.
+``(ts, hit_key)``; NULL weights are skipped and a frame without any weight
+gives NULL.
+
+It is computed as a difference of prefix sums, so no template and no time
+span is ever handled by one task:
+
+* every hit also emits a *probe* row at ``ts - window`` that sorts after the
+  real hits of that instant;
+* real and probe rows are range-partitioned on ``(template, time, probe,
+  key)``; Spark samples the boundaries, so a template that floods the input is
+  spread over as many partitions as its rows need;
+* each partition computes a running sum (and count) of the weights per
+  template, and a table with one row per (template, partition) supplies the
+  sums of the earlier partitions;
+* a hit's rolling sum is its prefix sum minus the prefix sum at its probe,
+  which counts exactly the hits at or before ``ts - window``.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_SECONDS = 300
-BUCKET_SECONDS = 1800
 MULTIPLIER = 3.0
 
 _MICROS = 1_000_000
@@ -31,38 +34,53 @@ _MICROS = 1_000_000
 
 def rolling_burst_count(df: DataFrame, key: str = "tpl_hash", ts: str = "ts",
                         order_key: str = "hit_key", weight: str = "cluster_size",
-                        window_seconds: int = WINDOW_SECONDS,
-                        bucket_seconds: int = BUCKET_SECONDS,
+                        window_seconds: int = WINDOW_SECONDS, partitions: int | None = None,
                         out: str = "burst_count") -> DataFrame:
     """Add ``out``: the sum of ``weight`` over the trailing window per ``key``.
 
-    NULL weights are skipped; a frame without any weight gives NULL.
+    ``order_key`` must be unique per row; it breaks ties between hits with the
+    same time.  Rows without a time get NULL.
     """
-    if bucket_seconds < window_seconds:
-        raise ValueError("bucket_seconds must be at least window_seconds")
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     win = window_seconds * _MICROS
-    width = bucket_seconds * _MICROS
-    micros = F.unix_micros(F.col(ts))
-    bucket = F.floor(micros / F.lit(width))
-    # A hit near the end of its bucket also feeds frames in the next bucket.
-    reaches_next = (bucket + 1) * F.lit(width) - micros < F.lit(win)
-    slots = F.when(reaches_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    staged = (df.withColumns({"_us": micros, "_bucket0": bucket})
-                .withColumn("_slot", F.explode(slots))
-                .withColumn("_bucket", F.col("_bucket0") + F.col("_slot"))
-                .drop("_bucket0"))
-    ties = (Window.partitionBy(key, "_bucket", "_us")
-                  .orderBy(order_key)
+    real = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_us"),
+                     F.lit(0).alias("_probe"), F.col(order_key).alias("_o"),
+                     F.col(weight).cast("long").alias("_w"))
+    real = real.where(F.col("_us").isNotNull())
+    probes = real.select("_k", (F.col("_us") - F.lit(win)).alias("_us"), F.lit(1).alias("_probe"),
+                         "_o", F.lit(None).cast("long").alias("_w"))
+    # Persisted: the running sums and the per-partition offsets must see the
+    # same partition boundaries, and two range shuffles would sample their
+    # boundaries separately.  A lost block is recomputed from the same shuffle.
+    ranged = (real.unionByName(probes)
+                  .repartitionByRange(n, "_k", "_us", "_probe", "_o")
+                  .withColumn("_p", F.spark_partition_id())
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    upto = (Window.partitionBy("_p", "_k").orderBy("_us", "_probe", "_o")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (Window.partitionBy(key, "_bucket")
-                     .orderBy("_us")
-                     .rangeBetween(-(win - 1), -1))
-    summed = (staged.withColumns({"_b": F.sum(weight).over(ties),
-                                  "_a": F.sum(weight).over(earlier)})
-                    .where(F.col("_slot") == 0))
-    total = F.coalesce(F.col("_a") + F.col("_b"), F.col("_a"), F.col("_b"))
-    return (summed.withColumn(out, total.cast("long"))
-                  .drop("_us", "_bucket", "_slot", "_a", "_b"))
+    local = ranged.withColumns({"_s": F.coalesce(F.sum("_w").over(upto), F.lit(0)),
+                                "_c": F.count("_w").over(upto)})
+    # One row per (template, partition): the weight sum and count of the
+    # earlier partitions of that template.
+    totals = ranged.groupBy("_k", "_p").agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_ts"),
+                                            F.count("_w").alias("_tc"))
+    earlier = Window.partitionBy("_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_k", "_p",
+                            F.coalesce(F.sum("_ts").over(earlier), F.lit(0)).alias("_os"),
+                            F.coalesce(F.sum("_tc").over(earlier), F.lit(0)).alias("_oc"))
+    prefix = (local.join(offsets, ["_k", "_p"], "left")
+                   .select("_o", "_probe", (F.col("_s") + F.col("_os")).alias("_g"),
+                           (F.col("_c") + F.col("_oc")).alias("_n")))
+    at_hit = prefix.where(F.col("_probe") == 0).select("_o", "_g", "_n")
+    at_probe = prefix.where(F.col("_probe") == 1).select(
+        "_o", F.col("_g").alias("_gp"), F.col("_n").alias("_np"))
+    inside = F.col("_n") - F.coalesce(F.col("_np"), F.lit(0))
+    sums = (at_hit.join(at_probe, "_o", "left")
+                  .select(F.col("_o").alias(order_key),
+                          F.when(inside > 0, F.col("_g") - F.coalesce(F.col("_gp"), F.lit(0)))
+                           .cast("long").alias(out)))
+    return df.join(sums, order_key, "left")
 
 
 def template_thresholds(bursts: DataFrame, key: str = "tpl_hash", value: str = "burst_count",

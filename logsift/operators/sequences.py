@@ -8,19 +8,19 @@ Two building blocks keep these steps parallel at any scale:
   (partition id in the high bits, position in the low bits), and a table with
   one row per partition supplies the offsets.
 * ``ordered_lag`` takes the previous row's value in the order
-  ``(ts, tie_key)``, globally or per group, by lagging within time buckets and
-  carrying each bucket's last value into the next non-empty bucket through a
-  table with one row per (group, bucket).
+  ``(ts, tie_key)``, globally or per group, by lagging within range
+  partitions and carrying each partition's last value into the next through
+  a table with one row per (partition, group).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LAG_BUCKET_SECONDS = 60
 MIN_COUNT = 5
 _LOW_BITS = (1 << 33) - 1
 
@@ -30,11 +30,14 @@ def dense_index(values: DataFrame, col: str, out: str, partitions: int | None =
     spark = values.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    # Persisted: the partition sizes and the numbered rows must come from the
+    # same range shuffle, since each range shuffle samples its own boundaries.
     ranked = (distinct.repartitionByRange(n_parts, col)
                       .sortWithinPartitions(col)
                       .withColumn("_mid", F.monotonically_increasing_id())
                       .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-                      .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+                      .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+                      .persist(StorageLevel.MEMORY_AND_DISK))
     # One row per partition: at most `n_parts` rows, so the window and the
     # broadcast below are bounded by the partition count, not the data.
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -56,40 +59,50 @@ def template_ids(hits: DataFrame, key: str = "tpl_hash", out: str = "tpl_id") ->
 
 
 def ordered_lag(df: DataFrame, value: str, out: str, ts: str = "ts", tie_key: str = "hit_key",
-                partition_by: Sequence[str] = (), bucket_seconds: int = LAG_BUCKET_SECONDS,
-                carry: Sequence[str] = ()) -> DataFrame:
+                partition_by: Sequence[str] = (), carry: Sequence[str] = (),
+                partitions: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in order ``(ts, tie_key)``.
 
     The previous row is taken within ``partition_by`` groups (all rows when
     empty; a NULL group value is a group of its own).  Columns in ``carry``
     are taken from the previous row as ``prev_<name>``.  The first row of a
     group gets NULLs.
+
+    Rows are range-partitioned on ``(groups, ts, tie_key)``; Spark samples the
+    boundaries, so a busy second or a chatty group is split over as many
+    partitions as its rows need.  Each partition lags its own rows, and a
+    table with one row per (partition, group) carries the last value of a
+    group into the first row of that group in the next partition holding it.
     """
     groups = list(partition_by)
     fields = [value, *carry]
-    width = bucket_seconds * 1_000_000
-    staged = df.withColumn("_lb", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
-    within = Window.partitionBy(*groups, "_lb").orderBy(ts, tie_key)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Persisted so the lagged rows and the carry table see the same partition
+    # boundaries (each range shuffle samples its own).
+    staged = (df.repartitionByRange(n, *groups, ts, tie_key)
+                .withColumn("_rp", F.spark_partition_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    within = Window.partitionBy("_rp", *groups).orderBy(ts, tie_key)
     lagged = staged.withColumns({
         **{f"_lag_{f}": F.lag(f).over(within) for f in fields},
         "_first": F.row_number().over(within) == 1,
         "_last": F.lead(F.lit(1)).over(within).isNull()})
-    # Last row of each (group, bucket), taken from the same window output so the
-    # input is shuffled once; one row per non-empty bucket.
+    # Last row of each (partition, group), taken from the same window output
+    # so the input is sorted once; at most partitions + groups rows.
     last = lagged.where(F.col("_last")).select(
-        *groups, "_lb", *[F.col(f).alias(f"_last_{f}") for f in fields])
-    between = Window.partitionBy(*groups).orderBy("_lb")
-    carried = last.select(*groups, "_lb",
+        *groups, "_rp", *[F.col(f).alias(f"_last_{f}") for f in fields])
+    between = Window.partitionBy(*groups).orderBy("_rp")
+    carried = last.select(*groups, "_rp",
                           *[F.lag(f"_last_{f}").over(between).alias(f"_carry_{f}") for f in fields])
-    cond = [lagged["_lb"] == carried["_lb"]] + [lagged[g].eqNullSafe(carried[g]) for g in groups]
-    joined = lagged.join(carried, cond, "left").drop(carried["_lb"])
+    cond = [lagged["_rp"] == carried["_rp"]] + [lagged[g].eqNullSafe(carried[g]) for g in groups]
+    joined = lagged.join(carried, cond, "left").drop(carried["_rp"])
     for g in groups:
         joined = joined.drop(carried[g])
     names = {value: out, **{c: f"prev_{c}" for c in carry}}
     joined = joined.withColumns({
         names[f]: F.when(F.col("_first"), F.col(f"_carry_{f}")).otherwise(F.col(f"_lag_{f}"))
         for f in fields})
-    drop = ["_lb", "_first", "_last"] + [f"_lag_{f}" for f in fields] + [f"_carry_{f}" for f in fields]
+    drop = ["_rp", "_first", "_last"] + [f"_lag_{f}" for f in fields] + [f"_carry_{f}" for f in fields]
     return joined.drop(*drop)
 
 
@@ -101,10 +114,10 @@ def bigram(prev: str, cur: str) -> F.Column:
 
 def template_transitions(hits_with_ids: DataFrame, id_col: str = "tpl_id",
                          partition_by: Sequence[str] = (), carry: Sequence[str] = (),
-                         bucket_seconds: int = LAG_BUCKET_SECONDS) -> DataFrame:
+                         partitions: int | None = None) -> DataFrame:
     """Add ``prev_tpl_id`` and ``tpl_bigram`` in time order (global by default)."""
     out = ordered_lag(hits_with_ids, id_col, "prev_tpl_id", partition_by=partition_by,
-                      bucket_seconds=bucket_seconds, carry=carry)
+                      partitions=partitions, carry=carry)
     return out.withColumn("tpl_bigram", bigram("prev_tpl_id", id_col))
 
 

@@ -1,4 +1,4 @@
-"""Bucketed windows and the distributed dense index against brute force."""
+"""Range-partitioned windows and the distributed dense index against brute force."""
 
 import datetime as dt
 
@@ -13,7 +13,7 @@ SCHEMA = "hit_key string, tpl_hash string, device_id string, ts timestamp, clust
 
 
 def _rows(seed, n=400, span_seconds=7200):
-    """Random hits with many time ties, NULL weights and hits on bucket edges."""
+    """Random hits with many time ties, NULL weights and hits on five-minute edges."""
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):
@@ -42,19 +42,22 @@ def _brute_rolling(rows, window_us=300_000_000):
     return out
 
 
-@pytest.mark.parametrize("seed,bucket", [(1, 300), (2, 600), (3, 1800), (4, 86_400)])
-def test_bucketed_rolling_sum_equals_brute_force(spark, seed, bucket):
+@pytest.mark.parametrize("seed,bucket", [(1, 1), (2, 3), (3, 8), (4, 64)])
+def test_partitioned_rolling_sum_equals_brute_force(spark, seed, bucket):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
     got = {r.hit_key: r.burst_count
-           for r in B.rolling_burst_count(df, bucket_seconds=bucket).collect()}
+           for r in B.rolling_burst_count(df, partitions=bucket).collect()}
     assert got == _brute_rolling(rows)
 
 
-def test_rolling_sum_rejects_bucket_shorter_than_window(spark):
-    df = spark.createDataFrame(_rows(5, n=5), SCHEMA)
-    with pytest.raises(ValueError):
-        B.rolling_burst_count(df, bucket_seconds=60)
+def test_rolling_sum_spreads_one_hot_template_over_partitions(spark):
+    # Every hit has the same template and falls inside one five-minute span.
+    rows = [(f"k{i:04d}", "hot", "ap-1", T0 + dt.timedelta(milliseconds=37 * i), 1 + i % 3)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.hit_key: r.burst_count for r in B.rolling_burst_count(df, partitions=16).collect()}
+    assert got == _brute_rolling(rows)
 
 
 def test_thresholds_use_sample_standard_deviation(spark):
@@ -75,16 +78,16 @@ def _brute_lag(rows, by_device=False):
     return out
 
 
-@pytest.mark.parametrize("seed,bucket", [(6, 1), (7, 60), (8, 3600)])
-def test_bucketed_global_lag_equals_brute_force(spark, seed, bucket):
+@pytest.mark.parametrize("seed,bucket", [(6, 1), (7, 5), (8, 64)])
+def test_partitioned_global_lag_equals_brute_force(spark, seed, bucket):
     rows = _rows(seed, span_seconds=20_000)
     df = spark.createDataFrame(rows, SCHEMA).repartition(4)
     got = {r.hit_key: r.prev for r in
-           S.ordered_lag(df, "tpl_hash", "prev", bucket_seconds=bucket).collect()}
+           S.ordered_lag(df, "tpl_hash", "prev", partitions=bucket).collect()}
     assert got == _brute_lag(rows)
 
 
-def test_bucketed_lag_per_device_keeps_null_devices_as_one_group(spark):
+def test_partitioned_lag_per_device_keeps_null_devices_as_one_group(spark):
     rows = _rows(9, span_seconds=20_000)
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.hit_key: r.prev for r in
@@ -92,6 +95,16 @@ def test_bucketed_lag_per_device_keeps_null_devices_as_one_group(spark):
     assert got == _brute_lag(rows, by_device=True)
 
 
+def test_lag_over_one_busy_instant_spread_over_partitions(spark):
+    rows = [(f"k{i:04d}", f"t{i % 5}", f"ap-{i % 2}", T0, 1) for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.hit_key: r.prev for r in S.ordered_lag(df, "tpl_hash", "prev", partitions=16).collect()}
+    assert got == _brute_lag(rows)
+    per_device = {r.hit_key: r.prev for r in S.ordered_lag(
+        df, "tpl_hash", "prev", partition_by=["device_id"], partitions=16).collect()}
+    assert per_device == _brute_lag(rows, by_device=True)
+
+
 def test_lag_carries_extra_columns(spark):
     rows = [("a", "t1", "d", T0, 1), ("b", "t2", "d", T0 + dt.timedelta(hours=5), 2)]
     df = spark.createDataFrame(rows, SCHEMA)
@@ -114,3 +127,28 @@ def test_rare_transition_flag_counts_pairs_globally(spark):
     df = spark.createDataFrame(rows, "hit_key string, tpl_bigram string")
     got = {r.hit_key: r.sequence_flag for r in S.flag_rare_transitions(df).collect()}
     assert got == {f"h{i}": 0 if i < 6 else 1 for i in range(9)}
+
+
+def test_windows_stay_exact_when_range_boundaries_come_from_a_sample(spark):
+    # Enough rows that Spark samples only part of the input for the range
+    # boundaries, so every branch must see one and the same partitioning.
+    rng = np.random.default_rng(21)
+    n = 20_000
+    secs = rng.integers(0, 3 * 3600, n)
+    tpls = rng.choice(["hot", "a", "b"], n, p=[0.6, 0.3, 0.1])
+    weights = rng.integers(1, 9, n)
+    rows = [(f"k{i:06d}", str(tpls[i]), "ap-1", T0 + dt.timedelta(seconds=int(secs[i])),
+             int(weights[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(6)
+    got = {r.hit_key: r.burst_count for r in B.rolling_burst_count(df, partitions=8).collect()}
+    want = {}
+    for tpl in ("hot", "a", "b"):
+        mine = sorted((r for r in rows if r[1] == tpl), key=lambda r: (r[3], r[0]))
+        us = np.array([(r[3] - T0) // dt.timedelta(microseconds=1) for r in mine])
+        prefix = np.cumsum([r[4] for r in mine])
+        lower = np.searchsorted(us, us - 300_000_000, side="right")
+        for i, r in enumerate(mine):
+            want[r[0]] = int(prefix[i] - (prefix[lower[i] - 1] if lower[i] > 0 else 0))
+    assert got == want
+    lagged = {r.hit_key: r.prev for r in S.ordered_lag(df, "tpl_hash", "prev", partitions=8).collect()}
+    assert lagged == _brute_lag(rows)
