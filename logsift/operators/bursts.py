@@ -44,17 +44,20 @@ def rolling_burst_count(df: DataFrame, key: str = "tpl_hash", ts: str = "ts",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     win = window_seconds * _MICROS
-    real = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_us"),
-                     F.lit(0).alias("_probe"), F.col(order_key).alias("_o"),
-                     F.col(weight).cast("long").alias("_w"))
-    real = real.where(F.col("_us").isNotNull())
-    probes = real.select("_k", (F.col("_us") - F.lit(win)).alias("_us"), F.lit(1).alias("_probe"),
-                         "_o", F.lit(None).cast("long").alias("_w"))
+    us = F.unix_micros(F.col(ts))
+    # Each hit and its probe come out of one pass over the input.
+    pair = F.array(
+        F.struct(us.alias("_us"), F.lit(0).alias("_probe"), F.col(weight).cast("long").alias("_w")),
+        F.struct((us - F.lit(win)).alias("_us"), F.lit(1).alias("_probe"),
+                 F.lit(None).cast("long").alias("_w")))
+    both = (df.where(us.isNotNull())
+              .select(F.col(key).alias("_k"), F.col(order_key).alias("_o"),
+                      F.explode(pair).alias("_r"))
+              .select("_k", "_r._us", "_r._probe", "_o", "_r._w"))
     # Persisted: the running sums and the per-partition offsets must see the
     # same partition boundaries, and two range shuffles would sample their
     # boundaries separately.  A lost block is recomputed from the same shuffle.
-    ranged = (real.unionByName(probes)
-                  .repartitionByRange(n, "_k", "_us", "_probe", "_o")
+    ranged = (both.repartitionByRange(n, "_k", "_us", "_probe", "_o")
                   .withColumn("_p", F.spark_partition_id())
                   .persist(StorageLevel.MEMORY_AND_DISK))
     upto = (Window.partitionBy("_p", "_k").orderBy("_us", "_probe", "_o")
@@ -72,14 +75,14 @@ def rolling_burst_count(df: DataFrame, key: str = "tpl_hash", ts: str = "ts",
     prefix = (local.join(offsets, ["_k", "_p"], "left")
                    .select("_o", "_probe", (F.col("_s") + F.col("_os")).alias("_g"),
                            (F.col("_c") + F.col("_oc")).alias("_n")))
-    at_hit = prefix.where(F.col("_probe") == 0).select("_o", "_g", "_n")
-    at_probe = prefix.where(F.col("_probe") == 1).select(
-        "_o", F.col("_g").alias("_gp"), F.col("_n").alias("_np"))
-    inside = F.col("_n") - F.coalesce(F.col("_np"), F.lit(0))
-    sums = (at_hit.join(at_probe, "_o", "left")
-                  .select(F.col("_o").alias(order_key),
-                          F.when(inside > 0, F.col("_g") - F.coalesce(F.col("_gp"), F.lit(0)))
-                           .cast("long").alias(out)))
+    # A hit and its probe are the two rows of one key: the window is the
+    # hit's prefix minus the probe's, counted over non-NULL weights.
+    is_hit = F.col("_probe") == 0
+    pairs = prefix.groupBy("_o").agg(
+        F.sum(F.when(is_hit, F.col("_g")).otherwise(-F.col("_g"))).alias("_sum"),
+        F.sum(F.when(is_hit, F.col("_n")).otherwise(-F.col("_n"))).alias("_inside"))
+    sums = pairs.select(F.col("_o").alias(order_key),
+                        F.when(F.col("_inside") > 0, F.col("_sum")).cast("long").alias(out))
     return df.join(sums, order_key, "left")
 
 

@@ -225,19 +225,22 @@ def first_hits(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
 
 # -------------------------------------------------------------------- bursts
 
+BURST_COLUMNS = ["hit_key", "ts", "tpl_hash", "template", "device_id", "cluster_size"]
+
+
 def burst_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = cleaned_hits(spark, data_dir)
+    h = shared_hits(spark, data_dir, BURST_COLUMNS)
     rolled = B.rolling_burst_count(h).persist(StorageLevel.MEMORY_AND_DISK)
     return B.flag_bursts(B.attach_thresholds(rolled, B.template_thresholds(rolled)))
 
 
 def rolling_burst_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = cleaned_hits(spark, data_dir).select("hit_key", "ts", "tpl_hash", "cluster_size")
+    h = shared_hits(spark, data_dir, ["hit_key", "ts", "tpl_hash", "cluster_size"])
     return B.rolling_burst_count(h).select("hit_key", "tpl_hash", "burst_count")
 
 
 def template_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = cleaned_hits(spark, data_dir).select("hit_key", "ts", "tpl_hash", "cluster_size")
+    h = shared_hits(spark, data_dir, ["hit_key", "ts", "tpl_hash", "cluster_size"])
     return B.template_thresholds(B.rolling_burst_count(h))
 
 
