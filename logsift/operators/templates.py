@@ -89,8 +89,9 @@ def merge_registry(state: DataFrame, batch_registry: DataFrame,
                    id_col: str = "template_id") -> DataFrame:
     """Add a batch's counts to the stored state.
 
-    A known id keeps its stored ``first_seen``; ``last_seen`` never moves
-    back; a new id takes the batch values and is marked ``is_new``.
+    A known id keeps its stored ``first_seen`` (the batch minimum only when
+    none is stored yet); ``last_seen`` never moves back; a new id takes the
+    batch values and is marked ``is_new``.
     """
     s = state.select(id_col, "count", "first_seen", "last_seen").alias("s")
     b = batch_registry.select(id_col, "count", "first_seen", "last_seen").alias("b")
@@ -99,8 +100,8 @@ def merge_registry(state: DataFrame, batch_registry: DataFrame,
              .select(F.coalesce(F.col(f"s.{id_col}"), F.col(f"b.{id_col}")).alias(id_col),
                      (F.coalesce(F.col("s.count"), F.lit(0))
                       + F.coalesce(F.col("b.count"), F.lit(0))).cast("long").alias("count"),
-                     F.when(known, F.col("s.first_seen")).otherwise(F.col("b.first_seen"))
-                      .alias("first_seen"),
+                     F.when(known, F.coalesce(F.col("s.first_seen"), F.col("b.first_seen")))
+                      .otherwise(F.col("b.first_seen")).alias("first_seen"),
                      F.greatest(F.col("s.last_seen"), F.col("b.last_seen")).alias("last_seen"),
                      (~known).alias("is_new")))
 
