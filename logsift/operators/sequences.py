@@ -66,7 +66,7 @@ def ordered_lag(df: DataFrame, value: str, out: str, ts: str = "ts", tie_key: st
     The previous row is taken within ``partition_by`` groups (all rows when
     empty; a NULL group value is a group of its own).  Columns in ``carry``
     are taken from the previous row as ``prev_<name>``.  The first row of a
-    group gets NULLs.
+    group gets NULLs.  ``tie_key`` must be unique per row.
 
     Rows are range-partitioned on ``(groups, ts, tie_key)``; Spark samples the
     boundaries, so a busy second or a chatty group is split over as many
@@ -77,33 +77,32 @@ def ordered_lag(df: DataFrame, value: str, out: str, ts: str = "ts", tie_key: st
     groups = list(partition_by)
     fields = [value, *carry]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = {value: out, **{c: f"prev_{c}" for c in carry}}
+    narrow = df.select(tie_key, ts, *groups, *[F.col(f).alias(f"_v_{f}") for f in fields])
     # Persisted so the lagged rows and the carry table see the same partition
-    # boundaries (each range shuffle samples its own).
-    staged = (df.repartitionByRange(n, *groups, ts, tie_key)
-                .withColumn("_rp", F.spark_partition_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    # boundaries (each range shuffle samples its own); only the columns the
+    # lag needs are kept, and the result joins back on the unique tie key.
+    staged = (narrow.repartitionByRange(n, *groups, ts, tie_key)
+                    .withColumn("_rp", F.spark_partition_id())
+                    .persist(StorageLevel.MEMORY_AND_DISK))
     within = Window.partitionBy("_rp", *groups).orderBy(ts, tie_key)
     lagged = staged.withColumns({
-        **{f"_lag_{f}": F.lag(f).over(within) for f in fields},
+        **{f"_lag_{f}": F.lag(f"_v_{f}").over(within) for f in fields},
         "_first": F.row_number().over(within) == 1,
         "_last": F.lead(F.lit(1)).over(within).isNull()})
     # Last row of each (partition, group), taken from the same window output
     # so the input is sorted once; at most partitions + groups rows.
     last = lagged.where(F.col("_last")).select(
-        *groups, "_rp", *[F.col(f).alias(f"_last_{f}") for f in fields])
+        *groups, "_rp", *[F.col(f"_v_{f}").alias(f"_last_{f}") for f in fields])
     between = Window.partitionBy(*groups).orderBy("_rp")
     carried = last.select(*groups, "_rp",
                           *[F.lag(f"_last_{f}").over(between).alias(f"_carry_{f}") for f in fields])
     cond = [lagged["_rp"] == carried["_rp"]] + [lagged[g].eqNullSafe(carried[g]) for g in groups]
-    joined = lagged.join(carried, cond, "left").drop(carried["_rp"])
-    for g in groups:
-        joined = joined.drop(carried[g])
-    names = {value: out, **{c: f"prev_{c}" for c in carry}}
-    joined = joined.withColumns({
-        names[f]: F.when(F.col("_first"), F.col(f"_carry_{f}")).otherwise(F.col(f"_lag_{f}"))
-        for f in fields})
-    drop = ["_rp", "_first", "_last"] + [f"_lag_{f}" for f in fields] + [f"_carry_{f}" for f in fields]
-    return joined.drop(*drop)
+    joined = lagged.join(carried, cond, "left")
+    result = joined.select(lagged[tie_key], *[
+        F.when(F.col("_first"), F.col(f"_carry_{f}")).otherwise(F.col(f"_lag_{f}")).alias(names[f])
+        for f in fields])
+    return df.join(result, tie_key, "left")
 
 
 def bigram(prev: str, cur: str) -> F.Column:
