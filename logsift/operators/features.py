@@ -2,7 +2,7 @@
 
 The forest reads 16 values per hit (9 numeric, 4 boolean, 3 label-encoded
 categories); the autoencoder reads the first 8 numerics.  Categories are
-encoded with dictionaries built by ``dense_index``, so the codes follow the
+encoded with dictionaries built by ``dense_indexes``, so the codes follow the
 sorted values and no step collects a dictionary to the driver.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.coerce import (numeric_to_double_or_zero, to_bool_or_false, to_category,
                                       to_double_or_zero)
-from logsift.operators.sequences import dense_index
+from logsift.operators.sequences import dense_indexes, dictionary_of
 
 NUMERIC_FEATURES = ("tpl_len", "var_cnt", "tpl_complexity", "hour", "msg_len", "word_count",
                     "cluster_size", "tpl_count", "burst_count")
@@ -60,9 +60,9 @@ def coerce_categorical(df: DataFrame, cols: Sequence[str] = CATEGORICAL_FEATURES
 def label_encode(df: DataFrame, codes: Mapping[str, str] = CODE_COLUMNS) -> DataFrame:
     """Add an integer code per categorical column, in sorted value order."""
     out = df
+    dictionaries = dense_indexes(df, list(codes))
     for col, code in codes.items():
-        index = dense_index(df, col, code)
-        out = out.join(index, col, "left")
+        out = out.join(dictionary_of(dictionaries, col, col, code), col, "left")
     return out
 
 
@@ -74,12 +74,13 @@ def one_hot_slots(df: DataFrame, key: str = "hit_key",
     ``slot``; keeping the slot instead of a dense vector keeps rows small when
     a feature has many categories.
     """
+    dictionaries = dense_indexes(df, list(cols))
+    widths = dictionaries.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("width"))
     parts = []
     for col in cols:
-        index = dense_index(df, col, "slot").withColumn("feature", F.lit(col))
-        widths = index.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("width"))
+        index = dictionary_of(dictionaries, col, "value", "slot").withColumn("feature", F.lit(col))
         rows = (df.select(key, F.col(col).alias("value"))
-                  .join(index.withColumnRenamed(col, "value"), "value", "left")
+                  .join(index, "value", "left")
                   .join(widths, "feature", "left"))
         parts.append(rows.select(key, "feature", "value", "slot", "width"))
     out = parts[0]

@@ -49,6 +49,50 @@ def dense_index(values: DataFrame, col: str, out: str, partitions: int | None =
                   .select(col, (F.col("_offset") + F.col("_pos")).cast("int").alias(out)))
 
 
+def dense_indexes(values: DataFrame, cols: Sequence[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Dictionaries of several columns built in one pass: feature, value, code.
+
+    ``code`` numbers the distinct non-NULL values (as text) of each column
+    0..m-1 by code point, like ``dense_index``.  All (column, value) pairs
+    share one distinct, one range shuffle and one offset table, whose rows
+    are (partition, column) pairs: a partition may hold the end of one
+    column's values and the start of the next.
+    """
+    spark = values.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
+                      for c in cols])
+    distinct = (values.select(F.explode(pairs).alias("_fv"))
+                      .select("_fv.feature", "_fv.value")
+                      .where(F.col("value").isNotNull())
+                      .distinct())
+    # Persisted for the same reason as in dense_index: sizes and positions
+    # must come from one range shuffle.
+    ranked = (distinct.repartitionByRange(n_parts, "feature", "value")
+                      .sortWithinPartitions("feature", "value")
+                      .withColumn("_mid", F.monotonically_increasing_id())
+                      .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+                      .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+    sizes = ranked.groupBy("_part", "feature").agg(F.count(F.lit(1)).alias("_n"),
+                                                   F.min("_pos").alias("_start"))
+    earlier = Window.partitionBy("feature").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "feature", "_start",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (ranked.join(F.broadcast(offsets), ["_part", "feature"])
+                  .select("feature", "value",
+                          (F.col("_offset") + F.col("_pos") - F.col("_start")).cast("int")
+                          .alias("code")))
+
+
+def dictionary_of(indexes: DataFrame, feature: str, value_name: str, code_name: str) -> DataFrame:
+    """One column's dictionary from ``dense_indexes``: value -> code."""
+    return (indexes.where(F.col("feature") == F.lit(feature))
+                   .select(F.col("value").alias(value_name), F.col("code").alias(code_name)))
+
+
 def attach_index(df: DataFrame, index: DataFrame, col: str) -> DataFrame:
     """Join a value -> id dictionary back to the rows (left join on ``col``)."""
     return df.join(index, col, "left")

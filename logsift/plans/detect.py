@@ -70,9 +70,9 @@ def detector_frame(hits: DataFrame) -> DataFrame:
     coerced = FE.coerce_boolean(coerced, [f"f_{c}" for c in FE.BOOLEAN_FEATURES])
     cats = category_frame(hits)
     coerced = coerced.withColumns({f"f_{c}": to_category(F.col(c)) for c in FE.CODE_COLUMNS})
+    dictionaries = S.dense_indexes(cats, list(FE.CODE_COLUMNS))
     for c, code in FE.CODE_COLUMNS.items():
-        index = S.dense_index(cats, c, code).withColumnRenamed(c, f"f_{c}")
-        coerced = coerced.join(index, f"f_{c}", "left")
+        coerced = coerced.join(S.dictionary_of(dictionaries, c, f"f_{c}", code), f"f_{c}", "left")
     forest_cols = ([f"f_{c}" for c in FE.NUMERIC_FEATURES] + [f"f_{c}" for c in FE.BOOLEAN_FEATURES]
                    + list(FE.CODE_COLUMNS.values()))
     ae_cols = [f"f_{c}" for c in FE.AUTOENCODER_FEATURES]

@@ -152,3 +152,17 @@ def test_windows_stay_exact_when_range_boundaries_come_from_a_sample(spark):
     assert got == want
     lagged = {r.hit_key: r.prev for r in S.ordered_lag(df, "tpl_hash", "prev", partitions=8).collect()}
     assert lagged == _brute_lag(rows)
+
+
+@pytest.mark.parametrize("parts", [1, 2, 7])
+def test_dense_indexes_number_each_column_like_its_own_dictionary(spark, parts):
+    rows = [("b", "x", "1"), ("a", None, "2"), ("Ä", "x", "1"), ("b", "y", None),
+            ("日本", "z", "3"), (None, "w", "2"), ("a", "é", "10")]
+    df = spark.createDataFrame(rows, "p string, q string, r string")
+    got = {}
+    for r in S.dense_indexes(df, ["p", "q", "r"], partitions=parts).collect():
+        got.setdefault(r.feature, {})[r.value] = r.code
+    for i, col in enumerate(["p", "q", "r"]):
+        distinct = sorted({row[i] for row in rows if row[i] is not None},
+                          key=lambda s: s.encode("utf-8"))
+        assert got[col] == {v: k for k, v in enumerate(distinct)}
