@@ -279,6 +279,25 @@ FLATTEN_HITS = """SELECT _id, _index, _source."@timestamp" AS "@timestamp", _sou
   _source.features.is_dynamic AS "features.is_dynamic", _source.features.has_numbers AS "features.has_numbers"
 FROM log_hits"""
 
+FLAG_RARE_DEVICE_TRANSITIONS = f"""{BASE},\n{IDS},
+dev AS (
+  SELECT c.hit_key, c.device_id, i.tpl_id,
+         lag(i.tpl_id) OVER (PARTITION BY c.device_id ORDER BY c.ts, c.hit_key COLLATE "C") AS prev_id
+  FROM clean c JOIN ids i USING (tpl_hash)),
+pairs AS (SELECT *, coalesce(CAST(prev_id AS VARCHAR), 'start') || '->' || CAST(tpl_id AS VARCHAR)
+                    AS tpl_bigram FROM dev)
+SELECT hit_key, device_id, tpl_bigram, count(*) OVER (PARTITION BY tpl_bigram) AS n,
+       CAST(CASE WHEN count(*) OVER (PARTITION BY tpl_bigram) <= 5 THEN 1 ELSE 0 END AS INT)
+         AS sequence_flag
+FROM pairs"""
+
+LABEL_ENCODE = f"""WITH cats AS ({COERCE_CATEGORICAL})
+SELECT hit_key,
+  CAST(dense_rank() OVER (ORDER BY device_id COLLATE "C") - 1 AS INT) AS device_code,
+  CAST(dense_rank() OVER (ORDER BY source_file COLLATE "C") - 1 AS INT) AS source_code,
+  CAST(dense_rank() OVER (ORDER BY extracted_code COLLATE "C") - 1 AS INT) AS extracted_code_code
+FROM cats"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -313,4 +332,6 @@ ORACLES: dict[str, str] = {
     "coerce_categorical": COERCE_CATEGORICAL,
     "audit_counts": AUDIT_COUNTS,
     "flatten_hits": FLATTEN_HITS,
+    "flag_rare_device_transitions": FLAG_RARE_DEVICE_TRANSITIONS,
+    "label_encode": LABEL_ENCODE,
 }

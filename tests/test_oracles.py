@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsift.plans import hits, labels
+from logsift.plans import detect, hits, labels
 from logsift.plans.oracle_sql import ORACLES
 
 from .oracle import assert_same
@@ -41,6 +41,8 @@ JOBS = {
     "coerce_categorical": hits.coerce_categorical,
     "audit_counts": labels.audit_counts,
     "flatten_hits": hits.flatten_all_hits,
+    "flag_rare_device_transitions": hits.flag_rare_device_transitions,
+    "label_encode": detect.label_encode,
 }
 
 
@@ -53,6 +55,7 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "extract_log_level", "rolling_burst_count", "flag_bursts",
                                   "template_transitions", "repeated_doc_ids", "upsert_labels",
                                   "burst_events", "rare_transition_events", "coerce_categorical",
-                                  "flag_abnormal_timestamps", "audit_counts", "flatten_hits"])
+                                  "flag_abnormal_timestamps", "audit_counts", "flatten_hits",
+                                  "flag_rare_device_transitions", "label_encode"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
