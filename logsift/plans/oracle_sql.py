@@ -298,6 +298,20 @@ SELECT hit_key,
   CAST(dense_rank() OVER (ORDER BY extracted_code COLLATE "C") - 1 AS INT) AS extracted_code_code
 FROM cats"""
 
+ONE_HOT_ENCODE = f"""WITH cats AS ({COERCE_CATEGORICAL}),
+long AS (
+  SELECT hit_key, 'device_id' AS feature, device_id AS value FROM cats
+  UNION ALL SELECT hit_key, 'source_file' AS feature, source_file AS value FROM cats)
+SELECT hit_key, feature, value,
+  CAST(dense_rank() OVER (PARTITION BY feature ORDER BY value COLLATE "C") - 1 AS INT) AS slot,
+  CAST(count(DISTINCT value) OVER (PARTITION BY feature) AS INT) AS width
+FROM long"""
+
+LOCAL_HOUR = f"""{BASE}
+SELECT hit_key,
+  CAST(hour(timezone('America/Chicago', timezone('UTC', {parse_iso('hour_raw')}))) AS INT) AS hour_cst
+FROM clean"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -334,4 +348,6 @@ ORACLES: dict[str, str] = {
     "flatten_hits": FLATTEN_HITS,
     "flag_rare_device_transitions": FLAG_RARE_DEVICE_TRANSITIONS,
     "label_encode": LABEL_ENCODE,
+    "one_hot_encode": ONE_HOT_ENCODE,
+    "local_hour": LOCAL_HOUR,
 }
