@@ -312,6 +312,19 @@ SELECT hit_key,
   CAST(hour(timezone('America/Chicago', timezone('UTC', {parse_iso('hour_raw')}))) AS INT) AS hour_cst
 FROM clean"""
 
+# Entry lines that are complete JSON objects with a text template.
+_ENTRY_OBJECTS = """entries AS (
+  SELECT line_no, body, json_extract_string(body, '$.template') AS template
+  FROM entry_lines
+  WHERE coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.template') = 'VARCHAR')"""
+
+TEMPLATE_SHA1 = f"""WITH {_ENTRY_OBJECTS}
+SELECT line_no, template, sha1(template) AS template_id,
+  coalesce(json_type(body, '$.template_id') = 'VARCHAR'
+           AND json_extract_string(body, '$.template_id') = sha1(template), false) AS id_matches
+FROM entries"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -350,4 +363,5 @@ ORACLES: dict[str, str] = {
     "label_encode": LABEL_ENCODE,
     "one_hot_encode": ONE_HOT_ENCODE,
     "local_hour": LOCAL_HOUR,
+    "template_sha1": TEMPLATE_SHA1,
 }

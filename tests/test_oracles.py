@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsift.plans import detect, hits, labels
+from logsift.plans import detect, entries, hits, labels
 from logsift.plans.oracle_sql import ORACLES
 
 from .oracle import assert_same
@@ -45,6 +45,7 @@ JOBS = {
     "label_encode": detect.label_encode,
     "one_hot_encode": detect.one_hot_encode,
     "local_hour": hits.local_hour,
+    "template_sha1": entries.template_sha1,
 }
 
 
@@ -58,6 +59,7 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "template_transitions", "repeated_doc_ids", "upsert_labels",
                                   "burst_events", "rare_transition_events", "coerce_categorical",
                                   "flag_abnormal_timestamps", "audit_counts", "flatten_hits",
-                                  "flag_rare_device_transitions", "label_encode"])
+                                  "flag_rare_device_transitions", "label_encode",
+                                  "template_sha1"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
