@@ -325,6 +325,32 @@ SELECT line_no, template, sha1(template) AS template_id,
            AND json_extract_string(body, '$.template_id') = sha1(template), false) AS id_matches
 FROM entries"""
 
+
+def _json_text(field: str) -> str:
+    return (f"CASE WHEN json_type(body, '$.{field}') = 'VARCHAR' "
+            f"THEN json_extract_string(body, '$.{field}') END")
+
+
+INGEST_ENTRIES = f"""SELECT line_no,
+  {_json_text('template_id')} AS template_id,
+  {_json_text('template')} AS template,
+  CASE WHEN json_type(body, '$.cluster_size') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(body, '$.cluster_size') AS BIGINT) END AS cluster_size,
+  CASE WHEN json_type(body, '$.timestamp') = 'VARCHAR'
+         THEN {parse_iso("json_extract_string(body, '$.timestamp')")}
+       WHEN json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+         THEN make_timestamp(TRY_CAST(json_extract(body, '$.timestamp') AS BIGINT) * 1000000) END AS ts,
+  {_json_text('device_id')} AS device_id,
+  {_json_text('sample_first')} AS sample_first,
+  coalesce(json_type(body, '$.tags') = 'ARRAY', false) AS has_tags
+FROM entry_lines
+WHERE coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'"""
+
+TEMPLATE_REGISTRY = f"""SELECT sha1(template) AS template_id, count(*) AS count,
+  strftime(min(ts), '%Y-%m-%dT%H:%M:%S.%fZ') AS first_seen,
+  strftime(max(ts), '%Y-%m-%dT%H:%M:%S.%fZ') AS last_seen
+FROM ({INGEST_ENTRIES}) WHERE template IS NOT NULL GROUP BY sha1(template)"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -364,4 +390,6 @@ ORACLES: dict[str, str] = {
     "one_hot_encode": ONE_HOT_ENCODE,
     "local_hour": LOCAL_HOUR,
     "template_sha1": TEMPLATE_SHA1,
+    "ingest_entries": INGEST_ENTRIES,
+    "template_registry": TEMPLATE_REGISTRY,
 }

@@ -46,6 +46,8 @@ JOBS = {
     "one_hot_encode": detect.one_hot_encode,
     "local_hour": hits.local_hour,
     "template_sha1": entries.template_sha1,
+    "ingest_entries": entries.ingest_entries,
+    "template_registry": entries.template_registry,
 }
 
 
@@ -60,6 +62,6 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "burst_events", "rare_transition_events", "coerce_categorical",
                                   "flag_abnormal_timestamps", "audit_counts", "flatten_hits",
                                   "flag_rare_device_transitions", "label_encode",
-                                  "template_sha1"])
+                                  "template_sha1", "ingest_entries", "template_registry"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
