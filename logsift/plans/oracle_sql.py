@@ -351,6 +351,29 @@ TEMPLATE_REGISTRY = f"""SELECT sha1(template) AS template_id, count(*) AS count,
   strftime(max(ts), '%Y-%m-%dT%H:%M:%S.%fZ') AS last_seen
 FROM ({INGEST_ENTRIES}) WHERE template IS NOT NULL GROUP BY sha1(template)"""
 
+_BATCH_IDS = f"""batch AS (
+  SELECT sha1(template) AS template_id, count(*) AS n, min(ts) AS lo, max(ts) AS hi
+  FROM ({INGEST_ENTRIES}) WHERE template IS NOT NULL GROUP BY sha1(template))"""
+
+TRACK_TEMPLATES = f"""WITH {_BATCH_IDS}
+SELECT coalesce(s.template_id, b.template_id) AS template_id,
+  CAST(coalesce(s.count, 0) + coalesce(b.n, 0) AS BIGINT) AS count,
+  CASE WHEN s.template_id IS NOT NULL THEN s.first_seen ELSE b.lo END AS first_seen,
+  greatest(s.last_seen, b.hi) AS last_seen,
+  s.template_id IS NULL AS is_new
+FROM template_state s FULL OUTER JOIN batch b ON s.template_id = b.template_id"""
+
+NEW_TEMPLATES = f"""WITH typed AS (SELECT sha1(template) AS tid, * FROM ({INGEST_ENTRIES}) WHERE template IS NOT NULL)
+SELECT tid AS template_id, line_no, template, cluster_size, ts, device_id, sample_first
+FROM typed WHERE tid NOT IN (SELECT template_id FROM template_state)
+QUALIFY row_number() OVER (PARTITION BY tid ORDER BY line_no) = 1"""
+
+STALE_TEMPLATES = f"""WITH ids AS (SELECT DISTINCT template_id FROM ({TEMPLATE_SHA1}))
+SELECT s.template_id, s.count, s.last_seen,
+  CAST(floor(date_diff('microsecond', s.last_seen, TIMESTAMP '2024-04-01 00:00:00') / 86400000000.0)
+       AS BIGINT) AS idle_days
+FROM template_state s WHERE s.template_id NOT IN (SELECT template_id FROM ids)"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -392,4 +415,7 @@ ORACLES: dict[str, str] = {
     "template_sha1": TEMPLATE_SHA1,
     "ingest_entries": INGEST_ENTRIES,
     "template_registry": TEMPLATE_REGISTRY,
+    "track_templates": TRACK_TEMPLATES,
+    "new_templates": NEW_TEMPLATES,
+    "stale_templates": STALE_TEMPLATES,
 }

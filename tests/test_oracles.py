@@ -48,6 +48,9 @@ JOBS = {
     "template_sha1": entries.template_sha1,
     "ingest_entries": entries.ingest_entries,
     "template_registry": entries.template_registry,
+    "track_templates": entries.track_templates,
+    "new_templates": entries.new_templates,
+    "stale_templates": entries.stale_templates,
 }
 
 
@@ -62,6 +65,7 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "burst_events", "rare_transition_events", "coerce_categorical",
                                   "flag_abnormal_timestamps", "audit_counts", "flatten_hits",
                                   "flag_rare_device_transitions", "label_encode",
-                                  "template_sha1", "ingest_entries", "template_registry"])
+                                  "template_sha1", "ingest_entries", "template_registry",
+                                  "track_templates", "new_templates", "stale_templates"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
