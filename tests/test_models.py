@@ -204,3 +204,13 @@ def test_detection_csv_export_reads_back_every_row(spark, sf_small):
                for g, w in zip(got, want))
     texts = sorted((r.hit_key, r.explanation_text or "") for r in back.collect())
     assert texts == sorted((r.hit_key, r.explanation_text or "") for r in direct.collect())
+
+
+def test_autoencoder_combines_many_shards_on_executors_like_few(spark, monkeypatch):
+    data = _ae_rows(spark, n=500)
+    kw = dict(epochs=2, rows_per_shard=100)
+    direct = {r.hit_key: r.ae_score for r in AE.autoencoder(data, **kw).collect()}
+    monkeypatch.setattr(AE, "COMBINE_GROUPS", 2)
+    grouped = {r.hit_key: r.ae_score for r in AE.autoencoder(data, **kw).collect()}
+    assert direct.keys() == grouped.keys()
+    assert all(direct[k] == pytest.approx(grouped[k], rel=1e-9, abs=1e-12) for k in direct)
