@@ -53,7 +53,7 @@ HITS = """hits AS (
     _source.metadata.cluster_size AS cluster_size, _source.metadata.tpl_count AS tpl_count,
     _source.metadata.device_id AS device_id, _source.metadata.source_file AS source_file,
     _source.features.tpl_hash AS feat_tpl_hash, _source.features.tpl_text AS tpl_text,
-    _source.features.hour AS hour_raw
+    _source.features.hour AS hour_raw, _source.features.msg_len AS msg_len
   FROM log_hits)"""
 
 PARSED = f"""parsed AS (
