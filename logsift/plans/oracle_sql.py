@@ -374,6 +374,11 @@ SELECT s.template_id, s.count, s.last_seen,
        AS BIGINT) AS idle_days
 FROM template_state s WHERE s.template_id NOT IN (SELECT template_id FROM ids)"""
 
+# The streaming jobs end in the same tables as their batch counterparts.
+INGEST_ENTRY_STREAM = f"""SELECT line_no, template_id, template, cluster_size, ts, device_id, sample_first
+FROM ({INGEST_ENTRIES})"""
+UPSERT_LABELS_STREAM = UPSERT_LABELS
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -418,4 +423,6 @@ ORACLES: dict[str, str] = {
     "track_templates": TRACK_TEMPLATES,
     "new_templates": NEW_TEMPLATES,
     "stale_templates": STALE_TEMPLATES,
+    "ingest_entry_stream": INGEST_ENTRY_STREAM,
+    "upsert_labels_stream": UPSERT_LABELS_STREAM,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsift.plans import detect, entries, hits, labels
+from logsift.plans import detect, entries, hits, labels, streams
 from logsift.plans.oracle_sql import ORACLES
 
 from .oracle import assert_same
@@ -51,6 +51,8 @@ JOBS = {
     "track_templates": entries.track_templates,
     "new_templates": entries.new_templates,
     "stale_templates": entries.stale_templates,
+    "ingest_entry_stream": streams.ingest_entry_stream,
+    "upsert_labels_stream": streams.upsert_labels_stream,
 }
 
 
@@ -66,6 +68,7 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "flag_abnormal_timestamps", "audit_counts", "flatten_hits",
                                   "flag_rare_device_transitions", "label_encode",
                                   "template_sha1", "ingest_entries", "template_registry",
-                                  "track_templates", "new_templates", "stale_templates"])
+                                  "track_templates", "new_templates", "stale_templates",
+                                  "ingest_entry_stream", "upsert_labels_stream"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
