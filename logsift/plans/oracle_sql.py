@@ -53,7 +53,8 @@ HITS = """hits AS (
     _source.metadata.cluster_size AS cluster_size, _source.metadata.tpl_count AS tpl_count,
     _source.metadata.device_id AS device_id, _source.metadata.source_file AS source_file,
     _source.features.tpl_hash AS feat_tpl_hash, _source.features.tpl_text AS tpl_text,
-    _source.features.hour AS hour_raw, _source.features.msg_len AS msg_len
+    _source.features.hour AS hour_raw, _source.features.msg_len AS msg_len,
+    _source.features.is_dynamic AS is_dynamic, _source.features.has_numbers AS has_numbers
   FROM log_hits)"""
 
 PARSED = f"""parsed AS (
@@ -379,6 +380,16 @@ INGEST_ENTRY_STREAM = f"""SELECT line_no, template_id, template, cluster_size, t
 FROM ({INGEST_ENTRIES})"""
 UPSERT_LABELS_STREAM = UPSERT_LABELS
 
+COERCE_BOOLEAN = f"""{BASE},\n{ROLLING},\n{THRESHOLDS},\n{IDS},\n{TRANSITIONS},
+fb AS (SELECT r.hit_key, CASE WHEN r.burst_count > t.threshold THEN 1 ELSE 0 END AS bf
+       FROM rolled r LEFT JOIN thr t ON t.tpl_hash = r.tpl_hash),
+fr AS (SELECT hit_key, CASE WHEN count(*) OVER (PARTITION BY tpl_bigram) > 5 THEN 0 ELSE 1 END AS sf
+       FROM tb)
+SELECT c.hit_key, coalesce(c.is_dynamic, false) AS is_dynamic,
+  coalesce(c.has_numbers, false) AS has_numbers,
+  coalesce(fb.bf = 1, false) AS burst_flag, coalesce(fr.sf = 1, false) AS sequence_flag
+FROM clean c LEFT JOIN fb ON fb.hit_key = c.hit_key LEFT JOIN fr ON fr.hit_key = c.hit_key"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -425,4 +436,5 @@ ORACLES: dict[str, str] = {
     "stale_templates": STALE_TEMPLATES,
     "ingest_entry_stream": INGEST_ENTRY_STREAM,
     "upsert_labels_stream": UPSERT_LABELS_STREAM,
+    "coerce_boolean": COERCE_BOOLEAN,
 }

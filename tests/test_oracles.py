@@ -53,6 +53,7 @@ JOBS = {
     "stale_templates": entries.stale_templates,
     "ingest_entry_stream": streams.ingest_entry_stream,
     "upsert_labels_stream": streams.upsert_labels_stream,
+    "coerce_boolean": detect.coerce_boolean,
 }
 
 
@@ -69,6 +70,6 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "flag_rare_device_transitions", "label_encode",
                                   "template_sha1", "ingest_entries", "template_registry",
                                   "track_templates", "new_templates", "stale_templates",
-                                  "ingest_entry_stream", "upsert_labels_stream"])
+                                  "ingest_entry_stream", "upsert_labels_stream", "coerce_boolean"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
