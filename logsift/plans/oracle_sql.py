@@ -54,7 +54,9 @@ HITS = """hits AS (
     _source.metadata.device_id AS device_id, _source.metadata.source_file AS source_file,
     _source.features.tpl_hash AS feat_tpl_hash, _source.features.tpl_text AS tpl_text,
     _source.features.hour AS hour_raw, _source.features.msg_len AS msg_len,
-    _source.features.is_dynamic AS is_dynamic, _source.features.has_numbers AS has_numbers
+    _source.features.is_dynamic AS is_dynamic, _source.features.has_numbers AS has_numbers,
+    _source.features.tpl_len AS tpl_len, _source.features.var_cnt AS var_cnt,
+    _source.features.tpl_complexity AS tpl_complexity, _source.features.word_count AS word_count
   FROM log_hits)"""
 
 PARSED = f"""parsed AS (
@@ -390,6 +392,23 @@ SELECT c.hit_key, coalesce(c.is_dynamic, false) AS is_dynamic,
   coalesce(fb.bf = 1, false) AS burst_flag, coalesce(fr.sf = 1, false) AS sequence_flag
 FROM clean c LEFT JOIN fb ON fb.hit_key = c.hit_key LEFT JOIN fr ON fr.hit_key = c.hit_key"""
 
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+COERCE_NUMERIC = f"""{BASE},\n{ROLLING}
+SELECT c.hit_key,
+  coalesce(CAST(c.tpl_len AS DOUBLE), 0.0) AS tpl_len,
+  coalesce(CAST(c.var_cnt AS DOUBLE), 0.0) AS var_cnt,
+  CASE WHEN regexp_matches(c.tpl_complexity, '{_DECIMAL}')
+       THEN coalesce(TRY_CAST(trim(c.tpl_complexity) AS DOUBLE), 0.0) ELSE 0.0 END AS tpl_complexity,
+  coalesce(CAST(hour(timezone('America/Chicago', timezone('UTC', {parse_iso('c.hour_raw')}))) AS DOUBLE),
+           0.0) AS hour,
+  coalesce(CAST(c.msg_len AS DOUBLE), 0.0) AS msg_len,
+  coalesce(CAST(c.word_count AS DOUBLE), 0.0) AS word_count,
+  coalesce(CAST(c.cluster_size AS DOUBLE), 0.0) AS cluster_size,
+  coalesce(CAST(c.tpl_count AS DOUBLE), 0.0) AS tpl_count,
+  coalesce(CAST(r.burst_count AS DOUBLE), 0.0) AS burst_count
+FROM clean c LEFT JOIN rolled r ON r.hit_key = c.hit_key"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -437,4 +456,5 @@ ORACLES: dict[str, str] = {
     "ingest_entry_stream": INGEST_ENTRY_STREAM,
     "upsert_labels_stream": UPSERT_LABELS_STREAM,
     "coerce_boolean": COERCE_BOOLEAN,
+    "coerce_numeric": COERCE_NUMERIC,
 }

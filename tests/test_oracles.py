@@ -54,6 +54,7 @@ JOBS = {
     "ingest_entry_stream": streams.ingest_entry_stream,
     "upsert_labels_stream": streams.upsert_labels_stream,
     "coerce_boolean": detect.coerce_boolean,
+    "coerce_numeric": detect.coerce_numeric,
 }
 
 
@@ -70,6 +71,7 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "flag_rare_device_transitions", "label_encode",
                                   "template_sha1", "ingest_entries", "template_registry",
                                   "track_templates", "new_templates", "stale_templates",
-                                  "ingest_entry_stream", "upsert_labels_stream", "coerce_boolean"])
+                                  "ingest_entry_stream", "upsert_labels_stream", "coerce_boolean",
+                                  "coerce_numeric"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
