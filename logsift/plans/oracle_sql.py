@@ -409,6 +409,35 @@ SELECT c.hit_key,
   coalesce(CAST(r.burst_count AS DOUBLE), 0.0) AS burst_count
 FROM clean c LEFT JOIN rolled r ON r.hit_key = c.hit_key"""
 
+# Masking in RE2, which has no look-behind: the characters beside a match are
+# captured and put back, and each pattern runs twice, because a match can use
+# up the character that the next match needs in front of it.
+_MASK_TIME = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?(?:\.[0-9]+)?"
+              r"(?:Z|[+-][0-9]{2}:[0-9]{2})?")
+_MASK_IPV4 = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
+_MASK_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+
+
+def _mask(src: str) -> str:
+    out = f"regexp_replace({src}, '{_MASK_TIME}', '<*>', 'g')"
+    for core in (_MASK_IPV4, _MASK_NUMBER):
+        pattern = f"(^|[^\\pL\\pN_.])({core})([^\\pL\\pN_.]|$)"
+        for _ in range(2):
+            out = f"regexp_replace({out}, '{pattern}', '\\1<*>\\3', 'g')"
+    return f"regexp_replace({out}, '{STRIP}', '', 'g')"
+
+
+MASK_VARIABLES = f"""SELECT DISTINCT ON (record_id) record_id, {_mask('message')} AS template
+FROM raw_lines"""
+
+RAW_TEMPLATE_REGISTRY = f"""WITH m AS (
+  SELECT DISTINCT ON (record_id) record_id, ts, {_mask('message')} AS template FROM raw_lines)
+SELECT sha1(template) AS template_id, template, count(*) AS count, min(ts) AS first_seen,
+       max(ts) AS last_seen
+FROM m WHERE template IS NOT NULL AND template <> '' GROUP BY template"""
+
+TRACK_TEMPLATES_STREAM = RAW_TEMPLATE_REGISTRY
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -457,4 +486,7 @@ ORACLES: dict[str, str] = {
     "upsert_labels_stream": UPSERT_LABELS_STREAM,
     "coerce_boolean": COERCE_BOOLEAN,
     "coerce_numeric": COERCE_NUMERIC,
+    "mask_variables": MASK_VARIABLES,
+    "raw_template_registry": RAW_TEMPLATE_REGISTRY,
+    "track_templates_stream": TRACK_TEMPLATES_STREAM,
 }

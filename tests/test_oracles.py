@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsift.plans import detect, entries, hits, labels, streams
+from logsift.plans import detect, entries, hits, labels, raw, streams
 from logsift.plans.oracle_sql import ORACLES
 
 from .oracle import assert_same
@@ -55,6 +55,9 @@ JOBS = {
     "upsert_labels_stream": streams.upsert_labels_stream,
     "coerce_boolean": detect.coerce_boolean,
     "coerce_numeric": detect.coerce_numeric,
+    "mask_variables": raw.mask_variables,
+    "raw_template_registry": raw.raw_template_registry,
+    "track_templates_stream": streams.track_templates_stream,
 }
 
 
@@ -72,6 +75,6 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "template_sha1", "ingest_entries", "template_registry",
                                   "track_templates", "new_templates", "stale_templates",
                                   "ingest_entry_stream", "upsert_labels_stream", "coerce_boolean",
-                                  "coerce_numeric"])
+                                  "coerce_numeric", "mask_variables", "raw_template_registry"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
