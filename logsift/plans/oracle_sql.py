@@ -438,6 +438,34 @@ FROM m WHERE template IS NOT NULL AND template <> '' GROUP BY template"""
 
 TRACK_TEMPLATES_STREAM = RAW_TEMPLATE_REGISTRY
 
+_WS = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]+"
+
+MINE_TEMPLATES = f"""WITH m AS (
+  SELECT DISTINCT ON (record_id) record_id, ts, message, {_mask('message')} AS template FROM raw_lines),
+lines AS (
+  SELECT record_id, ts, message, regexp_split_to_array(template, '{_WS}') AS tok
+  FROM m WHERE template IS NOT NULL AND template <> ''),
+blocked AS (SELECT *, len(tok) AS n, tok[1] AS t0, tok[2] AS t1 FROM lines),
+texts AS (SELECT DISTINCT n, t0, t1, tok FROM blocked),
+words AS (SELECT n, t0, t1, unnest(generate_series(1, len(tok))) AS pos, unnest(tok) AS w FROM texts),
+positions AS (SELECT n, t0, t1, pos, min(w) = max(w) AS same, min(w) AS w FROM words GROUP BY n, t0, t1, pos),
+blocks AS (
+  SELECT n, t0, t1, count_if(same) >= n * 0.5 AS general,
+         string_agg(CASE WHEN same THEN w ELSE '<*>' END, ' ' ORDER BY pos) AS block_template
+  FROM positions GROUP BY n, t0, t1),
+lt AS (
+  SELECT b.record_id, b.ts, b.message,
+         CASE WHEN k.general THEN k.block_template ELSE array_to_string(b.tok, ' ') END AS template
+  FROM blocked b JOIN blocks k
+    ON b.n = k.n AND b.t0 IS NOT DISTINCT FROM k.t0 AND b.t1 IS NOT DISTINCT FROM k.t1),
+sizes AS (SELECT template, count(DISTINCT record_id) AS cluster_size FROM lt GROUP BY template),
+firsts AS (SELECT template, message AS sample_first FROM lt
+           QUALIFY row_number() OVER (PARTITION BY template ORDER BY ts ASC NULLS LAST, record_id) = 1),
+lasts AS (SELECT template, message AS sample_last FROM lt
+          QUALIFY row_number() OVER (PARTITION BY template ORDER BY ts DESC NULLS FIRST, record_id DESC) = 1)
+SELECT sha1(s.template) AS template_id, s.template, s.cluster_size, f.sample_first, l.sample_last
+FROM sizes s JOIN firsts f ON f.template = s.template JOIN lasts l ON l.template = s.template"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -489,4 +517,5 @@ ORACLES: dict[str, str] = {
     "mask_variables": MASK_VARIABLES,
     "raw_template_registry": RAW_TEMPLATE_REGISTRY,
     "track_templates_stream": TRACK_TEMPLATES_STREAM,
+    "mine_templates": MINE_TEMPLATES,
 }

@@ -58,6 +58,7 @@ JOBS = {
     "mask_variables": raw.mask_variables,
     "raw_template_registry": raw.raw_template_registry,
     "track_templates_stream": streams.track_templates_stream,
+    "mine_templates": raw.mine_templates,
 }
 
 
@@ -75,6 +76,7 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "template_sha1", "ingest_entries", "template_registry",
                                   "track_templates", "new_templates", "stale_templates",
                                   "ingest_entry_stream", "upsert_labels_stream", "coerce_boolean",
-                                  "coerce_numeric", "mask_variables", "raw_template_registry"])
+                                  "coerce_numeric", "mask_variables", "raw_template_registry",
+                                  "mine_templates"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
