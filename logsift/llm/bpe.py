@@ -45,7 +45,10 @@ def byte_letters() -> list[str]:
 
 
 def character_class(kind: str) -> str:
-    """The characters of a general category such as ``L``, as ranges for a bracket expression."""
+    """The characters of a general category such as ``L``, as ranges for a bracket expression.
+
+    Characters that Python's Unicode tables don't know yet are in no category.
+    """
     members = [i for i in range(0x110000) if unicodedata.category(chr(i))[0] == kind]
     ranges, start = [], members[0]
     for one, following in zip(members, [*members[1:], 0]):

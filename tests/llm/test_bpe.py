@@ -39,7 +39,7 @@ def test_ids_and_decoded_texts_equal_the_library(spark, library):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(max_size=60))
+@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=60))
 def test_any_text_is_encoded_as_by_the_library(text):
     one = test_any_text_is_encoded_as_by_the_library
     if not hasattr(one, "pair"):
