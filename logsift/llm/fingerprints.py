@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.session import cut_lineage, table_path
+from logsift.session import table_path
 
 # Articles, prepositions and other common words of English, French, German and Spanish.
 ANCHORS = ("the a an and of to in is it that on for are as with this by be at or from le la les des du de et un une "
@@ -27,6 +27,8 @@ ANCHORS = ("the a an and of to in is it that on for are as with this by be at or
 LEAST_LIKENESS = 0.05
 # One content word in so many, chosen by its hash, begins a spot too, for texts without common words.
 OTHER_ANCHORS = 4
+# Documents of one range of ids at least, and ranges at most.
+RANGE_ROWS, MOST_RANGES = 500, 2000
 _LETTER = r"[\p{L}\p{N}]"
 
 
@@ -70,42 +72,45 @@ def length_class(spot_set: Column, least: float = 0.8) -> Column:
     return F.when(F.size(spot_set) > 0, F.floor(F.log(F.size(spot_set).cast("double")) / -math.log(least))).otherwise(-1)
 
 
-def next_ids(documents: DataFrame) -> DataFrame:
-    """``(doc_id, next_id)``: the next smaller id, and for the smallest the largest.
+def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``following``, a struct of ``columns`` of the next document by descending ``doc_id``.
 
-    Ids alone are sorted by range; each task numbers its own, and only the ends of
-    the ranges are matched across tasks.
+    After the last document comes the first.  Documents are dealt out by ranges of
+    their ids, so their texts move once; the first document of a range also goes to
+    the range before, where it follows the last one.
     """
-    ids = documents.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-    placed = cut_lineage(ids.repartitionByRange(F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
-                         .select("doc_id", F.monotonically_increasing_id().alias("place")))
-    task = F.shiftright("place", 33)
-    ends = placed.groupBy(task.alias("task")).agg(F.min("doc_id").alias("last"), F.max("doc_id").alias("first")).collect()
-    firsts = [r["first"] for r in sorted(ends, key=lambda r: r["task"])]
-    lasts = [r["last"] for r in sorted(ends, key=lambda r: r["task"])]
-    across = documents.sparkSession.createDataFrame(
-        list(zip(lasts, firsts[1:] + firsts[:1])), "doc_id long, next_id long")
-    within = placed.select(F.col("doc_id").alias("next_id"), (F.col("place") - 1).alias("place")).join(placed, "place")
-    return within.select(F.col("doc_id").cast("long"), F.col("next_id").cast("long")).unionByName(across)
+    ids = documents.select("doc_id")
+    ranges = min(MOST_RANGES, max(1, ids.count() // RANGE_ROWS))
+    bounds = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 100 * ranges)).first()[0]
+    bounds = F.array(*[F.lit(b).cast("long") for b in sorted(set(bounds or []))])
+    part = F.size(F.filter(bounds, lambda b: b > F.col("doc_id")))
+    firsts = ids.groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id")).orderBy("part").collect()
+    extra = documents.sparkSession.createDataFrame(
+        [(first["doc_id"], before["part"]) for first, before in zip(firsts, firsts[-1:] + firsts[:-1])],
+        "doc_id long, other_part int")
+    dealt = documents.join(F.broadcast(extra), "doc_id", "left").withColumn("part", part).withColumn(
+        "place", F.explode(F.array_compact(F.array(
+            F.struct("part", F.lit(False).alias("visits")),
+            F.when(F.col("other_part").isNotNull(), F.struct(F.col("other_part").alias("part"), F.lit(True).alias("visits"))))))
+    ).drop("part", "other_part").select("*", "place.*").drop("place")
+    order = Window.partitionBy("part").orderBy("visits", F.desc("doc_id"))
+    return dealt.withColumn("following", F.lead(F.struct(*columns)).over(order)).filter("NOT visits").drop("part", "visits")
 
 
 def fingerprint_edits(documents: DataFrame) -> DataFrame:
     """Fingerprints of all texts and of edited copies, with how alike they are.
 
     The last half of a text is replaced by the beginning of the next document's, by
-    descending ``doc_id``.  Null texts are empty.  Rows without an id are left out; a
-    row whose next id occurs several times is returned for each of these.  Equal texts
-    have equal fingerprints.
+    descending ``doc_id``; rows that repeat an id follow each other.  Null texts are
+    empty.  Rows without an id are left out.  Equal texts have equal fingerprints.
     """
-    read = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id IS NOT NULL")
-    read = read.withColumn("spots", spots(F.col("text")))
-    following = read.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"),
-                            F.col("spots").alias("next_spots"))
+    read = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id IS NOT NULL")
+    pairs = with_next(read.withColumn("spots", spots(F.col("text"))), ["text", "spots"])
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
-    pairs = read.join(next_ids(documents), "doc_id").join(following, "next_id").withColumn("edited", edited).select(
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("following.text", half))
+    pairs = pairs.withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        "spots", "next_spots", spots(F.col("edited")).alias("edited_spots"))
+        "spots", F.col("following.spots").alias("next_spots"), spots(F.col("edited")).alias("edited_spots"))
     return pairs.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("spots")).alias("fingerprint"),
         fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
