@@ -15,10 +15,13 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,16 +126,17 @@ class PieceIds(dict):
 
 
 class SpacedIds(dict):
-    """Ids of what stands between white space, which may hold several pieces."""
+    """Ids of what stands between white space, which may hold several pieces, as 32-bit integers in bytes."""
 
     def __init__(self, pattern: str, model: dict):
         super().__init__()
         self.split, self.pieces = re.compile(pattern).findall, PieceIds(model)
 
-    def __missing__(self, text: str) -> tuple[int, ...]:
+    def __missing__(self, text: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        found = self[text] = tuple(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+        ids = array("i", chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+        found = self[text] = ids.tobytes()
         return found
 
 
@@ -152,13 +156,17 @@ class Tokenizer:
         self.spaced = SpacedIds(pattern, spec["model"])
 
     def encode(self, text: str) -> list[int]:
+        return array("i", self.packed(text)).tolist()
+
+    def packed(self, text: str) -> bytes:
+        """The ids as 32-bit integers in bytes."""
         if self.marks is None or "<" not in text:
             return self._plain(text)
         parts = self.marks.split(text)
-        return list(chain.from_iterable(
-            [self.special[p]] if i % 2 else self._plain(p) for i, p in enumerate(parts)))
+        return b"".join(
+            array("i", [self.special[p]]).tobytes() if i % 2 else self._plain(p) for i, p in enumerate(parts))
 
-    def _plain(self, text: str) -> list[int]:
+    def _plain(self, text: str) -> bytes:
         if not text.isascii():
             # Each letter is lowered alone, so a capital sigma never takes its final form.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
@@ -166,7 +174,20 @@ class Tokenizer:
         # str.split also splits at these four control characters, which are no white space here.
         odd = any(sign in text for sign in "\x1c\x1d\x1e\x1f")
         parts = re.split(f"[{WHITE_SPACE}]+", text) if odd else text.split()
-        return list(chain.from_iterable(map(self.spaced.__getitem__, parts)))
+        return b"".join(map(self.spaced.__getitem__, parts))
+
+
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
+def _joined_tokens(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """Each row's tokens joined by spaces; a null row gives an empty text."""
+    if ids.null_count:
+        ids = pa.array([i or [] for i in ids.to_pylist()], ids.type)
+    words = pa.ListArray.from_arrays(ids.offsets.cast(pa.int32()), tokens.take(ids.values))
+    return pc.binary_join(words, " ")
 
 
 def _token_texts(spec: str) -> list[str]:
@@ -209,7 +230,7 @@ def encode(documents: DataFrame, vocabulary: str, text_column: str = "text", ids
 
     def make():
         tokenizer = Tokenizer(spec.value)
-        return lambda texts: pa.array([tokenizer.encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return lambda texts: _id_lists([tokenizer.packed(t or "") for t in texts.to_pylist()])
 
     return _with_column(documents, text_column, ids_column, T.ArrayType(T.IntegerType()), make)
 
@@ -219,8 +240,8 @@ def decode(encoded: DataFrame, vocabulary: str, ids_column: str = "ids", text_co
     spec = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
-        tokens = _token_texts(spec.value)
-        return lambda ids: pa.array([" ".join(map(tokens.__getitem__, i or ())) for i in ids.to_pylist()], pa.string())
+        tokens = pa.array(_token_texts(spec.value), pa.string())
+        return lambda ids: _joined_tokens(ids, tokens)
 
     return _with_column(encoded, ids_column, text_column, T.StringType(), make)
 
