@@ -3,7 +3,7 @@
 A word's symbols are the leaves of a segment tree that hold the rank of the pair
 which starts there.  The root names the leftmost pair of lowest rank; merging it
 changes three leaves, so a word of n symbols takes O(n log n) steps however long
-it is.  Words repeat, so each task keeps the ids of those it has met.
+it is.  Words repeat, so each worker keeps the ids of those it has met.
 
 The vocabulary file is read where the job starts and sent to the tasks; its size
 doesn't depend on the texts.
@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 from logsift.session import table_path
 
-# Words whose ids a task keeps; beyond that it starts afresh.
-KEPT_WORDS = 300_000
+# Words whose ids a Python worker keeps; beyond that it starts afresh.
+KEPT_WORDS = 600_000
 # Texts encoded or decoded at once.
 ROWS_AT_ONCE = 500
 NO_PAIR = 1 << 62
@@ -226,10 +226,11 @@ def encode(documents: DataFrame, vocabulary: str, text_column: str = "text", ids
     become those tokens.  A column already named like the result is replaced; all
     others, and repeated rows, are kept.
     """
-    spec = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    # A Python worker keeps what it was sent, so its tasks share the words met so far.
+    sent = documents.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary))
 
     def make():
-        tokenizer = Tokenizer(spec.value)
+        tokenizer = sent.value
         return lambda texts: _id_lists([tokenizer.packed(t or "") for t in texts.to_pylist()])
 
     return _with_column(documents, text_column, ids_column, T.ArrayType(T.IntegerType()), make)
