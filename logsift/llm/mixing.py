@@ -80,7 +80,8 @@ def _settled(open_documents: DataFrame, seed: int) -> DataFrame:
             break
         groups = F.ceil(F.col("n") / GROUP)
         rounds = (open_documents.join(counts, "source_no")
-                  .withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed + len(taken))), groups)))
+                  .withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed + len(taken))), groups))
+                  .repartition("source_no", "part"))  # else a source's groups stay where its rows met its count
         done = cut_lineage(
             rounds.groupBy("source_no", "part")
             .agg(F.array_sort(F.collect_list(F.struct((-F.col("s")).alias("o"), F.xxhash64("id").alias("h"), "id", "s", "p"))).alias("documents"))
