@@ -34,14 +34,14 @@ LABEL_UPDATE_SCHEMA = T.StructType([
 
 def ingest_entry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = J.StreamPaths(scratch_path(spark, "entry-stream"))
-    lines = J.file_stream(spark, data_dir, ENTRY_SCHEMA, "entry_lines.parquet")
+    lines = J.table_stream(spark, table_path(data_dir, "entry_lines"), ENTRY_SCHEMA)
     J.ingest_entries_stream(lines, paths)
     return J.read_batches(spark, paths.output("entries"), J.ENTRY_TABLE_SCHEMA)
 
 
 def track_templates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = J.StreamPaths(scratch_path(spark, "template-stream"))
-    raw = J.file_stream(spark, data_dir, RAW_LINE_SCHEMA, "raw_lines.parquet")
+    raw = J.table_stream(spark, table_path(data_dir, "raw_lines"), RAW_LINE_SCHEMA)
     J.track_templates_stream(raw, paths)
     latest = SN.read_latest(spark, paths.output("registry"))
     return latest if latest is not None else spark.createDataFrame([], J.REGISTRY_SCHEMA)
@@ -50,6 +50,6 @@ def track_templates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_labels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = J.StreamPaths(scratch_path(spark, "label-stream"))
     target = spark.read.parquet(table_path(data_dir, "label_index"))
-    updates = J.file_stream(spark, data_dir, LABEL_UPDATE_SCHEMA, "label_updates.parquet")
+    updates = J.table_stream(spark, table_path(data_dir, "label_updates"), LABEL_UPDATE_SCHEMA)
     J.upsert_labels_stream(updates, target, paths)
     return J.current_labels(spark, paths, target)

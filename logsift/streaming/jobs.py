@@ -57,6 +57,15 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream, stored as one file or as a folder of part files."""
+    if SN.is_folder(spark, path):
+        return file_stream(spark, path, schema, None, max_files_per_trigger)
+    folder, name = os.path.split(path)
+    return file_stream(spark, folder, schema, name, max_files_per_trigger)
+
+
 def _run(query_builder, available_now: bool):
     writer = query_builder.trigger(availableNow=True) if available_now else query_builder
     q = writer.start()

@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed_ids(spark: SparkSession, base: str) -> list[int]:
     """Batch ids under ``base`` whose snapshot finished writing."""
     fs, root = _fs(spark, base)
