@@ -14,6 +14,7 @@ from logsift.operators import templates as TP
 from logsift.session import table_path
 from logsift.sources import entries as E
 from logsift.sources.files import write_jsonl
+from logsift.streaming import snapshots as SN
 
 UTC = dt.timezone.utc
 
@@ -39,6 +40,18 @@ def tag_suspicious_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.tag_suspicious(entry_lines(spark, data_dir))
 
 
+def run_tag_entries(spark: SparkSession, in_path: str, out_path: str, quarantine_path: str) -> int:
+    """Tag a file or folder of JSON Lines entries and write it anew; returns how many lines were quarantined.
+
+    ``out_path`` gets one tagged object per line, ``quarantine_path`` the lines that
+    are no complete JSON object, with their numbers.  Neither may exist yet.
+    """
+    lines = E.read_entry_text(spark, in_path)
+    E.tag_suspicious(lines).select("record").write.text(out_path)
+    write_jsonl(E.quarantined(lines), quarantine_path, mode="errorifexists")
+    return spark.read.text(quarantine_path).count()
+
+
 def hashed_entries(lines: DataFrame) -> DataFrame:
     """Entries with a text template and the id recomputed from it."""
     typed = E.typed_entries(lines).where(F.col("template").isNotNull())
@@ -81,20 +94,22 @@ class TrackResult:
 
 def run_track_templates(spark: SparkSession, state: DataFrame, lines: DataFrame,
                         out_dir: str, batch_id: int) -> TrackResult:
-    """Resume from ``state``, add a batch, emit new clusters and save the state.
+    """Resume, add a batch, emit new clusters and save the state.
 
-    Outputs are written before the state, each under a folder named by
-    ``batch_id`` and overwritten on a replay, so re-running a batch id yields
-    the same files and never emits a cluster twice.  The full output is the
-    set of all delta folders.
+    The job resumes from the newest state it saved under ``out_dir`` for a smaller
+    ``batch_id``, or from ``state`` before the first batch.  Outputs are written
+    before the state, each under a folder named by ``batch_id`` and overwritten on a
+    replay, so running a batch again yields the same files and counts nothing twice.
+    The full output is the set of all delta folders.
     """
+    states = os.path.join(out_dir, "state")
+    state = SN.read_latest(spark, states, state, before=batch_id)
     batch = hashed_entries(lines).drop("stored_id", "has_tags")
     delta = TP.first_sightings(batch, state)
     delta_path = os.path.join(out_dir, "delta", f"batch_id={batch_id}")
     write_jsonl(delta, delta_path, mode="overwrite")
     merged = TP.merge_registry(state, TP.registry(batch)).drop("is_new")
-    state_path = os.path.join(out_dir, "state", f"batch_id={batch_id}")
-    merged.write.mode("overwrite").parquet(state_path)
+    state_path = SN.write_snapshot(merged, states, batch_id)
     return TrackResult(delta_path, os.path.join(out_dir, "delta"), state_path)
 
 

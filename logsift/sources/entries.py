@@ -1,7 +1,7 @@
 """Parsed-entry JSON Lines: typed fields, quarantine and timestamp tagging.
 
 Each line is parsed once with ``try_parse_json`` into a VARIANT; a line that
-is empty, cut off or not a JSON object is quarantined.  Field types are read
+is empty, cut off, followed by other text or not a JSON object is quarantined.  Field types are read
 from the variant (``schema_of_variant``), so a number is never mistaken for
 text and ``5.0`` is not an integer.  Escaped and literal non-ASCII read the
 same.  Rewriting a record goes through ``map<string, variant>``, which keeps
@@ -24,6 +24,9 @@ ENTRY_SCHEMA = T.StructType([
 TEXT_FIELDS = ("template_id", "template", "device_id", "sample_first")
 SUSPICIOUS_CUTOFF = "1990-01-01T00:00:00Z"
 EPOCH_TEXT = "1970-01-01T00:00:00Z"
+_END = "~end of line~"
+# Seconds since 1970 of the first and last instant with a four-digit year.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def read_entry_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,12 +43,16 @@ def read_entry_text(spark: SparkSession, path: str) -> DataFrame:
 
 def with_parsed(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_v`` (VARIANT object or NULL) and ``_valid`` (a complete JSON object)."""
-    v = F.try_parse_json(F.col(body))
-    parsed = lines.withColumn("_v", v)
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    # try_parse_json ignores trailing text after a complete value; a line must end its object.
-    closed = F.coalesce(F.rtrim(F.col(body)).endswith("}"), F.lit(False))
-    return parsed.withColumn("_valid", is_object & closed)
+    # The parser ignores what follows a complete value.  As the first item of an array that ends
+    # in a marker, the line must be one whole value for the marker to come second.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')))
+    parsed = lines.withColumn("_pair", pair).withColumn("_v", F.variant_get("_pair", "$[0]", "variant"))
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    second = F.variant_get("_pair", "$[1]", "variant")
+    whole = F.coalesce((F.schema_of_variant(second) == "STRING")
+                       & (F.try_variant_get("_pair", "$[1]", "string") == _END), F.lit(False))
+    alone = F.variant_get("_pair", "$[2]", "variant").isNull()
+    return parsed.withColumn("_valid", is_object & whole & alone).drop("_pair")
 
 
 def text_field(v: Column, field: str) -> Column:
@@ -61,12 +68,16 @@ def integer_field(v: Column, field: str) -> Column:
 
 
 def time_field(v: Column, field: str = "timestamp") -> Column:
-    """Text parsed as ISO-8601, an integer as seconds since 1970 UTC, else NULL."""
+    """Text parsed as ISO-8601, an integer as seconds since 1970 UTC, else NULL.
+
+    Seconds outside the years 1 to 9999 are NULL.
+    """
     item = F.variant_get(v, f"$.{field}", "variant")
     kind = F.schema_of_variant(item)
     as_text = F.when(kind == "STRING", F.variant_get(v, f"$.{field}", "string"))
     as_int = F.when(kind == "BIGINT", F.variant_get(v, f"$.{field}", "bigint"))
-    return F.coalesce(parse_iso8601(as_text), F.timestamp_seconds(as_int))
+    in_range = F.when(as_int.between(FIRST_SECOND, LAST_SECOND), as_int)
+    return F.coalesce(parse_iso8601(as_text), F.timestamp_seconds(in_range))
 
 
 def typed_entries(lines: DataFrame, with_tags: bool = True) -> DataFrame:
