@@ -14,19 +14,22 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _finite_or_zero(value: Column) -> Column:
+    # NaN counts as larger than any number, so this excludes it too.
+    return F.coalesce(F.when(F.abs(value) < float("inf"), value), F.lit(0.0))
+
+
 def to_double_or_zero(col: Column | str) -> Column:
-    """A number as DOUBLE; NULL, NaN and unparsable text become 0.0."""
+    """A number as DOUBLE; NULL, NaN, infinite values and unparsable text become 0.0."""
     c = _c(col)
     as_text = c.cast("string")
     value = F.when(as_text.rlike(DECIMAL_TEXT), F.trim(as_text).try_cast("double"))
-    value = F.when(F.isnan(value), F.lit(None)).otherwise(value)
-    return F.coalesce(value, F.lit(0.0))
+    return _finite_or_zero(value)
 
 
 def numeric_to_double_or_zero(col: Column | str) -> Column:
-    """A numeric column as DOUBLE with NULL and NaN as 0.0."""
-    c = _c(col).cast("double")
-    return F.coalesce(F.when(~F.isnan(c), c), F.lit(0.0))
+    """A numeric column as DOUBLE with NULL, NaN and infinite values as 0.0."""
+    return _finite_or_zero(_c(col).cast("double"))
 
 
 def to_bool_or_false(col: Column | str) -> Column:

@@ -22,10 +22,11 @@ span is ever handled by one task:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.session import cut_lineage
+
 WINDOW_SECONDS = 300
 MULTIPLIER = 3.0
 
@@ -54,12 +55,11 @@ def rolling_burst_count(df: DataFrame, key: str = "tpl_hash", ts: str = "ts",
               .select(F.col(key).alias("_k"), F.col(order_key).alias("_o"),
                       F.explode(pair).alias("_r"))
               .select("_k", "_r._us", "_r._probe", "_o", "_r._w"))
-    # Persisted: the running sums and the per-partition offsets must see the
+    # Written once: the running sums and the per-partition offsets must see the
     # same partition boundaries, and two range shuffles would sample their
-    # boundaries separately.  A lost block is recomputed from the same shuffle.
-    ranged = (both.repartitionByRange(n, "_k", "_us", "_probe", "_o")
-                  .withColumn("_p", F.spark_partition_id())
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    # boundaries separately.
+    ranged = cut_lineage(both.repartitionByRange(n, "_k", "_us", "_probe", "_o")
+                  .withColumn("_p", F.spark_partition_id()))
     upto = (Window.partitionBy("_p", "_k").orderBy("_us", "_probe", "_o")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumns({"_s": F.coalesce(F.sum("_w").over(upto), F.lit(0)),

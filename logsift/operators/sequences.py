@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.session import cut_lineage
+
 MIN_COUNT = 5
 _LOW_BITS = (1 << 33) - 1
 
@@ -30,14 +31,13 @@ def dense_index(values: DataFrame, col: str, out: str, partitions: int | None =
     spark = values.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    # Persisted: the partition sizes and the numbered rows must come from the
+    # Written once: the partition sizes and the numbered rows must come from the
     # same range shuffle, since each range shuffle samples its own boundaries.
-    ranked = (distinct.repartitionByRange(n_parts, col)
+    ranked = cut_lineage(distinct.repartitionByRange(n_parts, col)
                       .sortWithinPartitions(col)
                       .withColumn("_mid", F.monotonically_increasing_id())
                       .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-                      .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-                      .persist(StorageLevel.MEMORY_AND_DISK))
+                      .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     # One row per partition: at most `n_parts` rows, so the window and the
     # broadcast below are bounded by the partition count, not the data.
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -67,14 +67,13 @@ def dense_indexes(values: DataFrame, cols: Sequence[str],
                       .select("_fv.feature", "_fv.value")
                       .where(F.col("value").isNotNull())
                       .distinct())
-    # Persisted for the same reason as in dense_index: sizes and positions
+    # Written once for the same reason as in dense_index: sizes and positions
     # must come from one range shuffle.
-    ranked = (distinct.repartitionByRange(n_parts, "feature", "value")
+    ranked = cut_lineage(distinct.repartitionByRange(n_parts, "feature", "value")
                       .sortWithinPartitions("feature", "value")
                       .withColumn("_mid", F.monotonically_increasing_id())
                       .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-                      .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-                      .persist(StorageLevel.MEMORY_AND_DISK))
+                      .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     sizes = ranked.groupBy("_part", "feature").agg(F.count(F.lit(1)).alias("_n"),
                                                    F.min("_pos").alias("_start"))
     earlier = Window.partitionBy("feature").orderBy("_part").rowsBetween(
@@ -123,12 +122,11 @@ def ordered_lag(df: DataFrame, value: str, out: str, ts: str = "ts", tie_key: st
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = {value: out, **{c: f"prev_{c}" for c in carry}}
     narrow = df.select(tie_key, ts, *groups, *[F.col(f).alias(f"_v_{f}") for f in fields])
-    # Persisted so the lagged rows and the carry table see the same partition
+    # Written once so the lagged rows and the carry table see the same partition
     # boundaries (each range shuffle samples its own); only the columns the
     # lag needs are kept, and the result joins back on the unique tie key.
-    staged = (narrow.repartitionByRange(n, *groups, ts, tie_key)
-                    .withColumn("_rp", F.spark_partition_id())
-                    .persist(StorageLevel.MEMORY_AND_DISK))
+    staged = cut_lineage(narrow.repartitionByRange(n, *groups, ts, tie_key)
+                    .withColumn("_rp", F.spark_partition_id()))
     within = Window.partitionBy("_rp", *groups).orderBy(ts, tie_key)
     lagged = staged.withColumns({
         **{f"_lag_{f}": F.lag(f"_v_{f}").over(within) for f in fields},

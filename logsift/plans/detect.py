@@ -9,7 +9,6 @@ quantiles and the final projection read it several times.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +42,10 @@ def signal_frame(hits: DataFrame) -> DataFrame:
     """
     base = hits.select(*SIGNAL_COLUMNS)
     ids = S.template_ids(base)
-    # Persisted at the two fan-out points (thresholds and pair counts are each
+    # Written once at the two fan-out points (thresholds and pair counts are each
     # joined back), so no window stage is recomputed for a second consumer.
-    h = S.attach_index(B.with_bursts(base), ids, "tpl_hash").persist(StorageLevel.MEMORY_AND_DISK)
-    h = S.template_transitions(h).persist(StorageLevel.MEMORY_AND_DISK)
+    h = cut_lineage(S.attach_index(B.with_bursts(base), ids, "tpl_hash"))
+    h = cut_lineage(S.template_transitions(h))
     h = S.flag_rare_transitions(h)
     h = h.select("*", *code_text_columns(), sample_mismatch().alias("template_mismatch_flag"),
                  *level_columns(), keyword_flag().alias("keyword_flag"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +21,21 @@ from logsift.functions.timestamps import utc_date
 from logsift.operators import bursts as B
 from logsift.operators import clean as C
 from logsift.operators import sequences as S
-from logsift.session import table_path
+from logsift.session import cut_lineage, table_path
 from logsift.sources.hits import distinct_hits, flatten_hits, flatten_struct, read_hits
 
 UTC = dt.timezone.utc
 
 
-def flat_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated flat hits with ``ts`` and ``tpl_hash``; times may be NULL."""
-    flat = distinct_hits(flatten_hits(read_hits(spark, table_path(data_dir, "log_hits"))))
+def flat_hits(spark: SparkSession, data_dir: str, device: str | None = None) -> DataFrame:
+    """Deduplicated flat hits with ``ts`` and ``tpl_hash``; times may be NULL.
+
+    Copies of a hit are equal, so a device is chosen before they are removed.
+    """
+    raw = read_hits(spark, table_path(data_dir, "log_hits"))
+    if device is not None:
+        raw = raw.where(F.col("_source.metadata.device_id") == device)
+    flat = distinct_hits(flatten_hits(raw))
     return C.with_template_hash(C.with_event_time(flat))
 
 
@@ -49,17 +54,18 @@ def cleaned_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_hits(spark: SparkSession, data_dir: str,
                 columns: Sequence[str] | None = None) -> DataFrame:
-    """Cleaned hits narrowed to ``columns`` and persisted, for jobs with branches.
+    """Cleaned hits narrowed to ``columns`` and written once, for jobs with branches.
 
     A job that joins a dictionary or aggregate of the hits back to the hits
-    reads them in several branches; without the cache each branch would
-    rescan, re-deduplicate and re-clean them.  Only the listed columns are
-    kept; lost blocks are recomputed from lineage.
+    reads them in several branches; without this each branch would rescan,
+    re-deduplicate and re-clean them.  The frame goes to the shared checkpoint
+    folder rather than into the session's cache, which would answer later jobs
+    over the same path with old rows.
     """
     h = cleaned_hits(spark, data_dir)
     if columns is not None:
         h = h.select(*columns)
-    return h.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(h)
 
 
 def flatten_all_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +112,8 @@ def hits_for_device(spark: SparkSession, data_dir: str, device: str = "ap-00c1",
                     start: dt.datetime = dt.datetime(2024, 3, 10, tzinfo=UTC),
                     end: dt.datetime = dt.datetime(2024, 3, 17, tzinfo=UTC)) -> DataFrame:
     """Loaded hits of one device within [start, end)."""
-    return load_hits(spark, data_dir).where(C.device_window(device, start, end))
+    loaded = C.valid_time(flat_hits(spark, data_dir, device)).select(*C.LOADED_COLUMNS)
+    return loaded.where(C.device_window(device, start, end))
 
 
 def flag_abnormal_timestamps(spark: SparkSession, data_dir: str,
@@ -230,7 +237,7 @@ BURST_COLUMNS = ["hit_key", "ts", "tpl_hash", "template", "device_id", "cluster_
 
 def burst_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     h = shared_hits(spark, data_dir, BURST_COLUMNS)
-    rolled = B.rolling_burst_count(h).persist(StorageLevel.MEMORY_AND_DISK)
+    rolled = cut_lineage(B.rolling_burst_count(h))
     return B.flag_bursts(B.attach_thresholds(rolled, B.template_thresholds(rolled)))
 
 
@@ -265,10 +272,9 @@ def template_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transitions_frame(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
-    """Transitions, persisted: pair counts and the join back both read them."""
+    """Transitions, written once: pair counts and the join back both read them."""
     h = shared_hits(spark, data_dir, ["hit_key", "ts", "tpl_hash"])
-    return S.template_transitions(with_template_ids(h), carry=carry).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(S.template_transitions(with_template_ids(h), carry=carry))
 
 
 def template_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
