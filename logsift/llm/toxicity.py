@@ -6,7 +6,7 @@ of its rows, and a linear softmax over that gives the score.  Table and softmax
 trained together, so a misspelt word that was never seen still shares most rows
 with the word it hides.
 
-The model is fitted where the job starts, on a bounded sample of labelled texts.
+The model is fitted in one task, on a bounded sample of labelled texts.
 As mean and softmax are linear, it is then folded into one number per row, which
 is all that the tasks need to score whole texts of any length.
 """
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -161,8 +162,16 @@ def fit_on_sample(labelled: DataFrame, text_column: str = "text", label_column:
                            ).filter(f"toxic IN (0, 1) AND length(text) <= {SAMPLE_CHARACTERS}")
     share = min(1.0, SAMPLE_TEXTS / max(1, rows.count()))
     taken = rows.filter(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = sorted(map(tuple, taken.collect()))
-    return fit([text for text, _ in sample], [toxic for _, toxic in sample], seed)
+
+    def train(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values(["text", "toxic"])
+        model = fit(sample["text"].to_list(), sample["toxic"].to_list(), seed)
+        return pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    fitted = taken.groupBy(F.lit(0)).applyInPandas(train, "weights binary, bias double").first()
+    if fitted is None:
+        return fit([], [], seed)
+    return Model(np.frombuffer(fitted["weights"], dtype=np.float32), fitted["bias"])
 
 
 def score_texts(documents: DataFrame, model: Model, text_column: str = "text", score_column: str = "score") -> DataFrame:
