@@ -17,7 +17,6 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,8 @@ from pyspark.sql import types as T
 
 from logsift.session import table_path
 
-# Words whose ids a Python worker keeps; beyond that it starts afresh.
-KEPT_WORDS = 600_000
+# Words, and strings between white space, whose ids a Python worker keeps; beyond that it starts afresh.
+KEPT_WORDS, KEPT_STRINGS = 500_000, 200_000
 # Texts encoded or decoded at once.
 ROWS_AT_ONCE = 500
 NO_PAIR = 1 << 62
@@ -62,7 +61,7 @@ def character_class(kind: str) -> str:
 
 
 class PieceIds(dict):
-    """Ids of the tokens of a word or a run of signs, worked out when it is first met."""
+    """Ids of the tokens of a word or a run of signs, as 32-bit integers in bytes, worked out when first met."""
 
     def __init__(self, model: dict):
         super().__init__()
@@ -73,13 +72,13 @@ class PieceIds(dict):
         self.inner = [ids[letter] for letter in byte_letters()]
         self.last = [ids[letter + suffix] for letter in byte_letters()]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         data = word.encode("utf-8")
         ids = [self.inner[b] for b in data]
         ids[-1] = self.last[data[-1]]
-        found = self[word] = tuple(self.merge(ids) if len(ids) > 1 else ids)
+        found = self[word] = array("i", self.merge(ids) if len(ids) > 1 else ids).tobytes()
         return found
 
     def merge(self, ids: list[int]) -> list[int]:
@@ -126,17 +125,16 @@ class PieceIds(dict):
 
 
 class SpacedIds(dict):
-    """Ids of what stands between white space, which may hold several pieces, as 32-bit integers in bytes."""
+    """Ids of what stands between white space, which may hold several pieces."""
 
     def __init__(self, pattern: str, model: dict):
         super().__init__()
         self.split, self.pieces = re.compile(pattern).findall, PieceIds(model)
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
+        if len(self) >= KEPT_STRINGS:
             self.clear()
-        ids = array("i", chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
-        found = self[text] = ids.tobytes()
+        found = self[text] = b"".join(map(self.pieces.__getitem__, self.split(text)))
         return found
 
 
