@@ -168,7 +168,7 @@ def fit_on_sample(labelled: DataFrame, text_column: str = "text", label_column:
         model = fit(sample["text"].to_list(), sample["toxic"].to_list(), seed)
         return pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
-    fitted = taken.groupBy(F.lit(0)).applyInPandas(train, "weights binary, bias double").first()
+    fitted = taken.groupBy(F.lit("all").alias("part")).applyInPandas(train, "weights binary, bias double").first()
     if fitted is None:
         return fit([], [], seed)
     return Model(np.frombuffer(fitted["weights"], dtype=np.float32), fitted["bias"])

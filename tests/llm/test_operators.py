@@ -184,3 +184,13 @@ def test_empty_tables_give_empty_results(spark):
     assert url_filter.judge_urls(pages).count() == 0
     assert warc.read_captures(warc.write_archives(pages)).count() == 0
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_toxicity_of_a_table_with_few_labels(spark):
+    documents = _documents(spark, ["fine words here", "grumblefuzz words here", None, ""] * 20)
+    labels = spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(60)] + [(70, None), (999, 1)], "doc_id long, toxic int")
+    for known in (labels, labels.filter("doc_id < 0")):
+        model = toxicity.fit_on_sample(toxicity.training_rows(documents, known))
+        scored = toxicity.score_texts(documents, model)
+        assert scored.columns == [*documents.columns, "score"]
+        assert all(0 <= r.score <= 1 for r in scored.collect())
