@@ -2,7 +2,7 @@
 
 A word's symbols are the leaves of a segment tree that hold the rank of the pair
 which starts there.  The root names the leftmost pair of lowest rank; merging it
-changes three leaves, so a word of n symbols takes O(n log n) steps however long
+changes at most three leaves and the nodes above them, so a word of n symbols takes O(n log n) steps however long
 it is.  Words repeat, so each worker keeps the ids of those it has met.
 
 The vocabulary file is read where the job starts and sent to the tasks; its size
@@ -27,11 +27,13 @@ from pyspark.sql import types as T
 
 from logsift.session import table_path
 
-# Words, and strings between white space, whose ids a Python worker keeps; beyond that it starts afresh.
-KEPT_WORDS, KEPT_STRINGS = 500_000, 200_000
+# Words, and strings between white space, whose ids a Python worker keeps, and as many older ones.
+KEPT_WORDS, KEPT_STRINGS = 250_000, 200_000
 # Texts encoded or decoded at once.
 ROWS_AT_ONCE = 500
 NO_PAIR = 1 << 62
+# Children of a node of the segment tree.
+CHILDREN = 32
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
@@ -60,11 +62,29 @@ def character_class(kind: str) -> str:
     return "".join(ranges)
 
 
-class PieceIds(dict):
-    """Ids of the tokens of a word or a run of signs, as 32-bit integers in bytes, worked out when first met."""
+class Kept(dict):
+    """Ids worked out when first asked for; of a full table only what is asked for again stays."""
 
-    def __init__(self, model: dict):
+    def __init__(self, most: int):
         super().__init__()
+        self.most, self.older = most, {}
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(text)
+        if found is None:
+            found = self.make(text)
+        self[text] = found
+        return found
+
+
+class PieceIds(Kept):
+    """Ids of the tokens of a word or a run of signs, as 32-bit integers in bytes."""
+
+    def __init__(self, model: dict):
+        super().__init__(KEPT_WORDS)
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.ranks = {(ids[a], ids[b]): rank << 32 for rank, (a, b) in enumerate(pairs)}
@@ -72,70 +92,59 @@ class PieceIds(dict):
         self.inner = [ids[letter] for letter in byte_letters()]
         self.last = [ids[letter + suffix] for letter in byte_letters()]
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
+    def make(self, word: str) -> bytes:
         data = word.encode("utf-8")
         ids = [self.inner[b] for b in data]
         ids[-1] = self.last[data[-1]]
-        found = self[word] = array("i", self.merge(ids) if len(ids) > 1 else ids).tobytes()
-        return found
+        return array("i", self.merge(ids) if len(ids) > 1 else ids).tobytes()
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge the leftmost pair of lowest rank until no pair has a rank.
 
-        ``low`` is the segment tree: a leaf holds the rank of the pair that starts
-        at its symbol and, in the low 32 bits, where that is; a node holds the
-        smaller of its two children.
+        A leaf of the segment tree holds the rank of the pair that starts at its
+        symbol and, in the low 32 bits, where that is; a node holds the smallest of
+        its ``CHILDREN``.  The root is the smallest of the last level, so most words
+        need no inner nodes.
         """
         rank_of, joined, end = self.ranks.get, self.joined, len(ids)
-        width = 1 << (end - 1).bit_length()
-        low = [NO_PAIR] * (2 * width)
-        for at, pair in enumerate(zip(ids, ids[1:])):
-            rank = rank_of(pair)
-            if rank is not None:
-                low[width + at] = rank | at
-        for node in range(width - 1, 0, -1):
-            left, right = low[2 * node], low[2 * node + 1]
-            low[node] = left if left < right else right
+        leaves = [rank_of(pair, NO_PAIR) | at for at, pair in enumerate(zip(ids, ids[1:]))]
+        levels = [leaves]
+        while len(levels[-1]) > CHILDREN:
+            below = levels[-1]
+            levels.append([min(below[i:i + CHILDREN]) for i in range(0, len(below), CHILDREN)])
+        last = levels[-1]
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        while (top := low[1]) != NO_PAIR:
-            at = top & 0xFFFFFFFF
+        while (least := min(last)) < NO_PAIR:
+            at = least & 0xFFFFFFFF
             gone = after[at]
-            ids[at], ids[gone] = joined[top >> 32], None
+            ids[at], ids[gone] = joined[least >> 32], None
             following, previous = after[gone], before[at]
             after[at] = following
-            changed = [(gone, NO_PAIR), (at, NO_PAIR)]
+            leaves[at] = NO_PAIR
             if following < end:
                 before[following] = at
-                changed[1] = (at, rank_of((ids[at], ids[following]), NO_PAIR) | at)
+                leaves[gone] = NO_PAIR
+                leaves[at] = rank_of((ids[at], ids[following]), NO_PAIR) | at
             if previous >= 0:
-                changed.append((previous, rank_of((ids[previous], ids[at]), NO_PAIR) | previous))
-            for leaf, rank in changed:
-                node = leaf + width
-                low[node] = rank if rank < NO_PAIR else NO_PAIR
-                while node > 1:
-                    node >>= 1
-                    left, right = low[2 * node], low[2 * node + 1]
-                    least = left if left < right else right
-                    if low[node] == least:
-                        break
-                    low[node] = least
+                leaves[previous] = rank_of((ids[previous], ids[at]), NO_PAIR) | previous
+            if leaves is not last:
+                changed = {max(previous, 0), at, min(gone, end - 2)}
+                for below, level in zip(levels, levels[1:]):
+                    changed = {i // CHILDREN for i in changed}
+                    for i in changed:
+                        level[i] = min(below[i * CHILDREN:(i + 1) * CHILDREN])
         return [i for i in ids if i is not None]
 
 
-class SpacedIds(dict):
+class SpacedIds(Kept):
     """Ids of what stands between white space, which may hold several pieces."""
 
     def __init__(self, pattern: str, model: dict):
-        super().__init__()
+        super().__init__(KEPT_STRINGS)
         self.split, self.pieces = re.compile(pattern).findall, PieceIds(model)
 
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= KEPT_STRINGS:
-            self.clear()
-        found = self[text] = b"".join(map(self.pieces.__getitem__, self.split(text)))
-        return found
+    def make(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
 
 class Tokenizer:
