@@ -35,12 +35,12 @@ def masked_lines(lines: DataFrame, message: str = "message", key: str = "record_
     return lines.dropDuplicates([key]).withColumn("template", mask_variables(F.col(message)))
 
 
-def mine_templates(masked: DataFrame, key: str = "record_id", ts: str = "ts",
-                   message: str = "message", min_constant_share: float = MIN_CONSTANT_SHARE,
-                   placeholder: str = PLACEHOLDER) -> DataFrame:
-    """Cluster masked lines into templates with size and first and last sample.
+def with_mined_templates(masked: DataFrame, min_constant_share: float = MIN_CONSTANT_SHARE,
+                         placeholder: str = PLACEHOLDER) -> DataFrame:
+    """Replace each line's masked text by the template of its cluster.
 
-    ``masked`` holds one row per line key (see ``masked_lines``).
+    ``masked`` holds one row per line key (see ``masked_lines``); lines without text
+    are left out.
     """
     lines = (masked.where(F.col("template").isNotNull() & (F.col("template") != ""))
                    .withColumn("_tok", F.split(F.col("template"), TOKEN_SPLIT))
@@ -63,10 +63,16 @@ def mine_templates(masked: DataFrame, key: str = "record_id", ts: str = "ts",
                                F.array_join(F.transform("_words", lambda x: x["_w"]), " ")
                                .alias("_block_template")))
     cond = [lines[c].eqNullSafe(blocks[c]) for c in block]
-    joined = lines.join(blocks, cond, "left").select(
-        lines[key], lines[ts], lines[message],
+    return lines.join(blocks, cond, "left").select(
+        *[lines[c] for c in masked.columns if c != "template"],
         F.when(blocks["_general"], blocks["_block_template"])
          .otherwise(F.array_join(lines["_tok"], " ")).alias("template"))
+
+
+def mine_templates(masked: DataFrame, key: str = "record_id", ts: str = "ts", message: str = "message",
+                   **mining) -> DataFrame:
+    """Cluster masked lines into templates with size and first and last sample."""
+    joined = with_mined_templates(masked, **mining)
     order = F.struct(F.col(ts).isNull(), F.col(ts), F.col(key))
     return (joined.groupBy("template")
                   .agg(F.count(key).alias("cluster_size"),
@@ -76,6 +82,26 @@ def mine_templates(masked: DataFrame, key: str = "record_id", ts: str = "ts",
                           "cluster_size", "sample_first", "sample_last"))
 
 
+def log_documents(lines: DataFrame, window: str = "5 minutes") -> DataFrame:
+    """Summarise lines per template, device and time window, with samples and text features.
+
+    ``lines`` has ``record_id``, ``ts``, ``device_id``, ``message`` and ``template``;
+    lines without a time are left out.
+    """
+    order = F.struct("ts", "record_id")
+    first = F.col("sample_first")
+    return (lines.where(F.col("ts").isNotNull())
+            .groupBy("template", "device_id", F.window("ts", window)["start"].alias("window_start"))
+            .agg(F.min("ts").alias("ts"), F.min_by("message", order).alias("sample_first"),
+                 F.max_by("message", order).alias("sample_last"), F.count(F.lit(1)).alias("cluster_size"))
+            .select(template_sha1("template").alias("tpl_hash"), "device_id", "window_start", "ts", "template",
+                    "sample_first", "sample_last", "cluster_size", F.length("template").cast("long").alias("tpl_len"),
+                    F.regexp_count("template", F.lit(r"<\*>")).cast("long").alias("var_cnt"),
+                    F.length(first).cast("long").alias("msg_len"),
+                    F.regexp_count(first, F.lit(r"(?U)\S+")).cast("long").alias("word_count"),
+                    F.regexp_like(first, F.lit("[0-9]")).alias("has_numbers")))
+
+
 def registry(batch: DataFrame, id_col: str = "template_id", ts: str = "ts",
              extra: tuple[str, ...] = ()) -> DataFrame:
     """Per template id: rows, earliest and latest time (rows without time count)."""

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.timestamps import iso_utc_text
 from logsift.operators import templates as TP
-from logsift.session import table_path
+from logsift.session import scratch_path, table_path
 from logsift.sources import entries as E
 from logsift.sources.files import write_jsonl
 from logsift.streaming import snapshots as SN
 
 UTC = dt.timezone.utc
+LOG = logging.getLogger(__name__)
 
 
 def entry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +34,17 @@ def ingest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.typed_entries(entry_lines(spark, data_dir))
 
 
-def entry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.quarantined(entry_lines(spark, data_dir))
+def malformed_entries(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the lines that are no complete JSON object, log how many there are and return them.
+
+    Without ``out_path`` the table goes to a new folder under the checkpoint folder.
+    """
+    out_path = out_path or scratch_path(spark, "malformed-entries")
+    counted = Observation("malformed entries")
+    lines = E.quarantined(entry_lines(spark, data_dir)).withColumnRenamed("raw", "body")
+    lines.observe(counted, F.count(F.lit(1)).alias("lines")).write.parquet(out_path)
+    LOG.info("%d malformed entries written to %s", counted.get["lines"], out_path)
+    return spark.read.parquet(out_path)
 
 
 def tag_suspicious_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from logsift.functions.text import JUNK_PATTERN, is_blank
 from logsift.operators import labels as L
 from logsift.operators import verdict as V
 from logsift.operators.clean import repair_template
-from logsift.plans.hits import flat_hits
+from logsift.plans.hits import flat_hits, loaded_hits
 from logsift.session import table_path
 
 
@@ -37,6 +37,16 @@ def upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.upsert_labels(target, prepare_label_updates(spark, data_dir))
 
 
+def labelled_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded hit with the labels its document has after all updates; NULL without any."""
+    merged = upsert_labels(spark, data_dir).select(
+        F.col("doc_id").alias("_label_key"), "anomaly_label_iforest", "anomaly_label_autoencoder", "explanation_text")
+    hits = loaded_hits(spark, data_dir).select("hit_key", "ts", "doc_id", "device_id")
+    return hits.join(merged, F.col("doc_id") == F.col("_label_key"), "left").select(
+        *hits.columns, F.col("_label_key").isNotNull().alias("labelled"),
+        "anomaly_label_iforest", "anomaly_label_autoencoder", "explanation_text")
+
+
 @dataclass
 class UpsertResult:
     path: str

@@ -440,7 +440,7 @@ TRACK_TEMPLATES_STREAM = RAW_TEMPLATE_REGISTRY
 
 _WS = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x1c-\x1f]+"
 
-MINE_TEMPLATES = f"""WITH m AS (
+_MINED_LINES = f"""WITH m AS (
   SELECT DISTINCT ON (record_id) record_id, ts, message, {_mask('message')} AS template FROM raw_lines),
 lines AS (
   SELECT record_id, ts, message, regexp_split_to_array(template, '{_WS}') AS tok
@@ -457,7 +457,9 @@ lt AS (
   SELECT b.record_id, b.ts, b.message,
          CASE WHEN k.general THEN k.block_template ELSE array_to_string(b.tok, ' ') END AS template
   FROM blocked b JOIN blocks k
-    ON b.n = k.n AND b.t0 IS NOT DISTINCT FROM k.t0 AND b.t1 IS NOT DISTINCT FROM k.t1),
+    ON b.n = k.n AND b.t0 IS NOT DISTINCT FROM k.t0 AND b.t1 IS NOT DISTINCT FROM k.t1)"""
+
+MINE_TEMPLATES = f"""{_MINED_LINES},
 sizes AS (SELECT template, count(DISTINCT record_id) AS cluster_size FROM lt GROUP BY template),
 firsts AS (SELECT template, message AS sample_first FROM lt
            QUALIFY row_number() OVER (PARTITION BY template ORDER BY ts ASC NULLS LAST, record_id) = 1),
@@ -466,6 +468,78 @@ lasts AS (SELECT template, message AS sample_last FROM lt
 SELECT sha1(s.template) AS template_id, s.template, s.cluster_size, f.sample_first, l.sample_last
 FROM sizes s JOIN firsts f ON f.template = s.template JOIN lasts l ON l.template = s.template"""
 
+_WORD = r"[^\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+BUILD_LOG_DOCUMENTS = f"""{_MINED_LINES},
+placed AS (
+  SELECT lt.*, r.device_id, time_bucket(INTERVAL 5 MINUTE, lt.ts) AS window_start
+  FROM lt JOIN (SELECT DISTINCT record_id, device_id FROM raw_lines) r ON r.record_id = lt.record_id
+  WHERE lt.ts IS NOT NULL),
+documents AS (
+  SELECT template, device_id, window_start, min(ts) AS ts, count(*) AS cluster_size,
+         first(message ORDER BY ts, record_id) AS sample_first, last(message ORDER BY ts, record_id) AS sample_last
+  FROM placed GROUP BY template, device_id, window_start)
+SELECT sha1(template) AS tpl_hash, device_id, window_start, ts, template, sample_first, sample_last, cluster_size,
+  length(template) AS tpl_len, CAST((length(template) - length(replace(template, '<*>', ''))) / 3 AS BIGINT) AS var_cnt,
+  length(sample_first) AS msg_len, len(regexp_extract_all(sample_first, '{_WORD}')) AS word_count,
+  regexp_matches(sample_first, '[0-9]') AS has_numbers
+FROM documents"""
+
+MALFORMED_ENTRIES = """SELECT line_no, body FROM entry_lines
+WHERE CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) <> 'OBJECT' ELSE true END"""
+
+LABELLED_HITS = f"""WITH h AS ({LOAD_HITS}), m AS ({UPSERT_LABELS})
+SELECT h.hit_key, h.ts, h.doc_id, h.device_id, m.doc_id IS NOT NULL AS labelled,
+       m.anomaly_label_iforest, m.anomaly_label_autoencoder, m.explanation_text
+FROM h LEFT JOIN m ON m.doc_id = h.doc_id"""
+
+LOAD_DAILY_INDEXES = f"""{BASE},
+r AS (SELECT _index, count(*) AS rows_read FROM log_hits GROUP BY _index),
+p AS (SELECT _index, count(*) AS n, count_if(ts IS NULL) AS bad FROM parsed GROUP BY _index),
+c AS (SELECT _index, count(*) AS n, count(DISTINCT CAST(ts AS DATE)) AS days FROM clean GROUP BY _index)
+SELECT r._index, r.rows_read, r.rows_read - p.n AS copies, p.bad AS bad_timestamps,
+       p.n - p.bad - coalesce(c.n, 0) AS junk_templates, coalesce(c.n, 0) AS written, coalesce(c.days, 0) AS event_days
+FROM r JOIN p ON p._index = r._index LEFT JOIN c ON c._index = r._index"""
+
+# What a chain of daily runs must end in, stated without the chain.
+MERGE_DAILY_REGISTRY = f"""{BASE},
+daily AS (SELECT _index, tpl_hash, count(*) AS n, min(ts) AS lo, max(ts) AS hi
+          FROM parsed WHERE ts IS NOT NULL AND tpl_hash <> 'unknown_tpl' GROUP BY _index, tpl_hash),
+seen AS (SELECT tpl_hash, sum(n) AS n, arg_min(lo, _index) AS lo, max(hi) AS hi FROM daily GROUP BY tpl_hash)
+SELECT coalesce(s.template_id, d.tpl_hash) AS template_id,
+  CAST(coalesce(s.count, 0) + coalesce(d.n, 0) AS BIGINT) AS count,
+  CASE WHEN s.template_id IS NOT NULL THEN s.first_seen ELSE d.lo END AS first_seen,
+  greatest(s.last_seen, d.hi) AS last_seen
+FROM template_state s FULL OUTER JOIN seen d ON s.template_id = d.tpl_hash"""
+
+ALERT_INCIDENTS = f"""WITH c AS ({CLEAN_HITS}), k AS ({FLAG_KEYWORDS}), b AS ({FLAG_BURSTS}),
+alerts AS (
+  SELECT c.*, k.keyword_flag, b.burst_count, b.burst_flag
+  FROM c JOIN k ON k.hit_key = c.hit_key JOIN b ON b.hit_key = c.hit_key WHERE k.keyword_flag OR b.burst_flag = 1),
+starts AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY tpl_hash ORDER BY ts) < INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM alerts),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY tpl_hash ORDER BY ts) AS incident FROM starts)
+SELECT tpl_hash, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS hits, count_if(burst_flag = 1) AS burst_hits,
+  count_if(keyword_flag) AS keyword_hits, CAST(coalesce(sum(cluster_size), 0) AS BIGINT) AS lines,
+  count(DISTINCT device_id) AS devices, max(burst_count) AS peak_burst
+FROM numbered GROUP BY tpl_hash, incident"""
+
+CRASH_PRECURSORS = f"""WITH c AS ({CLEAN_HITS}), k AS ({FLAG_KEYWORDS}),
+h AS (SELECT c.*, k.keyword_flag FROM c JOIN k ON k.hit_key = c.hit_key WHERE c.device_id NOT IN ('', 'Unknown')),
+judged AS (
+  SELECT tpl_hash, device_id, EXISTS (
+    SELECT 1 FROM h a WHERE a.keyword_flag AND a.device_id = h.device_id
+      AND a.ts > h.ts AND a.ts < h.ts + INTERVAL 5 MINUTE) AS follows
+  FROM h WHERE NOT keyword_flag),
+counted AS (
+  SELECT tpl_hash, count(*) AS hits, count_if(follows) AS precursors,
+         count(DISTINCT CASE WHEN follows THEN device_id END) AS devices
+  FROM judged GROUP BY tpl_hash)
+SELECT *, precursors / hits AS rate,
+  (precursors / hits) / nullif(sum(precursors) OVER () / sum(hits) OVER (), 0) AS lift
+FROM counted"""
+
 ORACLES: dict[str, str] = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "load_hits": LOAD_HITS,
@@ -518,4 +592,11 @@ ORACLES: dict[str, str] = {
     "raw_template_registry": RAW_TEMPLATE_REGISTRY,
     "track_templates_stream": TRACK_TEMPLATES_STREAM,
     "mine_templates": MINE_TEMPLATES,
+    "build_log_documents": BUILD_LOG_DOCUMENTS,
+    "malformed_entries": MALFORMED_ENTRIES,
+    "labelled_hits": LABELLED_HITS,
+    "load_daily_indexes": LOAD_DAILY_INDEXES,
+    "merge_registry": MERGE_DAILY_REGISTRY,
+    "alert_incidents": ALERT_INCIDENTS,
+    "crash_precursors": CRASH_PRECURSORS,
 }

@@ -42,7 +42,12 @@ def read_entry_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_parsed(lines: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_v`` (VARIANT object or NULL) and ``_valid`` (a complete JSON object)."""
+    """Add ``_v`` (VARIANT object or NULL) and ``_valid`` (a complete JSON object).
+
+    An object may repeat a name, in which case the last value counts; Spark has a
+    session setting for this, which is turned on.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores what follows a complete value.  As the first item of an array that ends
     # in a marker, the line must be one whole value for the marker to come second.
     pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')))

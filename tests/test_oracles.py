@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsift.plans import detect, entries, hits, labels, raw, streams
+from logsift.plans import daily, detect, entries, hits, incidents, labels, raw, streams
 from logsift.plans.oracle_sql import ORACLES
 
 from .oracle import assert_same
@@ -59,6 +59,13 @@ JOBS = {
     "raw_template_registry": raw.raw_template_registry,
     "track_templates_stream": streams.track_templates_stream,
     "mine_templates": raw.mine_templates,
+    "build_log_documents": raw.build_log_documents,
+    "malformed_entries": entries.malformed_entries,
+    "labelled_hits": labels.labelled_hits,
+    "load_daily_indexes": daily.load_daily_indexes,
+    "merge_registry": daily.merge_daily_registry,
+    "alert_incidents": incidents.alert_incidents,
+    "crash_precursors": incidents.crash_precursors,
 }
 
 
@@ -77,6 +84,8 @@ def test_matches_reference_sql(spark, sf_mid, name):
                                   "track_templates", "new_templates", "stale_templates",
                                   "ingest_entry_stream", "upsert_labels_stream", "coerce_boolean",
                                   "coerce_numeric", "mask_variables", "raw_template_registry",
-                                  "mine_templates"])
+                                  "mine_templates", "build_log_documents", "malformed_entries",
+                                  "labelled_hits", "load_daily_indexes", "merge_registry",
+                                  "alert_incidents", "crash_precursors"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(JOBS[name](spark, odd_dir), ORACLES[name], odd_dir)
