@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from logsift.session import table_path
 
 # Words, and strings between white space, whose ids a Python worker keeps, and as many older ones.
-KEPT_WORDS, KEPT_STRINGS = 250_000, 200_000
+KEPT_WORDS, KEPT_STRINGS = 250_000, 60_000
 # Texts encoded or decoded at once.
 ROWS_AT_ONCE = 500
 NO_PAIR = 1 << 62
