@@ -1,7 +1,9 @@
 """Find credentials in texts: candidate strings, sorted out by a random forest.
 
-Candidates are long unbroken strings that hold letters and digits.  Most are no
-secrets: addresses, paths, ids, joined words.  A random forest tells them apart by
+Candidates are strings in a published form of credentials, values of any make that
+are assigned to a credential's name, and long unbroken strings that hold letters and
+digits.  Published forms and plain assignments are secrets as they stand.  Most others
+are none: addresses, paths, ids, joined words.  A random forest tells them apart by
 length, by how often the kind of character changes, by the share covered by dictionary
 words, by path signs and by the words around.  It learns from labelled findings:
 strings, with their surroundings, marked as secret or not.
@@ -20,11 +22,24 @@ from pyspark.sql import functions as F
 from logsift.llm.spans import spans
 from logsift.session import cut_lineage, table_path
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.@:-])[A-Za-z0-9+/_=.@:-]{16,}+"
-# Published forms of credentials, and names to which credentials are assigned.
-KNOWN_FORMS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{16,})$"
-ASSIGNED = r"(?i)(token|secret|passw(or)?d|pwd|api_?key|access_?key|credential|auth)[a-z_]*[\"']?\s*[:=]{1,2}\s*[\"']?$"
-ORDINARY = r"[@]|^[0-9.:/+-]+$|^[a-z]+://|\.(com|org|net|html?|js|css|png|jpg)\b"
+# Published forms of credentials, and names to which credentials are assigned, up to where the value begins.
+FORMS = (r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35}"
+         r"|sk_live_[A-Za-z0-9]{16,}+)(?![A-Za-z0-9_])")
+NAME = (r"(?i:token|secret|passw(?:or)?d|pwd|api_?key|access_?key|credentials?|auth(?:orization)?)"
+        r"(?!_(?i:count|type|name|length|limit|size|url|file|path))(?i:_?id|_[a-z0-9_]{0,20})?")
+ASSIGNS = r"[\"'`]?\s{0,3}[:=]{1,2}>?\s{0,3}(?i:(?:bearer|basic)\s)?[\"'`]?"
+ASSIGNED = NAME + ASSIGNS + "$"
+# An assigned value goes on to the closing quote or, without quotes, to a blank or a sign that ends values; what is
+# called or indexed is code.  Values under four characters protect nothing.
+VALUE = (r"(?:(?<=[\"'`])[^\"'`\r\n]{4,}+(?=[\"'`])"
+         r"|(?!(?i:bearer|basic|true|false|null|none)\b)[^\s\"'`,;<>(){}\[\]&]{4,}+(?![(\[]))")
+# A long string ends where a name would, at ":" or "=", so that a value stands alone, and before a published form.
+LONG = (rf"(?<![A-Za-z0-9+/_.@-])(?![A-Za-z0-9+/_.@-]{{0,60}}{NAME}[\"'`]?\s{{0,3}}[:=])"
+        rf"(?:(?!(?<![A-Za-z0-9]){FORMS})[A-Za-z0-9+/_.@-]){{16,}}+"
+        r"(?:={1,2}+(?![^\s,;)}\]])(?!\s{0,3}[\"'`]))?+")
+CANDIDATE = rf"(?<![A-Za-z0-9]){FORMS}|(?<=[:=>\s\"'`])(?<=[:=]>?\s{{0,3}}(?i:bearer\s|basic\s)?[\"'`]?)(?<={NAME}{ASSIGNS}){VALUE}|{LONG}"
+ORDINARY = r"^@|@[A-Za-z0-9-]+\.|^([a-z]+:)?//|\.(com|org|net|html?|js|css|png|jpg)\b"
+NUMBER = "^[0-9.:/+-]+$"
 # Common words and parts of words; a candidate made of these is no random string.
 DICTIONARY = ("the and ing ion ent that with from this ver der ein sch ich les des que con est para http www com org "
               "example test user name file page index image html data time date version release build license").split()
@@ -36,18 +51,29 @@ FEATURES = ["length", "changes", "digits", "capitals", "distinct", "hexadecimal"
 
 
 def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, start, end, text, before, after)`` for each long string with letters and digits in the whole texts."""
+    """``(id, start, end, text, before, after)`` for each string in the whole texts that may be a secret."""
     mixed = lambda s: F.regexp_like(s["text"], F.lit("[0-9]")) & F.regexp_like(s["text"], F.lit("[A-Za-z]"))
+    assigned = lambda s: F.regexp_like(s["before"], F.lit(ASSIGNED))
     return documents.select(F.col(id_column).alias("id"),
-                            F.inline(F.filter(spans(F.col(text_column), CANDIDATE), mixed)))
+                            F.inline(F.filter(spans(F.col(text_column), CANDIDATE), lambda s: mixed(s) | assigned(s))))
+
+
+def plain_secret() -> Column:
+    """True for published forms, and for assigned values that aren't ordinary words, names or addresses.
+
+    A value without a digit is plain if it is quoted or ends its line, as no sentence goes on after it.
+    """
+    is_like = lambda column, pattern: F.regexp_like(column, F.lit(pattern))
+    number = is_like("text", NUMBER) & ~is_like("before", r"(?i)(passw(or)?d|pwd)[^:=]*[:=]+\s*[\"'`]?$")
+    closed = is_like("before", "[\"'`]$") | is_like("after", r"^\s*([\r\n]|$)")
+    value = (is_like("text", "[0-9]") | closed) & ~number & ~is_like("text", ORDINARY) & ~is_like("text", f"^[a-zA-Z_.]*{NAME}$")
+    return is_like("text", f"^{FORMS}$") | (is_like("before", ASSIGNED) & value)
 
 
 def clear_findings(found: DataFrame) -> DataFrame:
     """Candidates whose ``label`` (1 secret, 0 not) is plain from their form or the name they are assigned to."""
-    secret = F.regexp_like("text", F.lit(KNOWN_FORMS)) | (
-        F.regexp_like("before", F.lit(ASSIGNED)) & ~F.regexp_like("text", F.lit(ORDINARY)))
-    plain = F.regexp_like("text", F.lit(ORDINARY)) & ~F.regexp_like("before", F.lit(ASSIGNED))
-    return found.withColumn("label", F.when(secret, 1.0).when(plain, 0.0)).filter("label IS NOT NULL")
+    ordinary = F.regexp_like("text", F.lit(f"{ORDINARY}|{NUMBER}")) & ~F.regexp_like("before", F.lit(ASSIGNED))
+    return found.withColumn("label", F.when(plain_secret(), 1.0).when(ordinary, 0.0)).filter("label IS NOT NULL")
 
 
 def _described(found: DataFrame) -> DataFrame:
@@ -68,22 +94,23 @@ def _described(found: DataFrame) -> DataFrame:
 
 
 def find_secrets(found: DataFrame, labelled: DataFrame, threshold: float = 0.5, seed: int = 11) -> DataFrame:
-    """The candidates that the forest takes for secrets, with their ``chance``.
+    """The candidates that are plain secrets or that the forest takes for secrets, with their ``chance``.
 
     ``labelled`` has the columns of ``candidates`` and ``label``; about
     ``SAMPLE_FINDINGS`` of its rows are used.  If it knows only secrets, all
-    candidates are returned with chance 1; if it knows none, no candidate is.
+    candidates are returned with chance 1; if it knows none, only plain secrets are.
     """
     known = cut_lineage(labelled)
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
-        return found.withColumn("chance", F.lit(1.0)).filter(F.lit(1.0 in counts))
+        return found.withColumn("chance", F.lit(1.0)).filter(F.lit(1.0 in counts) | plain_secret())
     # Both kinds get half of the sample, or all they have.
     rate = {k: int(min(1.0, SAMPLE_FINDINGS / 2 / n) * 1_000_000) for k, n in counts.items()}
     drawn = F.pmod(F.xxhash64("text", "before", F.lit(seed)), F.lit(1_000_000))
     sample = known.filter(drawn < F.when(F.col("label") == 1, rate[1.0]).otherwise(rate[0.0]))
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed).fit(_described(sample).select("features", "label"))
-    scored = forest.transform(_described(found)).withColumn("chance", vector_to_array("probability")[1])
+    scored = forest.transform(_described(found)).withColumn(
+        "chance", F.when(plain_secret(), 1.0).otherwise(vector_to_array("probability")[1]))
     return scored.filter(F.col("chance") >= threshold).select(*found.columns, "chance")
 
 
@@ -100,10 +127,16 @@ def secrets_by_document(documents: DataFrame, labelled: DataFrame | None = None,
 
 
 def mask_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with each secret in their texts replaced by ``[secret]``; all columns and rows are kept."""
+    """The documents with each secret in their texts replaced by ``[secret]``; all columns and rows are kept.
+
+    Long secrets are replaced wherever they occur, short ones in their place only, as they may be words.
+    """
     secrets = secrets_by_document(documents, id_column=id_column, text_column=text_column).withColumnsRenamed(
         {"id": "_secret_id", "secrets": "_secrets"})
-    masked = F.aggregate("_secrets", F.col(text_column), lambda t, s: F.replace(t, s["text"], F.lit(MASK)))
+    in_place = F.aggregate(F.reverse("_secrets"), F.col(text_column), lambda t, s: F.concat(
+        F.left(t, s["start"]), F.lit(MASK), F.substring(t, s["end"] + 1, F.length(t))))
+    masked = F.aggregate(F.filter("_secrets", lambda s: F.length(s["text"]) >= 16), in_place,
+                         lambda t, s: F.replace(t, s["text"], F.lit(MASK)))
     return (documents.join(secrets, documents[id_column] == secrets["_secret_id"], "left")
             .withColumn(text_column, F.when(F.col("_secrets").isNull(), F.col(text_column)).otherwise(masked))
             .drop("_secret_id", "_secrets"))

@@ -131,6 +131,22 @@ def test_secrets_are_masked_and_other_strings_stay(spark):
     assert got[0] == 'api token = "[secret]" end' and got[1] == texts[1] and got[2] is None and got[3] == ""
 
 
+def test_secrets_of_all_forms_are_masked(spark):
+    """Credentials here are made up for the test."""
+    key, token = "AKIA" + "ABCDEFGH23456789", "9f8e7d6c5b4a39281706f5e4d3c2b1a099887766"
+    wanted = {
+        "password: hunter2": "password: [secret]", f"API_KEY={key}": "API_KEY=[secret]", f"see {key} there": "see [secret] there",
+        f"http://a.example.com/x1/{key}": "http://a.example.com/x1/[secret]", 'pwd = "open sesame" the': 'pwd = "[secret]" the',
+        "my_long_access_token_for_site_2=ab12 ab12": "my_long_access_token_for_site_2=[secret] ab12",
+        "Authorization: Bearer abc.def1": "Authorization: Bearer [secret]", "db_password=letmein": "db_password=[secret]",
+        "{'password' => 'p@ss, w0rd'}": "{'password' => '[secret]'}", "é password: 12345678\n": "é password: [secret]\n",
+        **{same: same for same in ("Author: Smith2", "secretary: Anna1", "token = next_token(a1)", "max_tokens: 4096",
+                                   "http://www.example.com/page1234567", "x" * 200_000)}}
+    texts = [*wanted, *[f'token = "{token}" or www.example.com/page123456{i}' for i in range(30)]]
+    got = {r.doc_id: r.text for r in secrets.mask_secrets(_documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_toxicity_learns_word_parts():
     draw = random.Random(2)
     plain = [f"{a}{b}" for a in ("mar", "tel", "son", "vil") for b in ("ta", "ko", "ri", "ne")]
