@@ -93,21 +93,26 @@ def _described(found: DataFrame) -> DataFrame:
         found.withColumns({name: value.cast("double") for name, value in values.items()})).drop(*FEATURES)
 
 
+def draw_findings(labelled: DataFrame, seed: int) -> DataFrame:
+    """At most about ``SAMPLE_FINDINGS`` different findings: half of them secrets, half not, or all there are of a kind."""
+    known = cut_lineage(labelled.select("text", "before", "label").distinct())
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    rate = {k: int(min(1.0, SAMPLE_FINDINGS / 2 / n) * 1_000_000) for k, n in counts.items()}
+    drawn = F.pmod(F.xxhash64("text", "before", F.lit(seed)), F.lit(1_000_000))
+    return known.filter(drawn < F.when(F.col("label") == 1, rate.get(1.0, 0)).otherwise(rate.get(0.0, 0)))
+
+
 def find_secrets(found: DataFrame, labelled: DataFrame, threshold: float = 0.5, seed: int = 11) -> DataFrame:
     """The candidates that are plain secrets or that the forest takes for secrets, with their ``chance``.
 
     ``labelled`` has the columns of ``candidates`` and ``label``; about
-    ``SAMPLE_FINDINGS`` of its rows are used.  If it knows only secrets, all
+    ``SAMPLE_FINDINGS`` of its rows are used, equal ones once.  If it knows only secrets, all
     candidates are returned with chance 1; if it knows none, only plain secrets are.
     """
-    known = cut_lineage(labelled)
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return found.withColumn("chance", F.lit(1.0)).filter(F.lit(1.0 in counts) | plain_secret())
-    # Both kinds get half of the sample, or all they have.
-    rate = {k: int(min(1.0, SAMPLE_FINDINGS / 2 / n) * 1_000_000) for k, n in counts.items()}
-    drawn = F.pmod(F.xxhash64("text", "before", F.lit(seed)), F.lit(1_000_000))
-    sample = known.filter(drawn < F.when(F.col("label") == 1, rate[1.0]).otherwise(rate[0.0]))
+    sample = cut_lineage(draw_findings(labelled, seed))
+    classes = {r["label"] for r in sample.select("label").distinct().collect()}
+    if len(classes) < 2:
+        return found.withColumn("chance", F.lit(1.0)).filter(F.lit(1.0 in classes) | plain_secret())
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed).fit(_described(sample).select("features", "label"))
     scored = forest.transform(_described(found)).withColumn(
         "chance", F.when(plain_secret(), 1.0).otherwise(vector_to_array("probability")[1]))

@@ -147,6 +147,18 @@ def test_secrets_of_all_forms_are_masked(spark):
     assert [got[i] for i in range(len(wanted))] == list(wanted.values())
 
 
+def test_copies_of_a_labelled_secret_are_learnt_from_once(spark):
+    """The secrets here are made up: eight strings with 5,000 copies each, and other strings that are none."""
+    as_found = "id long, start int, end int, text string, before string, after string"
+    strings = [(i, 0, 40, f"{i}f8e7d6c5b4a39281706f5e4d3c2b1a09988776", " ", " ") for i in range(8)]
+    others = spark.createDataFrame([(i, 0, 20, f"some/path/of/page{i}", " ", " ") for i in range(50)], as_found)
+    found = spark.createDataFrame(strings, as_found)
+    labelled = found.crossJoin(spark.range(5_000).select()).withColumn("label", F.lit(1.0)).union(
+        others.withColumn("label", F.lit(0.0)))
+    assert secrets.draw_findings(labelled, 11).groupBy("label").count().orderBy("label").collect() == [(0.0, 50), (1.0, 8)]
+    assert secrets.find_secrets(found.union(others), labelled).count() == 8
+
+
 def test_toxicity_learns_word_parts():
     draw = random.Random(2)
     plain = [f"{a}{b}" for a in ("mar", "tel", "son", "vil") for b in ("ta", "ko", "ri", "ne")]
