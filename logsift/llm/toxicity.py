@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,10 @@ NGRAMS = (3, 4, 5, 6)
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 6_000, 20_000
 # Rows met in fewer texts of the sample stay at zero, as they say nothing about other texts.
 LEAST_TEXTS = 4
-EPOCHS, BATCH, RATE, GAIN = 6, 64, 0.05, 100.0
+BATCH, RATE, GAIN = 64, 0.05, 100.0
+# Training stops after so many batches that didn't lower the loss on held-back texts, one in so many of each label, by
+# more than this; where a word tells all, it falls for ever, but by less and less.
+PATIENCE, HELD_BACK, LEAST_FALL = 200, 5, 0.002
 # Characters handled at once.
 STEP = 1 << 19
 
@@ -112,25 +116,18 @@ def _bags(texts: list[str], table: np.ndarray) -> list[tuple[np.ndarray, np.ndar
     return bags
 
 
-def fit(texts: list[str], toxic: list[int], seed: int = 7) -> Model:
-    """Train embeddings and softmax together with Adagrad on shuffled batches."""
+def _passes(bags: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray, known: int, seed: int
+            ) -> Iterator[tuple[np.ndarray, float]]:
+    """After each pass over the bags with Adagrad on shuffled batches, the weight of each row and the bias."""
     random = np.random.default_rng(seed)
-    bags, wanted = _bags(texts, letter_codes()), np.array(toxic, dtype=np.float32)
-    met = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-    for ids, _ in bags:
-        met[ids] += 1
-    known = np.flatnonzero(met >= LEAST_TEXTS)
-    row_of = np.full(len(met), -1, dtype=np.int32)
-    row_of[known] = np.arange(len(known))
-    bags = [(row_of[ids][row_of[ids] >= 0], shares[row_of[ids] >= 0]) for ids, shares in bags]
-    rows = random.normal(0, 0.01, (len(known), DIMENSIONS)).astype(np.float32)
+    rows = random.normal(0, 0.01, (known, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
     share = np.clip(wanted.mean() if len(wanted) else 0.0, 0.001, 0.999)
     bias = np.log(np.array([1 - share, share], dtype=np.float32))
     rows_seen, softmax_seen, bias_seen = (np.full(x.shape, 1e-6, np.float32) for x in (rows, softmax, bias))
-    for _ in range(EPOCHS if len(bags) else 0):
+    while True:
         order = random.permutation(len(bags))
-        for batch in np.split(order, range(BATCH, len(order), BATCH)):
+        for batch in np.split(order, range(BATCH, len(order), BATCH)) if len(bags) else []:
             ids = np.concatenate([bags[i][0] for i in batch])
             shares = np.concatenate([bags[i][1] for i in batch]) * np.float32(GAIN)
             of = np.repeat(np.arange(len(batch)), [len(bags[i][0]) for i in batch])
@@ -144,12 +141,52 @@ def fit(texts: list[str], toxic: list[int], seed: int = 7) -> Model:
             for value, seen, step in ((softmax, softmax_seen, mean.T @ error), (bias, bias_seen, error.sum(0))):
                 seen += step ** 2
                 value -= RATE * step / np.sqrt(seen)
-            step = np.stack([np.bincount(ids, pull[of, d] * shares, minlength=len(known)) for d in range(DIMENSIONS)], 1)
+            step = np.stack([np.bincount(ids, pull[of, d] * shares, minlength=known) for d in range(DIMENSIONS)], 1)
             rows_seen += step ** 2
             rows -= RATE * step / np.sqrt(rows_seen)
+        yield rows @ (softmax[:, 1] - softmax[:, 0]) * np.float32(GAIN), float(bias[1] - bias[0])
+
+
+def best_cut(logits: np.ndarray, wanted: np.ndarray) -> float:
+    """The logit from which on texts count as toxic so that precision and recall are best together (F1)."""
+    order = np.argsort(-logits, kind="stable")
+    ranked, right = logits[order], np.cumsum(wanted[order])
+    f1 = 2 * right / (np.arange(1, len(order) + 1) + wanted.sum())
+    f1[:-1][ranked[:-1] == ranked[1:]] = 0
+    best = int(np.argmax(f1))
+    return float(ranked[best:best + 2].mean())
+
+
+def fit(texts: list[str], toxic: list[int], seed: int = 7) -> Model:
+    """Train embeddings and softmax together for as long as it helps on texts held back.
+
+    These also tell where the score must be 0.5.  The model is then trained on all texts.
+    """
+    bags, wanted = _bags(texts, letter_codes()), np.array(toxic, dtype=np.float32)
+    met = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    for ids, _ in bags:
+        met[ids] += 1
+    known = np.flatnonzero(met >= LEAST_TEXTS)
+    row_of = np.full(len(met), -1, dtype=np.int32)
+    row_of[known] = np.arange(len(known))
+    bags = [(row_of[ids][row_of[ids] >= 0], shares[row_of[ids] >= 0]) for ids, shares in bags]
+    held = np.zeros(len(bags), dtype=bool)
+    random = np.random.default_rng(seed)
+    for label in (0, 1):
+        held[random.permutation(np.flatnonzero(wanted == label))[::HELD_BACK]] = True
+    truth, least, passes, cut = wanted[held], np.inf, 1, 0.0
+    if 0 < truth.sum() < len(truth) and not held.all():
+        kept = [bag for bag, out in zip(bags, held) if not out]
+        for n, (weights, bias) in enumerate(_passes(kept, wanted[~held], len(known), seed), 1):
+            logits = np.array([weights[ids] @ shares for (ids, shares), out in zip(bags, held) if out]) + bias
+            loss = np.logaddexp(0, np.where(truth == 1, -logits, logits)).mean()
+            if loss < least - LEAST_FALL:
+                least, passes, cut = loss, n, best_cut(logits, truth)
+            elif (n - passes) * -(-len(kept) // BATCH) >= PATIENCE:
+                break
     weights = np.zeros(len(met), dtype=np.float32)
-    weights[known] = rows @ (softmax[:, 1] - softmax[:, 0]) * GAIN
-    return Model(weights, float(bias[1] - bias[0]))
+    weights[known], bias = next(islice(_passes(bags, wanted, len(known), seed), passes - 1, None))
+    return Model(weights, bias - cut)
 
 
 def fit_on_sample(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", seed: int = 7) -> Model:

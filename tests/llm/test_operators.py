@@ -169,6 +169,17 @@ def test_toxicity_learns_word_parts():
     assert scores[0] < 0.5 < scores[1] and 0 <= scores[2] <= 1
 
 
+def test_toxicity_learns_from_few_labels():
+    """The words here are made up, one text in ten holds one that makes it toxic."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abdeiklmnorstu", k=draw.randint(3, 9))) for _ in range(600)]
+    labels = [int(i % 10 == 0) for i in range(2_100)]
+    texts = [" ".join([*draw.choices(words, k=40), *(["grumblefuzz"] if t else [])]) for t in labels]
+    model = toxicity.fit(texts[:1_500], labels[:1_500])
+    found = model.scores(texts[1_500:], toxicity.letter_codes()) >= 0.5
+    assert found[::10].sum() >= 54 and found.sum() - found[::10].sum() <= 6
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {"http://a.example.net/en/1": ("example.net/en/", "allow"), "HTTP://X.NET/en/": ("net/", "block"),
             "https://example.com/de/": ("example.com/de/", "block"), "https://b.org/fr/x?y": ("org/fr/", "allow"),
