@@ -192,13 +192,15 @@ def fit(texts: list[str], toxic: list[int], seed: int = 7) -> Model:
 def fit_on_sample(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", seed: int = 7) -> Model:
     """Fit on at most about ``SAMPLE_TEXTS`` labelled texts of up to ``SAMPLE_CHARACTERS`` characters.
 
-    Rows without a label are left out.  Which rows are taken depends on their
-    contents alone.
+    Rows without a label are left out.  Equal texts count once, with the label that most
+    of them have, toxic in a tie.  Which are taken depends on their contents alone.
     """
     rows = labelled.select(F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).cast("int").alias("toxic")
                            ).filter(f"toxic IN (0, 1) AND length(text) <= {SAMPLE_CHARACTERS}")
-    share = min(1.0, SAMPLE_TEXTS / max(1, rows.count()))
-    taken = rows.filter(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = F.xxhash64("text", F.lit(seed))
+    share = min(1.0, SAMPLE_TEXTS / max(1, rows.select(drawn).distinct().count()))
+    taken = (rows.filter(F.pmod(drawn, F.lit(1_000_000)) < int(share * 1_000_000))
+             .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
 
     def train(sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values(["text", "toxic"])

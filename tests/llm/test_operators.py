@@ -180,6 +180,15 @@ def test_toxicity_learns_from_few_labels():
     assert found[::10].sum() >= 54 and found.sum() - found[::10].sum() <= 6
 
 
+def test_copies_of_a_labelled_text_count_once(spark):
+    """The texts here are made up."""
+    texts = spark.createDataFrame([(f"{w} words here", int(w == "grumblefuzz")) for w in ("grumblefuzz", "fine", "good", "kind")],
+                                  "text string, toxic int")
+    copies = texts.filter("toxic = 1").crossJoin(spark.range(50).select())
+    once, often = toxicity.fit_on_sample(texts), toxicity.fit_on_sample(texts.union(copies))
+    assert once.bias == often.bias and (once.weights == often.weights).all()
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {"http://a.example.net/en/1": ("example.net/en/", "allow"), "HTTP://X.NET/en/": ("net/", "block"),
             "https://example.com/de/": ("example.com/de/", "block"), "https://b.org/fr/x?y": ("org/fr/", "allow"),
