@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Text handled at once; a longer single text is handled alone.
-CHUNK_BYTES = 1 << 21
+# Text handled at once, which takes about 60 times as much memory; a longer single text is handled alone.
+CHUNK_BYTES = 1 << 18
 
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -90,9 +90,12 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, and ``first``: row ``i`` has the words ``first[i]:first[i + 1]``."""
-    inside = ~_SPACE[data]
+def word_hashes(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, and ``first``: row ``i`` has the words ``first[i]:first[i + 1]``.
+
+    ``between`` says for each byte whether it stands between words.
+    """
+    inside = ~between[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
     after = np.zeros(len(data) + 1, dtype=bool)
