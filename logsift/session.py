@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed tables go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (line ids seen, per-template registry rows) grows with the
     # input; RocksDB keeps it off the JVM heap and checkpoints only changes.
     "spark.sql.streaming.stateStore.providerClass":
@@ -77,6 +79,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}{sep}logsift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class ScratchTable:
+    """A table written under the shared folder for one run, which reads it again and then drops it."""
+
+    def __init__(self, rows: DataFrame, name: str):
+        self._spark = rows.sparkSession
+        self._path = scratch_path(self._spark, name)
+        rows.write.parquet(self._path)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.parquet(self._path)
+
+    def drop(self) -> None:
+        folder = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder.
 
