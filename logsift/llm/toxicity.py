@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.session import table_path
+from logsift.session import cut_lineage, table_path
 
 BUCKET_BITS, DIMENSIONS = 19, 4
 NGRAMS = (3, 4, 5, 6)
@@ -189,6 +189,17 @@ def fit(texts: list[str], toxic: list[int], seed: int = 7) -> Model:
     return Model(weights, bias - cut)
 
 
+def text_hash(text_column: str, seed: int):
+    """Decides whether a text is in the sample; the same for equal texts, null being empty."""
+    return F.xxhash64(F.coalesce(text_column, F.lit("")), F.lit(seed))
+
+
+def draw_texts(rows: DataFrame) -> DataFrame:
+    """The rows of about ``SAMPLE_TEXTS`` different values of ``drawn``, or all if there are fewer."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, rows.select("drawn").distinct().count()))
+    return rows.filter(F.pmod("drawn", F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def fit_on_sample(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", seed: int = 7) -> Model:
     """Fit on at most about ``SAMPLE_TEXTS`` labelled texts of up to ``SAMPLE_CHARACTERS`` characters.
 
@@ -197,10 +208,8 @@ def fit_on_sample(labelled: DataFrame, text_column: str = "text", label_column:
     """
     rows = labelled.select(F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).cast("int").alias("toxic")
                            ).filter(f"toxic IN (0, 1) AND length(text) <= {SAMPLE_CHARACTERS}")
-    drawn = F.xxhash64("text", F.lit(seed))
-    share = min(1.0, SAMPLE_TEXTS / max(1, rows.select(drawn).distinct().count()))
-    taken = (rows.filter(F.pmod(drawn, F.lit(1_000_000)) < int(share * 1_000_000))
-             .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
+    taken = draw_texts(rows.withColumn("drawn", text_hash("text", seed))).groupBy("text").agg(
+        (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
 
     def train(sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values(["text", "toxic"])
@@ -240,10 +249,22 @@ def held_out(id_column: str = "doc_id"):
     return F.crc32(F.col(id_column).cast("string")) % 5 == 0
 
 
-def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxic label, without those held out; a label that repeats an id counts once."""
-    known = labels.filter(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+def training_rows(documents: DataFrame, labels: DataFrame, seed: int = 7) -> DataFrame:
+    """A sample of ``(text, toxic)`` for ``fit_on_sample``, without the labels that are held out.
+
+    Labels meet only the ids and hashes of the texts; the texts themselves are read again
+    for the rows drawn, so however large the corpus is, no other text moves.  Each text
+    comes once, with the label that most of its copies have.  A label that repeats an id
+    counts once; ids that only one of the tables has are left out.
+    """
+    known = labels.filter(~held_out()).filter("toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    drawn = text_hash("text", seed).alias("drawn")
+    short = documents.filter(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARACTERS)
+    marked = cut_lineage(short.select("doc_id", drawn).join(known, "doc_id"))
+    taken = draw_texts(marked).groupBy("drawn").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    return (short.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), drawn)
+            .join(F.broadcast(taken), ["doc_id", "drawn"]).dropDuplicates(["drawn"]).select("text", "toxic"))
 
 
 def document_toxicity(spark, data_dir: str) -> DataFrame:
