@@ -61,18 +61,18 @@ def load_daily_indexes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_daily_registry(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """The template registry after one run per daily index, each on the snapshot of the run before.
 
-    Indexes are numbered by the order of their names, and a run writes the snapshot of
-    its number.  It starts from the newest snapshot with a smaller one, so a repeated
-    run changes nothing.
+    A run writes a snapshot named after its index and starts from the newest one of an
+    earlier index, wherever that came from, so the folders of later days need not hold the old
+    indexes.  An index that has a snapshot already is not merged again.
     """
     registry_dir = registry_dir or scratch_path(spark, "daily-registry")
     stored = template_state(spark, data_dir).select("template_id", "count", "first_seen", "last_seen")
     known = loaded_hits(spark, data_dir).where(F.col("tpl_hash") != C.UNKNOWN_TEMPLATE_HASH)
     batches = cut_lineage(known.groupBy("_index", F.col("tpl_hash").alias("template_id")).agg(
         F.count(F.lit(1)).alias("count"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
-    indexes = sorted(row["_index"] for row in batches.select("_index").distinct().collect())
-    for number, index in enumerate(indexes):
-        state = SN.read_latest(spark, registry_dir, stored, before=number)
+    indexes = {row["_index"] for row in batches.select("_index").distinct().collect()}
+    for index in sorted(indexes - set(SN.committed_names(spark, registry_dir))):
+        state = SN.read_named(spark, registry_dir, stored, before=index)
         merged = TP.merge_registry(state, batches.where(F.col("_index") == index)).drop("is_new")
-        SN.write_snapshot(merged, registry_dir, number)
-    return SN.read_latest(spark, registry_dir, stored)
+        SN.write_named(merged, registry_dir, index)
+    return SN.read_named(spark, registry_dir, stored)

@@ -1,14 +1,17 @@
 """The detection job: features, both detectors, explanations and the vote.
 
-``detector_frame`` derives every per-hit signal from the cleaned hits (code
-and text, sample mismatch, level, keywords, local hour, bursts, transitions)
-and the coerced, encoded detector inputs.  ``detect_anomalies`` checkpoints
-that frame once in the shared checkpoint folder, because both fits, their
-quantiles and the final projection read it several times.
+``window_signals`` computes all that depends on other hits (bursts, transitions)
+from four narrow columns; one join by hit key brings it to the hits, whose texts so
+move only once.  ``detector_frame`` adds the signals of each hit itself and the
+coerced, encoded detector inputs.  ``detect_anomalies`` checkpoints that frame once
+in the shared checkpoint folder, because both fits, their quantiles and the final
+projection read it several times.  Jobs that need a part of it build only that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,8 @@ from logsift.operators import sequences as S
 from logsift.operators import verdict as V
 from logsift.operators.autoencoder import autoencoder as run_autoencoder
 from logsift.operators.forest import isolation_forest as run_forest
-from logsift.plans.hits import (code_text_columns, keyword_flag, level_columns, sample_mismatch,
-                                shared_hits, with_template_ids)
+from logsift.plans.hits import (cleaned_hits, code_text_columns, keyword_flag, level_columns, sample_mismatch,
+                                shared_hits)
 from logsift.session import cut_lineage, scratch_path
 from logsift.sources import files
 
@@ -30,52 +33,81 @@ SIGNAL_COLUMNS = ["hit_key", "ts", "tpl_hash", "template", "sample_first", "samp
                   "cluster_size", "device_id", "doc_id", "message", "source_file", "tpl_text",
                   "tpl_len", "var_cnt", "tpl_complexity", "hour_raw", "msg_len", "word_count",
                   "tpl_count", "is_dynamic", "has_numbers"]
+# What the windows over other hits need, and what the autoencoder's inputs need.
+WINDOW_COLUMNS = ["hit_key", "ts", "tpl_hash", "cluster_size"]
+NUMBER_COLUMNS = ["hit_key", "tpl_len", "var_cnt", "tpl_complexity", "hour_raw", "msg_len", "word_count",
+                  "cluster_size", "tpl_count"]
 
 
-def signal_frame(hits: DataFrame) -> DataFrame:
-    """Cleaned hits with every per-hit signal the detectors and reasons use.
+def window_signals(hits: DataFrame, thresholds: DataFrame | None = None, ids: DataFrame | None = None,
+                   frequent: DataFrame | None = None) -> DataFrame:
+    """Per hit key its burst count, threshold and flag, and its transition from the hit before.
 
-    The windows (bursts, transitions) and the template-id dictionary read the
-    narrow cleaned input; the regex-based row signals (level, keywords, local
-    hour) are added after them, in the single final projection, so they are
-    evaluated once per row rather than once per branch.
+    Thresholds, template ids and frequent transitions come from the hits themselves
+    unless they are given, for instance as an earlier run left them.
     """
-    base = hits.select(*SIGNAL_COLUMNS)
-    ids = S.template_ids(base)
-    # Written once at the two fan-out points (thresholds and pair counts are each
-    # joined back), so no window stage is recomputed for a second consumer.
-    h = cut_lineage(S.attach_index(B.with_bursts(base), ids, "tpl_hash"))
-    h = cut_lineage(S.template_transitions(h))
-    h = S.flag_rare_transitions(h)
+    # Written at the points where an aggregate is joined back, so that no window runs twice.
+    narrow = cut_lineage(hits.select(*WINDOW_COLUMNS))
+    rolled = cut_lineage(B.rolling_burst_count(narrow))
+    limits = B.template_thresholds(rolled) if thresholds is None else thresholds
+    bursts = B.flag_bursts(B.attach_thresholds(rolled, limits)).select("hit_key", "burst_count", "threshold", "burst_flag")
+    ids = S.template_ids(narrow) if ids is None else ids
+    moves = cut_lineage(S.template_transitions(S.attach_index(narrow.select("hit_key", "ts", "tpl_hash"), ids, "tpl_hash")))
+    if frequent is None:
+        frequent = S.frequent_transitions(S.transition_counts(moves))
+    known = frequent.select("tpl_bigram", F.lit(0).alias("_frequent"))
+    moves = moves.join(known, "tpl_bigram", "left").withColumn("sequence_flag", F.coalesce("_frequent", F.lit(1)))
+    return bursts.join(moves.select("hit_key", "tpl_id", "prev_tpl_id", "tpl_bigram", "sequence_flag"), "hit_key")
+
+
+def with_local_hour(hits: DataFrame) -> DataFrame:
+    return with_iso8601(hits, "hour_raw", "hour_ts").withColumn("hour_cst", chicago_hour("hour_ts"))
+
+
+def signal_frame(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Hits with every signal that the detectors and reasons use."""
+    h = hits.select(*SIGNAL_COLUMNS).join(windows, "hit_key")
     h = h.select("*", *code_text_columns(), sample_mismatch().alias("template_mismatch_flag"),
                  *level_columns(), keyword_flag().alias("keyword_flag"))
-    h = with_iso8601(h, "hour_raw", "hour_ts")
-    return h.withColumn("hour_cst", chicago_hour("hour_ts"))
+    return with_local_hour(h)
+
+
+def with_features(h: DataFrame, numeric: Sequence[str] = (), boolean: Sequence[str] = ()) -> DataFrame:
+    """Add the coerced features with an ``f_`` prefix; the hour is the local one, raw values keep their names."""
+    h = h.withColumns({f"f_{c}": F.col("hour_cst" if c == "hour" else c) for c in (*numeric, *boolean)})
+    h = FE.coerce_numeric(h, [f"f_{c}" for c in numeric], hour_source="f_hour") if numeric else h
+    return FE.coerce_boolean(h, [f"f_{c}" for c in boolean]) if boolean else h
+
+
+def with_codes(h: DataFrame, dictionaries: DataFrame, codes: dict[str, str] = FE.CODE_COLUMNS) -> DataFrame:
+    """Add each category's code from the dictionaries, -1 for one that they lack; rows hold ``f_`` categories."""
+    for c, code in codes.items():
+        known = S.dictionary_of(dictionaries, c, f"f_{c}", code)
+        h = h.join(known, f"f_{c}", "left").withColumn(code, F.coalesce(code, F.lit(-1)))
+    return h
+
+
+def detector_inputs(signals: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Add ``forest_input`` and ``ae_input`` to a signal frame."""
+    h = with_features(signals, FE.NUMERIC_FEATURES, FE.BOOLEAN_FEATURES)
+    h = with_codes(h.withColumns({f"f_{c}": to_category(F.col(c)) for c in FE.CODE_COLUMNS}), dictionaries)
+    forest_cols = [f"f_{c}" for c in (*FE.NUMERIC_FEATURES, *FE.BOOLEAN_FEATURES)] + list(FE.CODE_COLUMNS.values())
+    return FE.assemble(h, forest_cols, [f"f_{c}" for c in FE.AUTOENCODER_FEATURES])
 
 
 def detector_frame(hits: DataFrame) -> DataFrame:
-    """Signals plus the coerced, encoded and assembled detector inputs.
+    """Signals plus the detector inputs, all learnt from ``hits`` themselves.
 
-    Raw values keep their names; the coerced features carry an ``f_`` prefix
-    and are assembled into ``forest_input`` and ``ae_input``.  Category
-    dictionaries are built from the cleaned input, not from the enriched frame.
+    Category dictionaries are built from the cleaned input, not from the enriched frame.
     """
-    h = signal_frame(hits)
-    coerced = h.select("*", *[F.col("hour_cst" if c == "hour" else c).alias(f"f_{c}")
-                              for c in FE.NUMERIC_FEATURES],
-                       *[F.col(c).alias(f"f_{c}") for c in FE.BOOLEAN_FEATURES])
-    coerced = FE.coerce_numeric(coerced, [f"f_{c}" for c in FE.NUMERIC_FEATURES],
-                                hour_source="f_hour")
-    coerced = FE.coerce_boolean(coerced, [f"f_{c}" for c in FE.BOOLEAN_FEATURES])
-    cats = category_frame(hits)
-    coerced = coerced.withColumns({f"f_{c}": to_category(F.col(c)) for c in FE.CODE_COLUMNS})
-    dictionaries = S.dense_indexes(cats, list(FE.CODE_COLUMNS))
-    for c, code in FE.CODE_COLUMNS.items():
-        coerced = coerced.join(S.dictionary_of(dictionaries, c, f"f_{c}", code), f"f_{c}", "left")
-    forest_cols = ([f"f_{c}" for c in FE.NUMERIC_FEATURES] + [f"f_{c}" for c in FE.BOOLEAN_FEATURES]
-                   + list(FE.CODE_COLUMNS.values()))
-    ae_cols = [f"f_{c}" for c in FE.AUTOENCODER_FEATURES]
-    return FE.assemble(coerced, forest_cols, ae_cols)
+    return detector_inputs(signal_frame(hits, window_signals(hits)),
+                           S.dense_indexes(category_frame(hits), list(FE.CODE_COLUMNS)))
+
+
+def autoencoder_inputs(hits: DataFrame) -> DataFrame:
+    """Hits with ``ae_input``, which depends on nothing but the hit itself."""
+    numbers = with_features(with_local_hour(hits), FE.AUTOENCODER_FEATURES)
+    return FE.assemble(numbers, [], [f"f_{c}" for c in FE.AUTOENCODER_FEATURES]).drop("forest_input")
 
 
 def category_frame(hits: DataFrame) -> DataFrame:
@@ -91,14 +123,15 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = _features(spark, data_dir)
-    return h.select("hit_key", *[F.col(f"f_{c}").alias(c) for c in
-                                 ("tpl_len", "var_cnt", "tpl_complexity", "hour", "msg_len",
-                                  "word_count", "cluster_size", "tpl_count", "burst_count")])
+    h = shared_hits(spark, data_dir, [*NUMBER_COLUMNS, "ts", "tpl_hash"])
+    counts = B.rolling_burst_count(h.select(*WINDOW_COLUMNS)).select("hit_key", "burst_count")
+    h = with_features(with_local_hour(h.select(*NUMBER_COLUMNS).join(counts, "hit_key")), FE.NUMERIC_FEATURES)
+    return h.select("hit_key", *[F.col(f"f_{c}").alias(c) for c in FE.NUMERIC_FEATURES])
 
 
 def coerce_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = _features(spark, data_dir)
+    h = shared_hits(spark, data_dir, [*WINDOW_COLUMNS, "is_dynamic", "has_numbers"])
+    h = with_features(h.join(window_signals(h), "hit_key"), boolean=FE.BOOLEAN_FEATURES)
     return h.select("hit_key", *[F.col(f"f_{c}").alias(c) for c in FE.BOOLEAN_FEATURES])
 
 
@@ -126,15 +159,39 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("hit_key", "anomaly_score", "anomaly_label_iforest")
 
 
+def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(autoencoder_inputs(cleaned_hits(spark, data_dir).select(*NUMBER_COLUMNS)).select("hit_key", "ae_input"))
+
+
 def autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = checkpointed_features(spark, data_dir).select("hit_key", "ae_input")
-    return run_autoencoder(feats).select("hit_key", "ae_score", "anomaly_label_autoencoder")
+    return run_autoencoder(_numbers(spark, data_dir)).select("hit_key", "ae_score", "anomaly_label_autoencoder")
+
+
+def autoencoder_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The autoencoder on numbers, flags, device and source file, with each feature's share in the error.
+
+    Twelve features: the eight numbers, standardised; two flags as 0 or 1; device and source
+    file with one indicator per value.
+    """
+    flags = ("is_dynamic", "has_numbers")
+    h = shared_hits(spark, data_dir, [*NUMBER_COLUMNS, "device_id", "source_file", *flags])
+    cats = h.select(*[to_category(c).alias(c) for c in FE.ONE_HOT_FEATURES])
+    codes = cut_lineage(S.dense_indexes(cats, list(FE.ONE_HOT_FEATURES)))
+    widths = {r.feature: r["count"] for r in codes.groupBy("feature").count().collect()}
+    h = with_features(with_local_hour(h), FE.AUTOENCODER_FEATURES, flags)
+    h = with_codes(h.withColumns({f"f_{c}": to_category(F.col(c)) for c in FE.ONE_HOT_FEATURES}), codes,
+                   {c: FE.CODE_COLUMNS[c] for c in FE.ONE_HOT_FEATURES})
+    numbers = F.array(*[F.col(f"f_{c}").cast("double") for c in (*FE.AUTOENCODER_FEATURES, *flags)])
+    rows = cut_lineage(h.select("hit_key", numbers.alias("ae_input"),
+                                F.array(*[FE.CODE_COLUMNS[c] for c in FE.ONE_HOT_FEATURES]).alias("codes")))
+    scored = run_autoencoder(rows, errors_out="feature_errors", codes="codes", standardised=len(FE.AUTOENCODER_FEATURES),
+                             widths=[widths.get(c, 0) for c in FE.ONE_HOT_FEATURES])
+    return scored.select("hit_key", "ae_score", "feature_errors", "anomaly_label_autoencoder")
 
 
 def reconstruction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hit, one squared reconstruction error per autoencoder feature."""
-    feats = checkpointed_features(spark, data_dir).select("hit_key", "ae_input")
-    scored = run_autoencoder(feats)
+    scored = run_autoencoder(_numbers(spark, data_dir))
     return scored.select("hit_key", "ae_score", *[
         F.element_at("recon_errors", i + 1).alias(f"recon_err_{c}")
         for i, c in enumerate(FE.AUTOENCODER_FEATURES)])

@@ -11,6 +11,7 @@ Hadoop FileSystem API, so any storage Spark can write works.
 from __future__ import annotations
 
 import re
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,28 @@ def read_latest(spark: SparkSession, base: str, initial: DataFrame | None = None
     if path is None:
         return initial
     return spark.read.parquet(path)
+
+
+def _named_path(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/after={quote(name, safe='')}"
+
+
+def committed_names(spark: SparkSession, base: str) -> list[str]:
+    """Names of the finished snapshots that ``write_named`` left under ``base``, in code-point order."""
+    fs, root = _fs(spark, base)
+    if not fs.exists(root):
+        return []
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("after=")]
+    return sorted(unquote(p.getName().removeprefix("after=")) for p in found if fs.exists(done(p, "_SUCCESS")))
+
+
+def write_named(df: DataFrame, base: str, name: str) -> None:
+    """Write the state of a table after the batch ``name``; what an interrupted run left of it is replaced."""
+    df.write.mode("overwrite").parquet(_named_path(base, name))
+
+
+def read_named(spark: SparkSession, base: str, initial: DataFrame, before: str | None = None) -> DataFrame:
+    """The snapshot with the last name, or the last one before ``before``; ``initial`` if there is none."""
+    names = [n for n in committed_names(spark, base) if before is None or n < before]
+    return spark.read.parquet(_named_path(base, names[-1])) if names else initial

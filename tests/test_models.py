@@ -210,7 +210,80 @@ def test_autoencoder_combines_many_shards_on_executors_like_few(spark, monkeypat
     data = _ae_rows(spark, n=500)
     kw = dict(epochs=2, rows_per_shard=100)
     direct = {r.hit_key: r.ae_score for r in AE.autoencoder(data, **kw).collect()}
-    monkeypatch.setattr(AE, "COMBINE_GROUPS", 2)
+    monkeypatch.setattr(AE, "DRIVER_BYTES", 0)
     grouped = {r.hit_key: r.ae_score for r in AE.autoencoder(data, **kw).collect()}
     assert direct.keys() == grouped.keys()
     assert all(direct[k] == pytest.approx(grouped[k], rel=1e-9, abs=1e-12) for k in direct)
+
+
+def test_trees_see_at_most_256_rows_with_the_extreme_ones_among_them(spark):
+    data = _cloud(spark, n=5000, outliers=1)
+    extremes = IF.extreme_rows(data, "forest_input", "hit_key", 4)
+    assert "o0" in extremes and 2 <= len(extremes) <= 8
+    model = IF.fit_isolation_forest(data, trees=30)
+    assert model.root_sizes.tolist() == [256] * 30 and model.sample_size == 256
+
+
+def test_trees_grow_on_values_of_any_size():
+    x = np.array([[1e308, 0.0], [-1e308, 0.0], [0.0, 0.0], [5.0, 1.0]])
+    nodes = IF.grow_tree(x, np.random.default_rng(0), height_limit=8)
+    assert sum(n for n, f in zip(nodes["size"], nodes["feature"]) if f < 0) == 4
+    assert np.isfinite(nodes["threshold"]).all()
+
+
+def test_gradients_of_category_tables_match_finite_differences():
+    rng = np.random.default_rng(4)
+    params = AE.init_params(3, 6, 2, seed=1, widths=(5, 4))
+    params = {k: (w + rng.normal(0, 0.3, w.shape)).astype(float) for k, w in params.items()}
+    x, codes = rng.normal(size=(9, 3)), np.stack([rng.integers(0, 5, 9), rng.integers(0, 4, 9)], 1)
+    _, grads = AE.loss_and_grads(params, x, codes)
+    for name in ("in0", "in1", "out0", "out1", "w1", "w3"):
+        rows, grad = grads[name] if isinstance(grads[name], tuple) else (np.arange(len(params[name])), grads[name])
+        for at in range(len(rows)):
+            for column in range(grad.shape[1]):
+                losses = []
+                for step in (1e-6, -1e-6):
+                    params[name][rows[at], column] += step
+                    losses.append(AE.loss_and_grads(params, x, codes)[0])
+                    params[name][rows[at], column] -= step
+                assert grad[at, column] == pytest.approx((losses[0] - losses[1]) / 2e-6, rel=1e-3, abs=1e-7)
+
+
+def test_errors_of_categories_equal_those_over_all_indicators():
+    rng = np.random.default_rng(6)
+    params = {k: w + rng.normal(0, 0.3, w.shape) for k, w in AE.init_params(3, 6, 2, seed=1, widths=(5, 4)).items()}
+    far = np.full(3, 1e6)
+    model = AE.AutoencoderModel(params, np.zeros(3), np.ones(3), -far, far)
+    x, codes = rng.normal(size=(20, 3)), np.stack([rng.integers(-1, 5, 20), rng.integers(0, 4, 20)], 1)
+    errors = model.errors(x, codes)
+    seen = codes[:, 0] >= 0
+    _, (*_, h3) = AE.forward(params, x[seen], codes[seen])
+    outputs = np.hstack([h3, np.ones((len(h3), 1))]) @ params["out0"].T
+    indicators = (codes[seen, :1] == np.arange(5)).astype(float)
+    assert errors.shape == (20, 5) and (errors >= 0).all()
+    assert errors[seen, 3] == pytest.approx(((outputs - indicators) ** 2).sum(axis=1))
+    assert model.scores(errors) == pytest.approx(errors.sum(axis=1) / 12)
+    alone = np.vstack([model.errors(x[i:i + 1], codes[i:i + 1]) for i in range(20)])
+    assert (alone == errors).all()
+
+
+def test_an_epoch_moves_no_rows(spark, monkeypatch):
+    plans = []
+    spy = type(spark.range(1)).mapInPandas
+
+    def planned(self, *args, **kwargs):
+        out = spy(self, *args, **kwargs)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInPandas", planned)
+    AE.fit_autoencoder(_ae_rows(spark, n=300), epochs=2, rows_per_shard=100)
+    assert len(plans) == 2 and not any("Exchange" in p or "Sort" in p for p in plans)
+
+
+def test_saved_models_give_the_same_scores(spark, scratch_dir):
+    from logsift.operators.model_store import load_arrays, save_arrays
+    model = IF.fit_isolation_forest(_cloud(spark, n=300), trees=10)
+    save_arrays(spark, model.as_arrays(), f"{scratch_dir}/forest")
+    x = np.random.default_rng(1).normal(size=(50, 4))
+    assert (IF.IsolationForestModel(**load_arrays(spark, f"{scratch_dir}/forest")).score(x) == model.score(x)).all()
