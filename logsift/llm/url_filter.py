@@ -3,8 +3,10 @@
 A listed rule names a host and a path, such as ``example.com/de/``; it fits the
 host with all its subdomains, and paths that start with its own, and the longest
 wins.  URLs that no rule fits are judged by association rules: frequent
-combinations of URL tokens, mined with FP-growth, that go with a verdict.  A mined
-rule is kept if it is confident enough and no shorter one says the same as surely.
+combinations of URL tokens, mined with FP-growth, that go with a verdict among the
+URLs that have one.  The tokens by which the listed rules fit say nothing new and are left
+out.  A mined rule is kept if it is confident, clearly more so than the verdict is common,
+and no shorter one says the same as surely.
 An inverted index finds a URL's rules by their rarest token.
 """
 
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 from logsift.llm import urls
 from logsift.session import cut_lineage, table_path
 
-# Bounds of the mined part: URLs in the sample, tokens of a URL in it, and the least share of
-# the sample that a rule must cover; together they bound the number of rules.
-SAMPLE_URLS, SAMPLE_TOKENS, SUPPORT, CONFIDENCE = 50_000, 9, 0.005, 0.8
+# Judged URLs that rules are mined from, at most about this many; the least share of them that a rule must cover,
+# which bounds the number of tokens and rules; its least confidence, and how many times that must exceed the verdict's share.
+SAMPLE_URLS, SUPPORT, CONFIDENCE, LIFT = 50_000, 0.005, 0.8, 1.5
 _RULES = "map<string, array<struct<confidence: double, verdict: string, tokens: array<string>>>>"
 
 BLOCK, ALLOW = "block", "allow"
@@ -47,19 +49,40 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(ending, words(path, "path:"), words(host, "host:")))
 
 
-def mine_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> list[dict]:
-    """Token combinations that go with a verdict, from rows of ``tokens`` and ``verdict``.
+def rule_tokens(rules: dict[str, str]) -> list[str]:
+    """The tokens by which listed rules fit: parts of their hosts and paths."""
+    parts = [rule.partition("/") for rule in rules]
+    hosts = {w for site, _, _ in parts for w in site.split(".")}
+    return sorted({f"{mark}:{w}" for w in hosts for mark in ("end", "host")}
+                  | {f"path:{w}" for _, _, path in parts for w in path.split("/") if w})
 
-    Rows without a verdict count against a rule, so that a combination which is
-    common everywhere condemns nothing.
+
+def mine_rules(judged: DataFrame, known: list[str] | None = None, support: float = SUPPORT,
+               confidence: float = CONFIDENCE, lift: float = LIFT) -> list[dict]:
+    """Token combinations that go with a verdict, from rows of ``tokens``, ``rule`` and ``verdict``.
+
+    Rows without a verdict and the tokens in ``known`` are left out, and so are tokens too rare for
+    the support.  A token must go with a verdict under two listed rules at least: one that is met under a single
+    rule, such as the name of a site, would only carry that rule to URLs it was not written for.
     """
-    share = min(1.0, SAMPLE_URLS / max(1, judged.count()))
-    taken = judged.filter(F.pmod(F.xxhash64("tokens", "row_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    items = F.array_compact(F.concat(F.slice("tokens", 1, SAMPLE_TOKENS), F.array(F.concat(F.lit("="), "verdict"))))
+    own = F.array_except("tokens", F.array(*map(F.lit, known or [])).cast("array<string>"))
+    ruled = judged.filter("verdict IS NOT NULL").select("row_id", "rule", "verdict", own.alias("tokens"))
+    share = min(1.0, SAMPLE_URLS / max(1, ruled.count()))
+    taken = cut_lineage(ruled.filter(F.pmod(F.xxhash64("tokens", "row_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    sizes = {r["verdict"]: r["count"] for r in taken.groupBy("verdict").count().collect()}
+    total = sum(sizes.values())
+    if len(sizes) < 2:
+        return []
+    by_rule = taken.select(F.explode("tokens").alias("token"), "rule", "verdict").groupBy("token", "rule", "verdict").count()
+    telling = (by_rule.groupBy("token", "verdict").agg(F.count("*").alias("rules"), F.sum("count").alias("n"))
+               .filter((F.col("rules") > 1) & (F.col("n") >= support * total)))
+    singles = {r["token"]: r["n"] for r in telling.groupBy("token").agg(F.sum("n").alias("n")).collect()}
+    telling = F.array_intersect("tokens", F.array(*map(F.lit, sorted(singles))).cast("array<string>"))
+    items = F.concat(telling, F.array(F.concat(F.lit("="), "verdict")))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(
         cut_lineage(taken.select(items.alias("items"))))
-    found = model.associationRules.filter(F.startswith(F.col("consequent")[0], F.lit("="))).collect()
-    singles = {r["items"][0]: r["freq"] for r in model.freqItemsets.filter("size(items) = 1").collect()}
+    found = [r for r in model.associationRules.filter(F.startswith(F.col("consequent")[0], F.lit("="))).collect()
+             if r.confidence >= lift * sizes[r.consequent[0][1:]] / total]
     kept: list[dict] = []
     for rule in sorted(found, key=lambda r: (len(r.antecedent), -r.confidence, sorted(r.antecedent))):
         tokens, verdict = set(rule.antecedent), rule.consequent[0][1:]
@@ -94,7 +117,7 @@ def judge_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     verdict_of = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.lit(None)
     listed = F.try_element_at(verdict_of, F.col("rule")) if rules else F.lit(None).cast("string")
     judged = cut_lineage(ruled.withColumn("tokens", url_tokens(F.col("host"), F.col("path"))).withColumn("verdict", listed))
-    mined = mine_rules(judged)
+    mined = mine_rules(judged, rule_tokens(rules))
     return judged.select(F.col("row_id").alias(id_column), "host", "path", "rule",
                          F.coalesce("verdict", mined_verdict(F.col("tokens"), mined), F.lit(ALLOW)).alias("verdict"))
 
