@@ -2,8 +2,8 @@
 
 Candidates are strings in a published form of credentials, values of any make that
 are assigned to a credential's name, and long unbroken strings that hold letters and
-digits.  Published forms and plain assignments are secrets as they stand.  Most others
-are none: addresses, paths, ids, joined words.  A random forest tells them apart by
+digits.  Published forms are secrets as they stand.  Most others
+are none: addresses, paths, ids, joined words, values that only look assigned.  A random forest tells them apart by
 length, by how often the kind of character changes, by the share covered by dictionary
 words, by path signs and by the words around.  It learns from labelled findings:
 strings, with their surroundings, marked as secret or not.
@@ -58,6 +58,10 @@ def candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str
                             F.inline(F.filter(spans(F.col(text_column), CANDIDATE), lambda s: mixed(s) | assigned(s))))
 
 
+def published_form() -> Column:
+    return F.regexp_like("text", F.lit(f"^{FORMS}$"))
+
+
 def plain_secret() -> Column:
     """True for published forms, and for assigned values that aren't ordinary words, names or addresses.
 
@@ -67,7 +71,7 @@ def plain_secret() -> Column:
     number = is_like("text", NUMBER) & ~is_like("before", r"(?i)(passw(or)?d|pwd)[^:=]*[:=]+\s*[\"'`]?$")
     closed = is_like("before", "[\"'`]$") | is_like("after", r"^\s*([\r\n]|$)")
     value = (is_like("text", "[0-9]") | closed) & ~number & ~is_like("text", ORDINARY) & ~is_like("text", f"^[a-zA-Z_.]*{NAME}$")
-    return is_like("text", f"^{FORMS}$") | (is_like("before", ASSIGNED) & value)
+    return published_form() | (is_like("before", ASSIGNED) & value)
 
 
 def clear_findings(found: DataFrame) -> DataFrame:
@@ -103,19 +107,19 @@ def draw_findings(labelled: DataFrame, seed: int) -> DataFrame:
 
 
 def find_secrets(found: DataFrame, labelled: DataFrame, threshold: float = 0.5, seed: int = 11) -> DataFrame:
-    """The candidates that are plain secrets or that the forest takes for secrets, with their ``chance``.
+    """The candidates in a published form and those that the forest takes for secrets, with their ``chance``.
 
     ``labelled`` has the columns of ``candidates`` and ``label``; about
-    ``SAMPLE_FINDINGS`` of its rows are used, equal ones once.  If it knows only secrets, all
-    candidates are returned with chance 1; if it knows none, only plain secrets are.
+    ``SAMPLE_FINDINGS`` of its rows are used, equal ones once.  If all have the same label there is
+    nothing to tell apart, and plain secrets are returned with chance 1.
     """
     sample = cut_lineage(draw_findings(labelled, seed))
     classes = {r["label"] for r in sample.select("label").distinct().collect()}
     if len(classes) < 2:
-        return found.withColumn("chance", F.lit(1.0)).filter(F.lit(1.0 in classes) | plain_secret())
+        return found.withColumn("chance", F.lit(1.0)).filter(plain_secret())
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed).fit(_described(sample).select("features", "label"))
     scored = forest.transform(_described(found)).withColumn(
-        "chance", F.when(plain_secret(), 1.0).otherwise(vector_to_array("probability")[1]))
+        "chance", F.when(published_form(), 1.0).otherwise(vector_to_array("probability")[1]))
     return scored.filter(F.col("chance") >= threshold).select(*found.columns, "chance")
 
 

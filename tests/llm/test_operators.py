@@ -242,3 +242,40 @@ def test_toxicity_of_a_table_with_few_labels(spark):
         scored = toxicity.score_texts(documents, model)
         assert scored.columns == [*documents.columns, "score"]
         assert all(0 <= r.score <= 1 for r in scored.collect())
+
+
+def test_mined_rules_block_urls_that_no_listed_rule_fits(spark):
+    """The addresses are made up: sites with the word casino are blocked wherever a rule decides."""
+    urls = [f"http://{word}{i}.example.{end}/x/{i}" for i in range(60) for word, end in (
+        ("casino-", "net" if i % 2 else "biz"), ("garden-", "org"), ("garden-", "net" if i % 9 == 0 else "org"))]
+    more = {"http://casino-new.example.com/x/1": "block", "http://garden-new.example.com/x/1": "allow", "http://plain.example.com/": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *more])), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages, rules={"net/": "block", "biz/": "block", "org/": "allow"}).collect()}
+    assert [(got[i].rule, got[i].verdict) for i in range(len(urls), len(got))] == [(None, v) for v in more.values()]
+
+
+def test_trees_add_personal_data_in_other_forms(spark):
+    """The addresses and numbers are made up for the test."""
+    draw = random.Random(9)
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    texts = []
+    for i in range(150):
+        texts += [f"write to name{i}.x@site{i % 7}.example.org today", f"call +49 ({digits(3)}) {digits(3)}-{digits(4)} now",
+                  f"on 2024-0{i % 9 + 1}-1{i % 10} order {digits(7)} cost 1,{digits(3)},{digits(3)} units"]
+    texts += ["write to anna (at) example (dot) org today", "call 49 555 010 9999 now", "on 2024-05-12 order 1234567 came"]
+    got = {r.doc_id: r for r in personal_data.find_personal_data(_documents(spark, texts)).collect()}
+    assert [got[i].spans for i in range(450, 453)] == ["email:9:36", "phone:5:20", ""]
+    assert all(got[i].spans == got[i].base_spans for i in range(450))
+
+
+def test_the_forest_removes_assigned_values_that_were_labelled_as_none(spark):
+    """The credentials are made up; values that repeat one word are placeholders and were labelled so."""
+    draw = random.Random(3)
+    real = ["".join(draw.choices("abcdefXYZ0123456789", k=20)) for _ in range(60)]
+    texts = [f'token = "{v}"' for v in [*real, *[f"example-example-{i}" for i in range(60)]]]
+    found = secrets.candidates(_documents(spark, texts))
+    labelled = found.withColumn("label", (~F.col("text").startswith("example")).cast("double"))
+    kept = {r.text for r in secrets.find_secrets(found, labelled).collect()}
+    assert kept == set(real)
+    name = spark.createDataFrame([(1, "see build_index_v2_for_customers here")], "doc_id long, text string")
+    assert secrets.find_secrets(secrets.candidates(name), labelled.filter("label = 1")).count() == 0
