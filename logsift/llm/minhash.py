@@ -38,8 +38,8 @@ from logsift.session import cut_lineage, table_path
 BANDS, BAND_BINS = 32, 5
 # Ids of at most this many documents are sent to all executors (8 bytes each).
 BROADCAST_IDS = 2_000_000
-# Documents of a group that one task compares with as many others.
-BLOCK = 2048
+# Shingles of a group's documents that one task compares with about as many others.
+BLOCK_SHINGLES = 1_000_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64((1 << 48) - 1)
@@ -182,7 +182,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     lead_sets = sets.select(F.col("id").alias("lead"), F.col("items").alias("lead_items"))
     checked = cut_lineage(pairs.join(sets, "id").join(lead_sets, "lead")
-                          .select("lead", "id", _linked("items", "lead_items", percent).alias("linked")))
+                          .select("lead", "id", F.size("items").alias("size"),
+                                  _linked("items", "lead_items", percent).alias("linked")))
     links = checked.filter("linked").select(F.col("lead").alias("a"), F.col("id").alias("b")).unionByName(
         _links_beside_leads(checked, sets, percent))
     found = connected_components(links, "a", "b").withColumnRenamed("id", "class_id")
@@ -194,10 +195,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 def _links_beside_leads(checked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of the documents that differ from their bucket's lead with others that met it."""
-    groups = (checked.groupBy("lead").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("open"))
+    groups = (checked.groupBy("lead").agg(F.count("*").alias("n"), F.sum("size").alias("all"),
+                                          F.sum(F.when(~F.col("linked"), F.col("size"))).alias("open"))
               .filter("open > 0 AND n > 1")
-              .select("lead", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
-                      F.ceil(F.col("open") / BLOCK).cast("int").alias("open_blocks")))
+              .select("lead", F.ceil(F.col("all") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+                      F.ceil(F.col("open") / BLOCK_SHINGLES).cast("int").alias("open_blocks")))
     rows = checked.join(groups, "lead")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
