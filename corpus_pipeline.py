@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import bpe, minhash, mixing, secrets, toxicity
-from logsift.session import scratch_path, table_path
+from logsift.session import ScratchTable, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the last result."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    """Apply all stages to the table ``documents`` and return the last result.
+
+    What a stage wrote is dropped once the next one is done with it.
+    """
+    docs, before = spark.read.parquet(table_path(data_dir, "documents")), None
     for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus-{name}")
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        written = ScratchTable(stage(spark, docs, data_dir), f"corpus-{name}")
+        if before:
+            before.drop()
+        docs, before = written.read(), written
     return docs
