@@ -22,6 +22,7 @@ from logsift.functions.text import PLACEHOLDER, WHITESPACE, mask_variables
 
 TOKEN_SPLIT = r"(?U)" + WHITESPACE + "+"
 MIN_CONSTANT_SHARE = 0.5
+BLOCK = ["_n", "_t0", "_t1"]
 
 
 def template_sha1(col: Column | str) -> Column:
@@ -35,6 +36,15 @@ def masked_lines(lines: DataFrame, message: str = "message", key: str = "record_
     return lines.dropDuplicates([key]).withColumn("template", mask_variables(F.col(message)))
 
 
+def with_blocks(texts: DataFrame) -> DataFrame:
+    """Non-empty texts in ``template`` with their tokens and the block they belong to."""
+    return (texts.where(F.col("template").isNotNull() & (F.col("template") != ""))
+                 .withColumn("_tok", F.split(F.col("template"), TOKEN_SPLIT))
+                 .withColumn("_n", F.size("_tok"))
+                 .withColumn("_t0", F.element_at("_tok", 1))
+                 .withColumn("_t1", F.try_element_at("_tok", F.lit(2))))
+
+
 def with_mined_templates(masked: DataFrame, min_constant_share: float = MIN_CONSTANT_SHARE,
                          placeholder: str = PLACEHOLDER) -> DataFrame:
     """Replace each line's masked text by the template of its cluster.
@@ -42,12 +52,8 @@ def with_mined_templates(masked: DataFrame, min_constant_share: float = MIN_CONS
     ``masked`` holds one row per line key (see ``masked_lines``); lines without text
     are left out.
     """
-    lines = (masked.where(F.col("template").isNotNull() & (F.col("template") != ""))
-                   .withColumn("_tok", F.split(F.col("template"), TOKEN_SPLIT))
-                   .withColumn("_n", F.size("_tok"))
-                   .withColumn("_t0", F.element_at("_tok", 1))
-                   .withColumn("_t1", F.try_element_at("_tok", F.lit(2))))
-    block = ["_n", "_t0", "_t1"]
+    lines = with_blocks(masked)
+    block = BLOCK
     texts = lines.select(*block, "_tok").distinct()
     positions = (texts.select(*block, F.posexplode("_tok").alias("_pos", "_word"))
                       .groupBy(*block, "_pos")
@@ -69,6 +75,29 @@ def with_mined_templates(masked: DataFrame, min_constant_share: float = MIN_CONS
          .otherwise(F.array_join(lines["_tok"], " ")).alias("template"))
 
 
+def match_templates(masked: DataFrame, stored: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """``(template, matched)``: for each distinct masked text the stored template that fits it best, if one does.
+
+    A template fits a text of as many tokens and the same first two if every other token is
+    equal or the placeholder.  The one with most equal tokens wins, then the first by code point.
+
+    The stored templates of a block have few different patterns of placeholders.  A text is
+    joined with these patterns; with a pattern's positions blanked out, it is looked up among the
+    templates by its whole text.  So it never meets the templates of its block one by one.
+    """
+    templates = with_blocks(stored.select("template").distinct())
+    blank = F.array_compact(F.transform("_tok", lambda w, i: F.when((i >= 2) & (w == placeholder), i)))
+    patterns = templates.select(*BLOCK, blank.alias("_blank")).distinct()
+    texts = with_blocks(masked.select("template").distinct())
+    same = [texts[c].eqNullSafe(patterns[c]) for c in BLOCK]
+    blanked = F.transform("_tok", lambda w, i: F.when(F.array_contains("_blank", i), placeholder).otherwise(w))
+    unequal = F.size(F.filter("_blank", lambda i: F.get("_tok", i) != placeholder))
+    tried = texts.join(patterns, same).select("template", F.array_join(blanked, " ").alias("matched"), unequal.alias("_unequal"))
+    found = tried.join(templates.select(F.array_join("_tok", " ").alias("matched")), "matched")
+    return (found.groupBy("template").agg(F.min(F.struct("_unequal", "matched")).alias("_best"))
+            .select("template", "_best.matched"))
+
+
 def mine_templates(masked: DataFrame, key: str = "record_id", ts: str = "ts", message: str = "message",
                    **mining) -> DataFrame:
     """Cluster masked lines into templates with size and first and last sample."""

@@ -1,7 +1,8 @@
-"""Jobs that follow the daily indexes: loading the hits, and the template registry run by run."""
+"""Jobs that go on from day to day: loading the hits, the template registry, and templates for new lines."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from logsift.functions.timestamps import utc_date
 from logsift.operators import clean as C
 from logsift.operators import templates as TP
 from logsift.plans.entries import template_state
-from logsift.plans.hits import flat_hits, loaded_hits
+from logsift.plans.hits import UTC, flat_hits, loaded_hits
+from logsift.plans.raw import raw_lines
 from logsift.session import cut_lineage, scratch_path, table_path
 from logsift.sources.hits import read_hits
 from logsift.streaming import snapshots as SN
@@ -76,3 +78,26 @@ def merge_daily_registry(spark: SparkSession, data_dir: str, registry_dir: str |
         merged = TP.merge_registry(state, batches.where(F.col("_index") == index)).drop("is_new")
         SN.write_named(merged, registry_dir, index)
     return SN.read_named(spark, registry_dir, stored)
+
+
+def match_new_lines(spark: SparkSession, data_dir: str, first_new: dt.datetime = dt.datetime(2024, 3, 25, tzinfo=UTC),
+                    store_dir: str | None = None) -> DataFrame:
+    """The template of each line that arrived from ``first_new`` on, from those mined earlier where one fits.
+
+    Only lines that no stored template fits are mined, and what they give is added to the store,
+    so a template keeps its id from day to day.  ``store_dir`` holds the table ``templates``; if that
+    isn't there, it is first mined from the earlier lines.  Without a folder a new one under the checkpoint folder is used.
+    """
+    path = os.path.join(store_dir or scratch_path(spark, "mined-templates"), "templates")
+    lines = cut_lineage(TP.masked_lines(raw_lines(spark, data_dir).select("record_id", "arrived", "message"))
+                        .where("template != ''").select("record_id", "arrived", "template"))
+    if not SN.is_folder(spark, path):
+        TP.with_mined_templates(lines.where(F.col("arrived") < first_new)).select("template").distinct().write.parquet(path)
+    new = lines.where(F.col("arrived") >= first_new).select("record_id", "template")
+    matched = cut_lineage(new.join(TP.match_templates(new, spark.read.parquet(path)), "template", "left"))
+    known = matched.where("matched IS NOT NULL").select("record_id", F.col("matched").alias("template"), F.lit(False).alias("is_new"))
+    mined = TP.with_mined_templates(matched.where("matched IS NULL").select("record_id", "template"))
+    # Written before the store grows, as it is read from there.
+    result = cut_lineage(known.unionByName(mined.withColumn("is_new", F.lit(True))))
+    add_missing_rows(result.where("is_new").select("template").distinct(), path, "template")
+    return result.select("record_id", TP.template_sha1("template").alias("template_id"), "template", "is_new")

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from logsift.operators import templates
 from logsift.plans import daily, entries, hits, incidents, raw
 
 START = dt.datetime(2024, 3, 5, 23, 58)
@@ -64,3 +65,38 @@ def test_documents_are_written_in_the_nested_form(spark, sf_small, scratch_dir):
     documents = raw.build_log_documents(spark, sf_small, f"{scratch_dir}/documents")
     written = spark.read.json(f"{scratch_dir}/documents").select("metadata.tpl_hash", "metadata.device_id", "features.msg_len")
     assert _rows(written) == _rows(documents.select("tpl_hash", "device_id", F.col("msg_len")))
+
+
+def _best_by_hand(text, stored):
+    line, fitting = text.split(), []
+    for template in stored:
+        tokens = template.split()
+        if len(tokens) == len(line) and tokens[:2] == line[:2] and all(t in (w, "<*>") for t, w in zip(tokens[2:], line[2:])):
+            fitting.append((-sum(t == w for t, w in zip(tokens, line)), template))
+    return min(fitting)[1] if fitting else None
+
+
+def test_texts_get_the_best_stored_template(spark):
+    stored = ["a b c d", "a b <*> d", "a b <*> <*>", "a b c <*>", "a <*> c d", "x", "x y", "<*> b c", "a b é d"]
+    texts = ["a b c d", "a b z d", "a b z z", "a b <*> d", "a b <*> z", "a <*> c d", "a q c d", "x", "y", "x y", "q b c", "<*> b c",
+             "a b c d e", None, ""]
+    frame = lambda rows: spark.createDataFrame([(r,) for r in rows], "template string")
+    got = {r.template: r.matched for r in templates.match_templates(frame(texts), frame(stored)).collect()}
+    assert got == {t: _best_by_hand(t, stored) for t in texts if t and _best_by_hand(t, stored)}
+
+
+def test_new_lines_keep_known_templates(spark, sf_small, scratch_dir):
+    got = daily.match_new_lines(spark, sf_small, store_dir=scratch_dir).toPandas()
+    lines = templates.masked_lines(raw.raw_lines(spark, sf_small)).where("template != ''").toPandas()
+    late = lines["arrived"] >= "2024-03-25"
+    assert sorted(got["record_id"]) == sorted(lines["record_id"][late]) and 0 < got["is_new"].sum() < len(got)
+    past = templates.with_mined_templates(templates.masked_lines(raw.raw_lines(spark, sf_small).where("arrived < '2024-03-25'")))
+    mined = dict(past.select("record_id", "template").collect())
+    stored = set(mined.values())
+    text = dict(zip(lines["record_id"], lines["template"]))
+    want = {t: _best_by_hand(t, stored) for t in set(text.values())}
+    assert all(want[text[i]] == template for i, template in mined.items())
+    assert all(want[text[r.record_id]] == (None if r.is_new else r.template) for r in got.itertuples())
+    assert not stored & set(got["template"][got["is_new"]])
+    again = daily.match_new_lines(spark, sf_small, store_dir=scratch_dir)
+    assert again.where("is_new").count() == 0

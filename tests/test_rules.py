@@ -162,3 +162,18 @@ def test_flatten_struct_keeps_arrays_drops_empty_structs_and_later_name_wins(spa
     rows = {r["id"]: tuple(r) for r in flat.collect()}
     assert rows["r1"] == ("r1", [2, 3], 9, "x1")
     assert rows["r2"] == ("r2", None, None, None)
+
+
+def test_explanations_name_each_reason_in_order(spark):
+    from logsift.operators.verdict import explanation
+    columns = ["ae", "feature", "value", "burst", "tpl_hash", "threshold", "sequence", "bigram", "mismatch", "keyword"]
+    row = (1, "msg_len", 120.0, 1, "ab12", 3.5, 1, "1->2", 1, True)
+    reasons = ["Autoencoder: unusual msg_len (value=120.0000)", "Burst: template ab12 exceeded threshold 3.5000",
+               "Sequence: unexpected transition 1->2", "Mismatch: sample_first vs sample_last differ",
+               "ForceInclude: Critical/Crash detected"]
+    flags = [0, 3, 6, 8, 9]
+    rows = [row] + [tuple(v if i == on or i not in flags else type(v)(0) for i, v in enumerate(row)) for on in flags]
+    rows.append(tuple(type(v)(0) if i in flags else v for i, v in enumerate(row)))
+    table = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)], ["n", *columns])
+    got = [r.text for r in table.select("n", explanation(*columns).alias("text")).orderBy("n").collect()]
+    assert got == [" | ".join(reasons), *reasons, ""]
