@@ -4,8 +4,7 @@ A spot begins at a common word, such as an article, and chains the next two cont
 words.  Such words are spread over running text but rare in menus, lists and other
 boilerplate, so spots describe what a document says.  Its fingerprint is the sorted
 set of its hashed spots, written as hexadecimal digits.  Likeness is the Jaccard
-index of two sets.  Sets whose sizes alone keep them below the least likeness that
-matters are not compared.
+index of two sets.
 
 All of it runs as Spark SQL expressions.
 """
@@ -23,8 +22,6 @@ from logsift.session import table_path
 ANCHORS = ("the a an and of to in is it that on for are as with this by be at or from le la les des du de et un une "
            "en dans que qui pour pas est sur der die das den dem des und ein eine ist nicht von zu mit auf "
            "el los las y del se por con una no para")
-# Likenesses below this count as zero.
-LEAST_LIKENESS = 0.05
 # One content word in so many, chosen by its hash, begins a spot too, for texts without common words.
 OTHER_ANCHORS = 4
 # Documents of one range of ids at least, and ranges at most.
@@ -59,12 +56,10 @@ def fingerprint(spot_set: Column) -> Column:
     return F.array_join(F.transform(spot_set, lambda h: F.right(F.concat(F.lit("0000000"), F.hex(h)), F.lit(8))), "")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard index of two spot sets, 0 where their sizes rule ``least`` out; two empty sets are alike."""
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard index of two spot sets; two empty sets are alike."""
     both = F.size(F.array_intersect(a, b))
-    return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
-            .when(F.least(F.size(a), F.size(b)) < least * F.greatest(F.size(a), F.size(b)), 0.0)
-            .when(both == 0, 0.0).otherwise(both / (F.size(a) + F.size(b) - both)))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(both / (F.size(a) + F.size(b) - both))
 
 
 def length_class(spot_set: Column, least: float = 0.8) -> Column:

@@ -279,3 +279,10 @@ def test_the_forest_removes_assigned_values_that_were_labelled_as_none(spark):
     assert kept == set(real)
     name = spark.createDataFrame([(1, "see build_index_v2_for_customers here")], "doc_id long, text string")
     assert secrets.find_secrets(secrets.candidates(name), labelled.filter("label = 1")).count() == 0
+
+
+def test_likeness_is_exact_however_much_the_sizes_differ(spark):
+    rows = [(list(range(100)), [0, 1, 2, 3]), ([], []), ([1], []), ([1, 2], [3]), ([1, 2], [2, 1])]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a array<int>, b array<int>")
+    got = table.select("i", fingerprints.likeness(F.col("a"), F.col("b")).alias("x")).orderBy("i").collect()
+    assert [r.x for r in got] == [0.04, 1.0, 0.0, 0.0, 1.0]
