@@ -24,7 +24,6 @@ ENTRY_SCHEMA = T.StructType([
 TEXT_FIELDS = ("template_id", "template", "device_id", "sample_first")
 SUSPICIOUS_CUTOFF = "1990-01-01T00:00:00Z"
 EPOCH_TEXT = "1970-01-01T00:00:00Z"
-_END = "~end of line~"
 # Seconds since 1970 of the first and last instant with a four-digit year.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -49,13 +48,15 @@ def with_parsed(lines: DataFrame, body: str = "body") -> DataFrame:
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores what follows a complete value.  As the first item of an array that ends
-    # in a marker, the line must be one whole value for the marker to come second.
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')))
+    # in a marker, the line must be one whole value for the marker to come second.  The line's own
+    # digest serves as marker, as no line can hold that.
+    end = F.md5(F.col(body))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), end, F.lit('"]')))
     parsed = lines.withColumn("_pair", pair).withColumn("_v", F.variant_get("_pair", "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     second = F.variant_get("_pair", "$[1]", "variant")
     whole = F.coalesce((F.schema_of_variant(second) == "STRING")
-                       & (F.try_variant_get("_pair", "$[1]", "string") == _END), F.lit(False))
+                       & (F.try_variant_get("_pair", "$[1]", "string") == end), F.lit(False))
     alone = F.variant_get("_pair", "$[2]", "variant").isNull()
     return parsed.withColumn("_valid", is_object & whole & alone).drop("_pair")
 

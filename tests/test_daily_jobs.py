@@ -52,7 +52,8 @@ def test_precursors_lie_less_than_five_minutes_before_an_alert(spark):
 
 def test_lines_are_either_entries_or_malformed(spark, scratch_dir):
     good = ['{}', ' {"a":1}\r', '{"a":1,"a":2}\t', '{"timestamp":99999999999999999999999}', '{"template":"x","n":1e999}']
-    bad = [None, "", "  ", "{", "[]", '"x"', "1", "null", '{"a":1}}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}']
+    bad = [None, "", "  ", "{", "[]", '"x"', "1", "null", '{"a":1}}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}',
+           '{"a":1},"~end of line~"],["x"']
     folder = f"{scratch_dir}/tables"
     lines = spark.createDataFrame(list(enumerate(good + bad)), "line_no long, body string")
     lines.write.parquet(f"{folder}/entry_lines.parquet")
