@@ -23,6 +23,7 @@ from logsift.operators import features as FE
 from logsift.operators import sequences as S
 from logsift.operators import verdict as V
 from logsift.operators.autoencoder import autoencoder as run_autoencoder
+from logsift.operators.forest import explain_outliers
 from logsift.operators.forest import isolation_forest as run_forest
 from logsift.plans.hits import (cleaned_hits, code_text_columns, keyword_flag, level_columns, sample_mismatch,
                                 shared_hits)
@@ -159,6 +160,13 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("hit_key", "anomaly_score", "anomaly_label_iforest")
 
 
+def explain_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the isolation forest marks a hit: each feature's share in isolating it, and the one that did most."""
+    feats = checkpointed_features(spark, data_dir).select("hit_key", "forest_input")
+    explained = explain_outliers(feats, (*FE.NUMERIC_FEATURES, *FE.BOOLEAN_FEATURES, *FE.CODE_COLUMNS))
+    return explained.select("hit_key", "anomaly_score", "feature_shares", "top_feature", "top_value")
+
+
 def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(autoencoder_inputs(cleaned_hits(spark, data_dir).select(*NUMBER_COLUMNS)).select("hit_key", "ae_input"))
 

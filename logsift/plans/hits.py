@@ -18,6 +18,7 @@ from logsift.functions.text import FORCE_KEYWORDS, log_level, mentions_any, none
 from logsift.functions.timestamps import local_hour as chicago_hour
 from logsift.functions.timestamps import with_iso8601
 from logsift.functions.timestamps import utc_date
+from logsift.operators import aliases as AL
 from logsift.operators import bursts as B
 from logsift.operators import clean as C
 from logsift.operators import sequences as S
@@ -207,6 +208,12 @@ def template_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.count_distinct("device_id").alias("devices")))
 
 
+def template_aliases(spark: SparkSession, data_dir: str, least: float = AL.SIMILARITY) -> DataFrame:
+    """Templates that repeat a more common one in other words, and which one they should be counted with."""
+    templates = cleaned_hits(spark, data_dir).groupBy("template").agg(F.count(F.lit(1)).alias("hits"))
+    return AL.template_aliases(templates, least)
+
+
 def repeated_doc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents held by two or more hits (re-indexed copies under a new id)."""
     hits = distinct_hits(flatten_hits(read_hits(spark, table_path(data_dir, "log_hits"))))
