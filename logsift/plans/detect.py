@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.coerce import to_category
+from logsift.functions.timestamps import iso_utc_text, utc_date, with_iso8601
 from logsift.functions.timestamps import local_hour as chicago_hour
-from logsift.functions.timestamps import utc_date, with_iso8601
 from logsift.operators import bursts as B
 from logsift.operators import features as FE
 from logsift.operators import sequences as S
 from logsift.operators import verdict as V
+from logsift.operators.clean import clean_loaded
 from logsift.operators.autoencoder import autoencoder as run_autoencoder
 from logsift.operators.forest import explain_outliers
 from logsift.operators.forest import isolation_forest as run_forest
 from logsift.plans.hits import (cleaned_hits, code_text_columns, keyword_flag, level_columns, sample_mismatch,
                                 shared_hits)
+from logsift.plans.raw import log_documents
 from logsift.session import cut_lineage, scratch_path
 from logsift.sources import files
 
@@ -227,6 +229,31 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_frame(checkpointed_features(spark, data_dir))
 
 
+def documents_as_hits(documents: DataFrame) -> DataFrame:
+    """Log documents as cleaned hits; what only an indexed hit has is NULL.
+
+    The key orders documents of one time by template and device, a missing device first.
+    """
+    device = F.coalesce(F.concat(F.lit("="), "device_id"), F.lit(""))
+    key = F.concat_ws("\0", "tpl_hash", device, F.unix_micros("window_start").cast("string"))
+    missing = {"message": "string", "doc_id": "string", "source_file": "string", "tpl_complexity": "double",
+               "tpl_count": "long", "is_dynamic": "boolean"}
+    hits = documents.withColumns({
+        "hit_key": key, "tpl_text": F.col("template"), "hour_raw": iso_utc_text("ts"),
+        **{name: F.lit(None).cast(kind) for name, kind in missing.items()}})
+    return clean_loaded(hits)
+
+
+def detect_raw_lines(spark: SparkSession, data_dir: str, contamination: float = 0.05) -> DataFrame:
+    """From raw syslog lines to anomalies: one row per document of a template, device and five minutes."""
+    hits = cut_lineage(documents_as_hits(log_documents(spark, data_dir)))
+    found = detect_frame(cut_lineage(detector_frame(hits)), contamination)
+    flags = ["burst_flag", "sequence_flag", F.col("keyword_flag").cast("int").alias("keyword_flag")]
+    labels = ["anomaly_label_iforest", "anomaly_label_autoencoder", "anomaly_label_ensemble"]
+    return found.join(hits.select("hit_key", "window_start"), "hit_key").select(
+        "tpl_hash", "device_id", "window_start", "ts", "cluster_size", *flags, *labels)
+
+
 def device_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC day: hits, ensemble anomalies and their share."""
     d = detect_anomalies(spark, data_dir).withColumn("day", utc_date("ts"))

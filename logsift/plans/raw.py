@@ -43,13 +43,18 @@ def nested_documents(documents: DataFrame) -> DataFrame:
                             F.sha1(key).alias("doc_id"), metadata.alias("metadata"), features.alias("features"))
 
 
+def log_documents(spark: SparkSession, data_dir: str, window: str = "5 minutes") -> DataFrame:
+    """Raw lines, each counted once, summarised per mined template, device and window."""
+    masked = TP.masked_lines(raw_lines(spark, data_dir).select("record_id", "ts", "message", "device_id"))
+    return TP.log_documents(TP.with_mined_templates(masked), window)
+
+
 def build_log_documents(spark: SparkSession, data_dir: str, out_path: str | None = None,
                         window: str = "5 minutes") -> DataFrame:
     """Summarise raw lines into documents for detection and write these as JSON Lines.
 
     Without ``out_path`` the file goes to a new folder under the checkpoint folder.
     """
-    masked = TP.masked_lines(raw_lines(spark, data_dir).select("record_id", "ts", "message", "device_id"))
-    documents = cut_lineage(TP.log_documents(TP.with_mined_templates(masked), window))
+    documents = cut_lineage(log_documents(spark, data_dir, window))
     write_jsonl(nested_documents(documents), out_path or scratch_path(spark, "log-documents"))
     return documents
