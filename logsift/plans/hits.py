@@ -22,6 +22,7 @@ from logsift.operators import aliases as AL
 from logsift.operators import bursts as B
 from logsift.operators import clean as C
 from logsift.operators import sequences as S
+from logsift.operators.rare_sequences import rare_sequences
 from logsift.session import cut_lineage, table_path
 from logsift.sources.hits import distinct_hits, flatten_hits, flatten_struct, read_hits
 
@@ -315,6 +316,11 @@ def flag_rare_device_transitions(spark: SparkSession, data_dir: str) -> DataFram
     return flagged.select("hit_key", "device_id", "tpl_bigram", "n", "sequence_flag")
 
 
+def rare_device_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual orders of three or more events on a device, where all shorter parts are usual."""
+    return rare_sequences(with_template_ids(shared_hits(spark, data_dir, ["hit_key", "ts", "tpl_hash", "device_id"])))
+
+
 def coerce_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     h = cleaned_hits(spark, data_dir)
     return h.select("hit_key", to_category("device_id").alias("device_id"),
