@@ -1,11 +1,13 @@
 """Shortest rare sequences against counting every sequence of every length."""
 
 import datetime as dt
+import os
 import random
 from collections import Counter, defaultdict
 
 from logsift.operators.rare_sequences import COLUMNS, rare_sequences
 from logsift.plans import hits
+from tests.conftest import data_root
 
 START = dt.datetime(2024, 3, 5)
 SCHEMA = "hit_key string, ts timestamp, device_id string, tpl_id int"
@@ -68,7 +70,10 @@ def test_few_events_hold_no_rare_sequence(spark):
         assert as_found(rare_sequences(spark.createDataFrame(rows, SCHEMA))) == {}
 
 
-def test_sequences_of_all_devices(spark, sf_mid):
+def test_sequences_of_all_devices(spark):
+    # Smaller tables hold no rare sequence with common parts.
+    tables = os.path.join(data_root(), "sf0.1")
     rows = [tuple(r) for r in hits.with_template_ids(
-        hits.cleaned_hits(spark, sf_mid)).select("hit_key", "ts", "device_id", "tpl_id").collect()]
-    assert as_found(hits.rare_device_sequences(spark, sf_mid)) == by_counting(rows)
+        hits.cleaned_hits(spark, tables)).select("hit_key", "ts", "device_id", "tpl_id").collect()]
+    want = by_counting(rows)
+    assert want and as_found(hits.rare_device_sequences(spark, tables)) == want
