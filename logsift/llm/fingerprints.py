@@ -4,7 +4,7 @@ A spot begins at a common word, such as an article, and chains the next two cont
 words.  Such words are spread over running text but rare in menus, lists and other
 boilerplate, so spots describe what a document says.  Its fingerprint is the sorted
 set of its hashed spots, written as hexadecimal digits.  Likeness is the Jaccard
-index of two sets.
+index of two sets.  ``fingerprint_classes`` finds the alike documents of a collection.
 
 All of it runs as Spark SQL expressions.
 """
@@ -16,7 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.session import table_path
+from logsift.llm.components import connected_components
+from logsift.session import cut_lineage, table_path
 
 # Articles, prepositions and other common words of English, French, German and Spanish.
 ANCHORS = ("the a an and of to in is it that on for are as with this by be at or from le la les des du de et un une "
@@ -114,6 +115,67 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         length_class(F.col("spots")).alias("length_class"))
 
 
+def fingerprint_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
+    """``(doc_id, component_id, kept)``: documents linked by a likeness of ``least`` or more.
+
+    ``component_id`` is the smallest ``doc_id`` reachable by links, and ``kept`` marks that
+    document.  Null and empty texts are alike.  Rows without an id are left out; rows that
+    repeat an id each come back.
+
+    Equal sets are compared once.  Two alike sets share one of their rarest spots, and their
+    sizes are of the same or of neighbouring classes, so only such sets meet in a bucket.
+    There, all are compared with the smallest id; only those that differ from it are
+    compared with the others too, so a group of many near copies isn't compared in pairs.
+    """
+    read = documents.select(F.col("doc_id").cast("long"), spots(F.coalesce("text", F.lit(""))).alias("spots")).filter("doc_id IS NOT NULL")
+    read = cut_lineage(read.withColumn("set_key", F.sha2(fingerprint(F.col("spots")), 256)))
+    firsts = read.groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    # An id may stand for several sets if rows repeat it, so sets are known by their key.
+    sets = cut_lineage(read.join(firsts, "set_key").filter("doc_id = first").dropDuplicates(["set_key"])
+                       .select("set_key", "first", "spots"))
+    postings = cut_lineage(_postings(sets, least))
+    leaders = postings.groupBy("spot", "bucket").agg(F.min("set_key").alias("leader"))
+    led = postings.join(leaders, ["spot", "bucket"])
+    near = cut_lineage(_alike(led.select(F.col("set_key").alias("a"), F.col("leader").alias("b")), sets, least))
+    apart = led.filter("set_key != leader").join(
+        near.select(F.col("a").alias("set_key"), F.col("b").alias("leader")).unionByName(
+            near.select(F.col("b").alias("set_key"), F.col("a").alias("leader"))), ["set_key", "leader"], "left_anti")
+    others = apart.select("spot", "bucket", F.col("set_key").alias("a"), F.col("size").alias("a_size")).join(
+        postings.withColumnRenamed("set_key", "b"), ["spot", "bucket"]).filter(
+        F.least("size", "a_size") >= F.greatest("size", "a_size") * (least - 1e-9))
+    links = near.unionByName(_alike(others.select("a", "b"), sets, least))
+    ends = [sets.select(F.col("set_key").alias(end), F.col("first").alias(f"{end}_first")) for end in "ab"]
+    # Rows that repeat an id but differ in text are one document here.
+    same_id = read.join(firsts, "set_key").filter("doc_id != first").select(F.col("doc_id").alias("a_first"), F.col("first").alias("b_first"))
+    edges = links.join(ends[0], "a").join(ends[1], "b").select("a_first", "b_first").unionByName(same_id)
+    found = connected_components(edges, "a_first", "b_first").withColumnRenamed("id", "doc_id")
+    return (read.select("doc_id").join(found, "doc_id", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            .withColumn("kept", F.col("component_id") == F.col("doc_id")))
+
+
+def _postings(sets: DataFrame, least: float) -> DataFrame:
+    """The rarest spots of each set, as many as two alike sets need to share one, by buckets of sizes."""
+    each = sets.select("set_key", F.explode("spots").alias("spot"))
+    rarity = each.groupBy("spot").agg(F.count("*").alias("sets"))
+    size = F.size("by_rarity")
+    needed = (size - F.ceil(size * least - 1e-9) + 1).cast("int")
+    # Slightly wider classes, so that rounding can't put alike sets two classes apart.
+    size_class = length_class(F.col("by_rarity"), least * (1 - 1e-9))
+    return (each.join(rarity, "spot").groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct("sets", "spot"))).alias("by_rarity"))
+            .select("set_key", size.alias("size"), F.array(size_class, size_class + 1).alias("buckets"),
+                    F.explode(F.slice("by_rarity", F.lit(1), needed)).alias("rare"))
+            .filter("rare.sets > 1").select("set_key", "size", F.col("rare.spot").alias("spot"), F.explode("buckets").alias("bucket")))
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Distinct pairs of different sets, ``a`` before ``b``, whose likeness is ``least`` or more."""
+    once = pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    full = [sets.select(F.col("set_key").alias(end), F.col("spots").alias(f"{end}_spots")) for end in "ab"]
+    return once.join(full[0], "a").join(full[1], "b").filter(
+        likeness(F.col("a_spots"), F.col("b_spots")) >= least).select("a", "b")
+
+
 def document_fingerprints(spark, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of half-replaced copies."""
     return fingerprint_edits(spark.read.parquet(table_path(data_dir, "documents")))
