@@ -34,8 +34,7 @@ WIDE_EMAIL = (r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++[\x20]?(?:@|\(at\)|\[at\])[
               r"[\p{L}0-9-]++(?:[\x20]?(?:\.|\(dot\)|\[dot\])[\x20]?[\p{L}0-9-]++)++")
 WIDE_NUMBER = r"[+(]{0,2}[0-9](?:[\x20().,/-]{0,3}[0-9]){6,}+"
 
-# Labelled proposals that the trees are fitted on, at most about this many, half of them of each label.
-SAMPLE_SPANS, PRECISION = 20_000, 0.99
+PRECISION = 0.99
 WORDS = {
     "says_mail": "mail|contact|write|@", "says_phone": "call|phone|tel|fax|mobil", "says_card": "card|visa|pay|account",
     "says_ip": r"\bip\b|host|server|addr"}
@@ -136,23 +135,22 @@ def _refuted(kind: Column, text: Column) -> Column:
 
 
 def _accepted(proposals: DataFrame, seed: int) -> DataFrame:
-    """Free proposals that the trees take for personal data."""
+    """Free proposals that the trees take for personal data.
+
+    The trees are fitted on all labelled spans but those of a quarter of the documents, and the
+    threshold is set on all of that quarter.
+    """
     none = proposals.limit(0)
     kind, text = F.col("kind"), F.col("text")
     positive = proposals.filter("known AND kind != 1").withColumn("text", _rewritten(kind, text)).withColumn("label", F.lit(1.0))
     labelled = positive.unionByName(proposals.filter(F.col("free") & _refuted(kind, text)).withColumn("label", F.lit(0.0)))
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return none
-    rate = {label: int(min(1.0, SAMPLE_SPANS / 2 / n) * 1_000_000) for label, n in counts.items()}
-    drawn = F.pmod(F.xxhash64("id", "start", F.lit(seed)), F.lit(1_000_000))
-    sample = cut_lineage(_described(labelled.filter(drawn < F.when(F.col("label") == 1, rate[1.0]).otherwise(rate[0.0])))
-                         .select("features", "label", (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(4)) == 0).alias("held")))
-    if sample.filter("NOT held").select("label").distinct().count() < 2:
+    spans_known = cut_lineage(_described(labelled).select(
+        "features", "label", (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(4)) == 0).alias("held")))
+    if spans_known.filter("NOT held").select("label").distinct().count() < 2:
         return none
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=seed).fit(sample.filter("NOT held"))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=seed).fit(spans_known.filter("NOT held"))
     chance = F.round(vector_to_array("probability")[1], 2)
-    steps = (trees.transform(sample.filter("held")).groupBy(chance.alias("chance"))
+    steps = (trees.transform(spans_known.filter("held")).groupBy(chance.alias("chance"))
              .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("chance")).collect())
     right = n = 0
     threshold = None

@@ -122,6 +122,17 @@ def test_personal_data_spans(spark):
     assert got[7].base_spans == "email:0:5"
 
 
+def test_trees_learn_from_every_labelled_span(spark, monkeypatch):
+    """Addresses here are made up for the test; each counts as personal data, each date as none."""
+    learnt_from = []
+    fit = personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: learnt_from.append(rows.count()) or fit(self, rows))
+    documents = _documents(spark, [" and ".join(["mail a@b.example on 2024-01-05"] * 50)] * 400)
+    assert personal_data.find_personal_data(documents, seed=3).count() == 400
+    held = documents.filter(F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(4)) == 0).count()
+    assert 0 < held < 200 and learnt_from == [(400 - held) * 100]
+
+
 def test_secrets_are_masked_and_other_strings_stay(spark):
     token = "9f8e7d6c5b4a39281706f5e4d3c2b1a099887766"
     texts = [f'api token = "{token}" end', "see www.example.com/page1234567 and user12345678@example.com", None, ""] * 5
