@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from logsift.functions import timestamps as TS
 from logsift.functions.timestamps import iso_utc_text, local_hour, parse_iso8601
 
 UTC = dt.timezone.utc
@@ -68,3 +69,14 @@ def test_iso_utc_text(spark):
     df = spark.createDataFrame([("2024-01-15T10:00:00.5-06:00",), (None,)], "raw string")
     out = [r[0] for r in df.select(iso_utc_text(parse_iso8601(F.col("raw")))).collect()]
     assert out == ["2024-01-15T16:00:00.500000Z", None]
+
+
+def test_usual_times_are_read_by_a_cast_like_all_others(spark):
+    texts = ["2024-02-29T23:59:59.25Z", "2024-02-29 23:59:59", "2024-02-29T01:02:03-23:59", "2024-02-30T01:02:03Z",
+             "0000-01-01T00:00:00Z", "2024-02-29T24:00:00Z", "2024-02-29T23:59:60Z", "2024-02-29T01:02:03+05:60"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    apart = F.transform(F.array(TS.iso8601_fields("t")), lambda f: TS.iso8601_from_fields(f))[0]
+    got = rows.select("t", F.unix_micros(TS.parse_iso8601("t")).alias("got"), F.unix_micros(apart).alias("want")).collect()
+    assert all(r.got == r.want for r in got)
+    assert [r.got is not None for r in got] == [True] * 3 + [False] * 5
+    assert "cast" in str(TS.parse_iso8601("t")).lower()
