@@ -20,7 +20,7 @@ from logsift.operators import sequences as S
 from logsift.operators.cutoff import CONTAMINATION, exact_quantile
 from logsift.operators.model_store import load_arrays, save_arrays
 from logsift.plans import detect
-from logsift.plans.hits import shared_hits
+from logsift.plans.hits import cleaned_hits, keyword_flag
 from logsift.session import cut_lineage, scratch_path
 from logsift.streaming.snapshots import is_folder
 
@@ -29,8 +29,10 @@ def save_detectors(past: DataFrame, model_dir: str, contamination: float = CONTA
     """Fit both detectors on cleaned hits and write the model folder; its cuts come last and mark it as whole."""
     spark = past.sparkSession
     at = lambda name: os.path.join(model_dir, name)
+    past = detect.detector_columns(past)
     dictionaries = cut_lineage(S.dense_indexes(detect.category_frame(past), list(FE.CODE_COLUMNS)))
-    frame = cut_lineage(detect.detector_inputs(detect.signal_frame(past, detect.window_signals(past)), dictionaries))
+    frame = cut_lineage(detect.detector_inputs(past, detect.window_signals(past), dictionaries).select(
+        "hit_key", "tpl_hash", "threshold", "tpl_id", "tpl_bigram", "sequence_flag", "forest_input", "ae_input"))
     dictionaries.write.parquet(at("category_codes"))
     frame.groupBy("tpl_hash").agg(F.first("threshold").alias("threshold"), F.first("tpl_id").alias("tpl_id")).write.parquet(
         at("templates"))
@@ -64,7 +66,8 @@ def label_hits(hits: DataFrame, model_dir: str) -> DataFrame:
     templates = spark.read.parquet(at("templates"))
     windows = detect.window_signals(hits, templates.select("tpl_hash", "threshold"), templates.select("tpl_hash", "tpl_id"),
                                     spark.read.parquet(at("frequent_transitions")))
-    frame = detect.detector_inputs(detect.signal_frame(hits, windows), spark.read.parquet(at("category_codes")))
+    keywords = F.col("keyword_flag") if "keyword_flag" in hits.columns else keyword_flag().alias("keyword_flag")
+    frame = detect.detector_inputs(detect.detector_columns(hits, keywords), windows, spark.read.parquet(at("category_codes")))
     cuts = load_arrays(spark, at("cuts"))
     if cuts:
         frame = with_scores(frame, IF.IsolationForestModel(**load_arrays(spark, at("forest"))),
@@ -87,7 +90,7 @@ def detect_new_hits(spark: SparkSession, data_dir: str, first_new: str = "logs-2
     written.  Without it the model goes to a new folder under the checkpoint folder.
     """
     model_dir = model_dir or scratch_path(spark, "detectors")
-    hits = shared_hits(spark, data_dir, ["_index", *detect.SIGNAL_COLUMNS])
+    hits = cut_lineage(detect.detector_columns(cleaned_hits(spark, data_dir), "_index", keyword_flag().alias("keyword_flag")))
     if not is_folder(spark, os.path.join(model_dir, "cuts")):
         save_detectors(hits.where(F.col("_index") < first_new), model_dir)
     return label_hits(hits.where(F.col("_index") >= first_new), model_dir)
