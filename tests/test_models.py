@@ -287,3 +287,43 @@ def test_saved_models_give_the_same_scores(spark, scratch_dir):
     save_arrays(spark, model.as_arrays(), f"{scratch_dir}/forest")
     x = np.random.default_rng(1).normal(size=(50, 4))
     assert (IF.IsolationForestModel(**load_arrays(spark, f"{scratch_dir}/forest")).score(x) == model.score(x)).all()
+
+
+def _written(monkeypatch, *modules) -> list[dict[str, str]]:
+    """Column types of every table that the modules write on their way."""
+    tables = []
+    for module in modules:
+        keep = module.cut_lineage
+        monkeypatch.setattr(module, "cut_lineage", lambda df, keep=keep: tables.append(dict(df.dtypes)) or keep(df))
+    return tables
+
+
+def test_detectors_write_scores_and_no_rows(spark, monkeypatch):
+    tables = _written(monkeypatch, IF, AE)
+    rows = _cloud(spark, n=300).withColumns({"message": F.lit("text"), "ae_input": F.col("forest_input")})
+    labelled = AE.autoencoder(IF.isolation_forest(rows, trees=10), epochs=1)
+    assert "message" in labelled.columns and labelled.count() == 308
+    assert tables and not any("message" in table for table in tables)
+    assert {kind for table in tables for kind in table.values()} == {"double"}
+
+
+def test_detection_writes_no_texts(spark, sf_small, monkeypatch):
+    from logsift.plans import csv_detect, detect, hits
+    tables = _written(monkeypatch, detect, hits, csv_detect)
+    assert {"message", "template", "tpl_text"} <= set(detect.detect_anomalies(spark, sf_small).columns)
+    csv_detect.label_flat_rows(hits.flat_hits(spark, sf_small).drop("ts", "tpl_hash"))
+    assert len(tables) > 2 and not any({"message", "template", "tpl_text"} & set(table) for table in tables)
+
+
+def test_path_lengths_equal_a_walk_row_by_row(spark):
+    model = IF.fit_isolation_forest(_cloud(spark, n=300), trees=5)
+    x = np.random.default_rng(3).normal(size=(IF.WALK_ROWS + 50, 4)) * 3
+    for i in (0, 7, len(x) - 1):
+        total = 0.0
+        for t in range(5):
+            node, depth = 0, 0
+            while model.feature[t, node] >= 0:
+                less = x[i, model.feature[t, node]] < model.threshold[t, node]
+                node, depth = (model.left if less else model.right)[t, node], depth + 1
+            total += depth + model.leaf_depth_bonus[t, node]
+        assert model.path_lengths(x)[i] == pytest.approx(total / 5)
