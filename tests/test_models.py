@@ -327,3 +327,29 @@ def test_path_lengths_equal_a_walk_row_by_row(spark):
                 node, depth = (model.left if less else model.right)[t, node], depth + 1
             total += depth + model.leaf_depth_bonus[t, node]
         assert model.path_lengths(x)[i] == pytest.approx(total / 5)
+
+
+def test_replicas_side_by_side_train_like_each_alone():
+    rng = np.random.default_rng(8)
+    widths = (600, 5)
+    start = AE.TrainState(AE.init_params(4, 6, 3, seed=2, widths=widths))
+    rows = [(rng.normal(size=(n, 4)), np.stack([rng.integers(0, w, n) for w in widths], 1)) for n in (200, 165, 200, 20)]
+    for own in (rows[:3], rows):
+        together = AE.Replicas(start, len(own))
+        losses = together.train({i: (x, codes, np.random.default_rng(i)) for i, (x, codes) in enumerate(own)}, 0.01, 32)
+        for i, (x, codes) in enumerate(own):
+            alone, loss = AE.run_epoch(start, x, 0.01, 32, np.random.default_rng(i), codes)
+            got = together.state(i)
+            assert losses[i] == pytest.approx(loss) and got.step == alone.step == -(-len(x) // 32)
+            assert all(got.params[k] == pytest.approx(w, rel=1e-6, abs=1e-9) for k, w in alone.params.items())
+
+
+def test_a_task_trains_several_shards_with_the_same_result(spark, monkeypatch):
+    tasks, fitted = [], []
+    keep = AE.cut_lineage
+    monkeypatch.setattr(AE, "cut_lineage", lambda df: tasks.append((out := keep(df)).rdd.getNumPartitions()) or out)
+    for together in (1, 8):
+        monkeypatch.setattr(AE, "TOGETHER", together)
+        fitted.append(AE.fit_autoencoder(_ae_rows(spark, n=1500), epochs=2, rows_per_shard=30))
+    assert tasks[0] == 51 and tasks[1] < 30
+    assert all(fitted[0].params[k] == pytest.approx(w, rel=1e-9, abs=1e-12) for k, w in fitted[1].params.items())
