@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logsift.functions.coerce import (numeric_to_double_or_zero, to_bool_or_false, to_category,
                                       to_double_or_zero)
 from logsift.operators.sequences import dense_indexes, dictionary_of
-from logsift.session import lookup
+from logsift.session import cut_lineage, lookup
 
 NUMERIC_FEATURES = ("tpl_len", "var_cnt", "tpl_complexity", "hour", "msg_len", "word_count",
                     "cluster_size", "tpl_count", "burst_count")
@@ -65,9 +65,9 @@ def label_encode(df: DataFrame, codes: Mapping[str, str] = CODE_COLUMNS,
     ``dictionaries`` are those of ``dense_indexes``, built from ``df`` unless given.
     """
     out = df
-    dictionaries = lookup(dense_indexes(df, list(codes))) if dictionaries is None else dictionaries
+    dictionaries = cut_lineage(dense_indexes(df, list(codes))) if dictionaries is None else dictionaries
     for col, code in codes.items():
-        out = out.join(dictionary_of(dictionaries, col, col, code), col, "left")
+        out = out.join(lookup(dictionary_of(dictionaries, col, col, code)), col, "left")
     return out
 
 

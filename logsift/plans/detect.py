@@ -104,9 +104,10 @@ def with_features(h: DataFrame, numeric: Sequence[str] = (), boolean: Sequence[s
 
 def with_codes(h: DataFrame, dictionaries: DataFrame, codes: dict[str, str] = FE.CODE_COLUMNS) -> DataFrame:
     """Add each category's code from the dictionaries, -1 for one that they lack; rows hold ``f_`` categories."""
-    dictionaries = lookup(dictionaries)
+    dictionaries = cut_lineage(dictionaries)
     for c, code in codes.items():
-        known = S.dictionary_of(dictionaries, c, f"f_{c}", code)
+        # Each by its own length: rows with one of a few sources must not meet in a task because templates are many.
+        known = lookup(S.dictionary_of(dictionaries, c, f"f_{c}", code))
         h = h.join(known, f"f_{c}", "left").withColumn(code, F.coalesce(code, F.lit(-1)))
     return h
 

@@ -353,3 +353,19 @@ def test_a_task_trains_several_shards_with_the_same_result(spark, monkeypatch):
         fitted.append(AE.fit_autoencoder(_ae_rows(spark, n=1500), epochs=2, rows_per_shard=30))
     assert tasks[0] == 51 and tasks[1] < 30
     assert all(fitted[0].params[k] == pytest.approx(w, rel=1e-9, abs=1e-12) for k, w in fitted[1].params.items())
+
+
+def test_many_templates_do_not_gather_the_rows_of_a_source(spark, monkeypatch):
+    from logsift import session
+    from logsift.plans import detect
+    monkeypatch.setattr(session, "LOOKUP_ROWS", 50)
+    values = spark.createDataFrame([("source_file", "a", 0), ("source_file", "b", 1)] + [
+        ("extracted_code", f"t{i:03d}", i) for i in range(100)], "feature string, value string, code int")
+    rows = spark.createDataFrame([("a",), ("b",), ("c",)], "f_source_file string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        coded = detect.with_codes(rows, values, {"source_file": "source_code"})
+        assert "BroadcastHashJoin" in coded._jdf.queryExecution().executedPlan().toString()
+        assert {r.f_source_file: r.source_code for r in coded.collect()} == {"a": 0, "b": 1, "c": -1}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
