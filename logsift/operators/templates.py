@@ -32,8 +32,12 @@ def template_sha1(col: Column | str) -> Column:
 
 
 def masked_lines(lines: DataFrame, message: str = "message", key: str = "record_id") -> DataFrame:
-    """One row per line key with the message masked into ``template``."""
-    return lines.dropDuplicates([key]).withColumn("template", mask_variables(F.col(message)))
+    """One row per line key with the message masked into ``template``.
+
+    Copies are removed last: a condition on the template would else be moved before
+    the masking and mask every message again for each time it names the template.
+    """
+    return lines.withColumn("template", mask_variables(F.col(message))).dropDuplicates([key])
 
 
 def with_blocks(texts: DataFrame) -> DataFrame:

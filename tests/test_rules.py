@@ -177,3 +177,11 @@ def test_explanations_name_each_reason_in_order(spark):
     table = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)], ["n", *columns])
     got = [r.text for r in table.select("n", explanation(*columns).alias("text")).orderBy("n").collect()]
     assert got == [" | ".join(reasons), *reasons, ""]
+
+
+def test_a_condition_on_templates_masks_no_message_again(spark):
+    lines = spark.createDataFrame([(1, "cpu 7 busy"), (1, "cpu 7 busy"), (2, "")], "record_id long, message string")
+    found = TP.masked_lines(lines).where("template != ''")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == len(TX.MASK_PATTERNS) + 1
+    assert [(r.record_id, r.template) for r in found.collect()] == [(1, "cpu <*> busy")]
