@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -369,3 +370,27 @@ def test_many_templates_do_not_gather_the_rows_of_a_source(spark, monkeypatch):
         assert {r.f_source_file: r.source_code for r in coded.collect()} == {"a": 0, "b": 1, "c": -1}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_an_epoch_reads_packed_parts_that_go_afterwards(spark, monkeypatch):
+    read = []
+    spy = type(spark.range(1)).mapInPandas
+    monkeypatch.setattr(type(spark.range(1)), "mapInPandas", lambda self, *a, **k: read.append(self) or spy(self, *a, **k))
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    AE.fit_autoencoder(_ae_rows(spark, n=300), epochs=2, rows_per_shard=100)
+    assert [table.count() for table in read] == [4, 4]
+    assert sum(r.rows for r in read[0].collect()) == 306
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
+def test_of_a_batch_only_rows_that_can_be_extreme_are_compared():
+    rng = np.random.default_rng(5)
+    keys, x = [None, *(f"k{i}" for i in rng.permutation(999))], rng.integers(0, 4, (1000, 3)).astype(float)
+    rows = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(list(x))], ["hit_key", "forest_input"])
+    found = next(IF._batch_extremes([rows]))
+    by = lambda i: [(v[i], key is not None, key) for v, key in zip(x, keys)]
+    assert found.num_rows <= 6
+    assert set(found["hit_key"].to_pylist()) == {end(by(i))[2] for i in range(3) for end in (min, max)}
+    x[5, 1] = np.nan
+    missing = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(list(x))], ["hit_key", "forest_input"])
+    assert next(IF._batch_extremes([missing])).num_rows == 1000
