@@ -27,11 +27,12 @@ from logsift.operators.clean import clean_loaded
 from logsift.operators.autoencoder import autoencoder as run_autoencoder
 from logsift.operators.forest import explain_outliers
 from logsift.operators.forest import isolation_forest as run_forest
-from logsift.plans.hits import (cleaned_hits, code_text_columns, keyword_flag, level_columns, sample_mismatch,
-                                shared_hits)
+from logsift.plans.hits import (cleaned_copies, cleaned_hits, code_text_columns, keyword_flag, level_columns,
+                                sample_mismatch, shared_hits)
 from logsift.plans.raw import log_documents
 from logsift.session import cut_lineage, lookup, scratch_path
 from logsift.sources import files
+from logsift.sources.hits import distinct_hits
 
 SIGNAL_COLUMNS = ["hit_key", "ts", "tpl_hash", "template", "sample_first", "sample_last",
                   "cluster_size", "device_id", "doc_id", "message", "source_file", "tpl_text",
@@ -95,6 +96,14 @@ def detector_columns(hits: DataFrame, *more: str | Column) -> DataFrame:
     return hits.select(*DETECTOR_COLUMNS, sample.alias("sample_first"), *more)
 
 
+def detector_hits(spark: SparkSession, data_dir: str, *more: str | Column) -> DataFrame:
+    """``detector_columns`` of the cleaned hits.
+
+    They are computed before copies of a hit are removed, so that no texts are sorted and moved for that.
+    """
+    return distinct_hits(detector_columns(cleaned_copies(spark, data_dir), *more))
+
+
 def with_features(h: DataFrame, numeric: Sequence[str] = (), boolean: Sequence[str] = ()) -> DataFrame:
     """Add the coerced features with an ``f_`` prefix; the hour is the local one, raw values keep their names."""
     h = h.withColumns({f"f_{c}": F.col("hour_cst" if c == "hour" else c) for c in (*numeric, *boolean)})
@@ -145,7 +154,7 @@ def category_frame(hits: DataFrame) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detector_frame(cleaned_hits(spark, data_dir))
+    return detector_frame(detector_hits(spark, data_dir))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

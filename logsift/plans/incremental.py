@@ -20,7 +20,7 @@ from logsift.operators import sequences as S
 from logsift.operators.cutoff import CONTAMINATION, exact_quantile
 from logsift.operators.model_store import load_arrays, save_arrays
 from logsift.plans import detect
-from logsift.plans.hits import cleaned_hits, keyword_flag
+from logsift.plans.hits import keyword_flag
 from logsift.session import cut_lineage, scratch_path
 from logsift.streaming.snapshots import is_folder
 
@@ -90,7 +90,7 @@ def detect_new_hits(spark: SparkSession, data_dir: str, first_new: str = "logs-2
     written.  Without it the model goes to a new folder under the checkpoint folder.
     """
     model_dir = model_dir or scratch_path(spark, "detectors")
-    hits = cut_lineage(detect.detector_columns(cleaned_hits(spark, data_dir), "_index", keyword_flag().alias("keyword_flag")))
+    hits = cut_lineage(detect.detector_hits(spark, data_dir, "_index", keyword_flag().alias("keyword_flag")))
     if not is_folder(spark, os.path.join(model_dir, "cuts")):
         save_detectors(hits.where(F.col("_index") < first_new), model_dir)
     return label_hits(hits.where(F.col("_index") >= first_new), model_dir)

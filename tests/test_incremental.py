@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators import autoencoder as AE
 from logsift.plans import daily, detect, incremental
-from logsift.plans.hits import shared_hits
+from logsift.plans.hits import cleaned_hits, keyword_flag, shared_hits
 
 NEW = "logs-2024.03.25"
 
@@ -97,3 +97,12 @@ def test_registry_runs_on_separate_folders_equal_one_run(spark, sf_small, tmp_pa
     for name in [*indexes, indexes[-1]]:
         got = daily.merge_daily_registry(spark, str(tmp_path / name), registry)
     assert len(indexes) == 3 and sorted(got.collect()) == want
+
+
+def test_copies_of_hits_are_removed_without_their_texts(spark, sf_small, capsys):
+    narrow = detect.detector_hits(spark, sf_small, keyword_flag().alias("keyword_flag"))
+    narrow.explain()
+    assert "first(keyword_flag" in (plan := capsys.readouterr().out)
+    assert not any(f"first({text}" in plan for text in ("template", "sample_last", "tpl_text", "message"))
+    whole = detect.detector_columns(cleaned_hits(spark, sf_small), keyword_flag().alias("keyword_flag"))
+    assert sorted(narrow.collect(), key=lambda r: r.hit_key) == sorted(whole.collect(), key=lambda r: r.hit_key)
