@@ -121,7 +121,7 @@ def detection_updates(detected: DataFrame) -> DataFrame:
 
 def label_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect anomalies, turn them into updates and merge them into the label table."""
-    from logsift.plans.detect import detect_anomalies
-    updates = L.prepare_label_updates(detection_updates(detect_anomalies(spark, data_dir)))
+    from logsift.plans.detect import document_anomalies
+    updates = L.prepare_label_updates(detection_updates(document_anomalies(spark, data_dir)))
     target = read_label_index(spark, data_dir).select(*L.LABEL_COLUMNS)
     return L.upsert_labels(target, updates)

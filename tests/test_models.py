@@ -394,3 +394,13 @@ def test_of_a_batch_only_rows_that_can_be_extreme_are_compared():
     x[5, 1] = np.nan
     missing = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(list(x))], ["hit_key", "forest_input"])
     assert next(IF._batch_extremes([missing])).num_rows == 1000
+
+
+def test_write_back_labels_documents_as_detection_does_and_reads_texts_once(spark, sf_small, capsys):
+    from logsift.plans import detect
+    found = detect.document_anomalies(spark, sf_small)
+    found.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    whole = detect.detect_anomalies(spark, sf_small).select(found.columns)
+    rows = sorted(found.collect(), key=lambda r: r.hit_key)
+    assert rows and rows == sorted(whole.collect(), key=lambda r: r.hit_key)
