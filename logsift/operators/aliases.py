Compare templates with unmasked ids as one group in template_aliases

Symptom: template_aliases spilled 57 MB to disk and shuffled 355 MB for 750,000 hits (0.07 GB), and one task did nearly all of the search for similar templates.
Evidence: Templates that differ only in an id were compared each with each, 6.5 million pairs that were then sorted in one task; each of their words also carried the whole text and all words through the shuffles.
Fix: Words that only one template has now only count in its size, so templates that differ in nothing else are compared as one group; numbers in the order of rank stand for the texts, and pairs are reduced without sorting them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1051 -> 496 s, shuffle 3.86 -> 0.40 GB, spill 0.45 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 102 -> 16 s, peak JVM execution memory of a task 3390 -> 118 MB; at 6 GB of input CPU 4707 -> 1508 s, shuffle 31.39 -> 2.35 GB, spill 6.48 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 122 -> 23 s, peak JVM execution memory of a task 2115 -> 304 MB; with hot keys, at 1 GB of input CPU 978 -> 438 s, shuffle 3.86 -> 0.40 GB, spill 0.68 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 99 -> 15 s, peak JVM execution memory of a task 3759 -> 118 MB.

@@ -4,11 +4,15 @@ Templates are compared by their sets of constant words.  Those with equal sets a
 reduced to the most common one.  The rest is a prefix-filtered set join: with words ordered by
 rarity, two sets of Jaccard similarity ``t`` share one of the first ``n - ceil(t n) + 1`` words
 of each, so templates meet only over their rare words, and frequent words join nothing.
+
+A word that a single template has, such as an id that was not masked, is in no other set and
+only adds to the size of its own.  Sets that differ in nothing but such words are equally
+similar to any other set, so they are compared as one group, not each with each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.text import PLACEHOLDER, mask_variables
@@ -33,29 +37,53 @@ def template_aliases(templates: DataFrame, least: float = SIMILARITY) -> DataFra
     """
     known = cut_lineage(constant_words(templates))
     rank = F.struct((-F.col("hits")).alias("_hits"), F.col("template").alias("_text"))
-    heads = cut_lineage(known.groupBy("words").agg(F.min(rank).alias("head")))
+    heads = known.groupBy("words").agg(F.min(rank).alias("head"))
+    # Places are in the order of the ranks and stand for the texts, which would be long to compare and move.
+    heads = cut_lineage(heads.repartitionByRange("head").sortWithinPartitions("head").select(
+        F.monotonically_increasing_id().alias("place"), "words",
+        F.col("head._text").alias("alias_of"), (-F.col("head._hits")).alias("alias_hits")))
     # Templates of equal words: all but the most common one are its aliases.
-    equal = (known.join(heads, "words").where(F.col("template") != F.col("head._text"))
-             .select("template", "hits", F.struct(F.lit(-1.0).alias("_similarity"), "head._hits", "head._text").alias("best")))
-
-    words = heads.select("head", "words", F.explode("words").alias("word"))
-    rarity = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
-    ordered = (words.join(rarity, "word").groupBy("head").agg(
-        F.first("words").alias("words"), F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("rare")))
-    n = F.size("words")
-    # A little below the product, so that rounding never shortens the prefix.
-    prefix = F.slice("rare", F.lit(1), (n - F.ceil(n * F.lit(least) - F.lit(1e-9)) + 1).cast("int"))
-    indexed = cut_lineage(ordered.select("head", "words", F.explode(F.transform(prefix, lambda w: w["word"])).alias("word")))
+    equal = known.join(heads, "words").where(F.col("template") != F.col("alias_of")).withColumn("similarity", F.lit(1.0))
+    alike = (most_similar(heads.select("place", "words"), least)
+             .join(heads.select("place", F.col("alias_of").alias("template"), F.col("alias_hits").alias("hits")), "place")
+             .join(heads.select(F.col("place").alias("other"), "alias_of", "alias_hits"), "other"))
+    columns = ["template", "hits", "alias_of", "alias_hits", "similarity"]
+    return equal.select(*columns).unionByName(alike.select(*columns))
+
+
+def least_common(least: float) -> Column:
+    """How many words of a set of ``size`` words are in every similar one, at least."""
+    # A little below the product, so that rounding never asks for one more.
+    return F.ceil(F.col("size") * F.lit(least) - F.lit(1e-9)).cast("int")
+
+
+def shared_words(sets: DataFrame, least: float) -> DataFrame:
+    """``size`` of each set and those of its ``words`` that other sets have too, the rarest first.
+
+    Sets with too few such words to be similar to any other are left out.
+    """
+    words = sets.select("place", F.size("words").alias("size"), F.explode("words").alias("word"))
+    rarity = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    by_rarity = F.array_sort(F.collect_list(F.struct("uses", "word"))).getField("word")
+    return (words.join(rarity, "word").groupBy("place", "size").agg(by_rarity.alias("words"))
+            .where(F.size("words") >= least_common(least)))
+
+
+def most_similar(sets: DataFrame, least: float) -> DataFrame:
+    """For each ``place`` the most similar set of ``words`` at a lower place, ``other``, and the ``similarity``."""
+    shared = cut_lineage(shared_words(sets, least))
+    groups = cut_lineage(shared.groupBy("size", "words").agg(F.min("place").alias("first"), F.max("place").alias("last")))
+    prefix = F.slice("words", F.lit(1), F.size("words") - least_common(least) + 1)
+    indexed = groups.withColumn("word", F.explode(prefix))
     common = F.size(F.array_intersect("a.words", "b.words"))
-    shorter, longer = F.least(F.size("a.words"), F.size("b.words")), F.greatest(F.size("a.words"), F.size("b.words"))
-    similarity = common / (shorter + longer - common)
+    shorter, longer = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
     pairs = (indexed.alias("a").join(indexed.alias("b"), "word")
-             .where((F.col("b.head") < F.col("a.head")) & (shorter >= longer * F.lit(least) - F.lit(1e-9)))
-             .select(F.col("a.head").alias("head"), F.col("b.head").alias("other"), similarity.alias("similarity"))
+             .where((F.col("b.first") < F.col("a.last")) & (shorter >= longer * F.lit(least) - F.lit(1e-9)))
+             .select("a.first", F.col("b.first").alias("other"), (common / (shorter + longer - common)).alias("similarity"))
              .where(F.col("similarity") >= least))
-    alike = pairs.groupBy("head").agg(F.min(F.struct(
-        (-F.col("similarity")).alias("_similarity"), "other._hits", "other._text")).alias("best"))
-    alike = alike.select(F.col("head._text").alias("template"), (-F.col("head._hits")).alias("hits"), "best")
-    return equal.unionByName(alike).select(
-        "template", "hits", F.col("best._text").alias("alias_of"), (-F.col("best._hits")).alias("alias_hits"),
-        (-F.col("best._similarity")).alias("similarity"))
+    # Of equally similar sets only the one at the lowest place can be the answer.
+    offers = pairs.groupBy("first", "similarity").agg(F.min("other").alias("other"))
+    best = F.min(F.struct((-F.col("similarity")).alias("_similarity"), "other")).alias("best")
+    return (shared.join(groups, ["size", "words"]).select("place", "first")
+            .join(offers, "first").where("other < place").groupBy("place").agg(best)
+            .select("place", "best.other", (-F.col("best._similarity")).alias("similarity")))

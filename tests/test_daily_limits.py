@@ -137,6 +137,20 @@ def test_aliases_equal_a_comparison_of_all_pairs(spark):
         assert got == _aliases_by_hand(rows, least)
 
 
+def test_templates_with_ids_of_their_own_are_compared_as_one(spark):
+    # Made-up ids that no mask covers; some appear in two messages.
+    texts = [f"peer 0x{i}a sent opcode {end}" for i in range(60) for end in ("p0 to me", "p0")[:1 + (i % 10 == 0)]]
+    texts += ["peer sent opcode p0", "peer sent opcode p0 to me", "sent p0", "0xa 0xb 0xc opcode p0"]
+    rows = [(text, 1 + i % 3, text.split()) for i, text in enumerate(texts)]
+    table = spark.createDataFrame([row[:2] for row in rows], "template string, hits long")
+    for least in (0.5, 0.7):
+        got = {r.template: (r.alias_of, r.similarity) for r in aliases.template_aliases(table, least).collect()}
+        assert got == _aliases_by_hand(rows, least) and len(got) > 60
+    sets = spark.createDataFrame([(i, row[2]) for i, row in enumerate(rows)], "place long, words array<string>")
+    # One group of all 54 sets with an id that no other has, twelve with an id of two messages, three without an id.
+    assert aliases.shared_words(sets, 0.7).groupBy("size", "words").count().count() == 1 + 12 + 3
+
+
 def test_rows_far_out_in_one_feature_name_it(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 6)).round(3)
