@@ -5,7 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
-from logsift.operators.rare_sequences import COLUMNS, rare_sequences
+from logsift.operators.rare_sequences import COLUMNS, common_lengths, device_events, rankings, rare_sequences
 from logsift.plans import hits
 from tests.conftest import data_root
 
@@ -65,6 +65,17 @@ def test_sequences_equal_a_count_of_all_lengths(spark):
         assert as_found(rare_sequences(spark.createDataFrame(rows, SCHEMA), most)) == want
 
 
+def test_only_places_with_a_common_pair_are_compared(spark):
+    events = device_events(spark.createDataFrame(made_up_hits(), SCHEMA))
+    at = {r.pos: r for r in events.collect()}
+    pair = {pos: (r.tpl_id, at[pos + 1].tpl_id) for pos, r in at.items() if r.open}
+    uses = Counter(pair.values())
+    levels = rankings(events, 5)
+    assert {r.pos: r.n for r in levels[1].where("n IS NOT NULL").collect()} == {pos: uses[p] for pos, p in pair.items() if uses[p] > 5}
+    lengths = {r.pos: r.common for r in common_lengths(levels, 5).collect()}
+    assert set(lengths) == {pos for pos, p in pair.items() if uses[p] > 5} and min(lengths.values()) == 2
+
+
 def test_few_events_hold_no_rare_sequence(spark):
     for rows in ([], made_up_hits()[:5]):
         assert as_found(rare_sequences(spark.createDataFrame(rows, SCHEMA))) == {}
