@@ -116,35 +116,33 @@ def ordered_lag(df: DataFrame, value: str, out: str, ts: str = "ts", tie_key: st
     partitions as its rows need.  Each partition lags its own rows, and a
     table with one row per (partition, group) carries the last value of a
     group into the first row of that group in the next partition holding it.
+    All columns of ``df`` move with the rows, so it should hold only what is needed.
     """
     groups = list(partition_by)
     fields = [value, *carry]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = {value: out, **{c: f"prev_{c}" for c in carry}}
-    narrow = df.select(tie_key, ts, *groups, *[F.col(f).alias(f"_v_{f}") for f in fields])
     # Written once so the lagged rows and the carry table see the same partition
-    # boundaries (each range shuffle samples its own); only the columns the
-    # lag needs are kept, and the result joins back on the unique tie key.
-    staged = cut_lineage(narrow.repartitionByRange(n, *groups, ts, tie_key)
+    # boundaries (each range shuffle samples its own).
+    staged = cut_lineage(df.repartitionByRange(n, *groups, ts, tie_key)
                     .withColumn("_rp", F.spark_partition_id()))
     within = Window.partitionBy("_rp", *groups).orderBy(ts, tie_key)
     lagged = staged.withColumns({
-        **{f"_lag_{f}": F.lag(f"_v_{f}").over(within) for f in fields},
+        **{f"_lag_{f}": F.lag(f).over(within) for f in fields},
         "_first": F.row_number().over(within) == 1,
         "_last": F.lead(F.lit(1)).over(within).isNull()})
     # Last row of each (partition, group), taken from the same window output
     # so the input is sorted once; at most partitions + groups rows.
     last = lagged.where(F.col("_last")).select(
-        *groups, "_rp", *[F.col(f"_v_{f}").alias(f"_last_{f}") for f in fields])
+        *groups, "_rp", *[F.col(f).alias(f"_last_{f}") for f in fields])
     between = Window.partitionBy(*groups).orderBy("_rp")
-    carried = last.select(*groups, "_rp",
+    carried = last.select(F.col("_rp").alias("_at"), *[F.col(g).alias(f"_of_{g}") for g in groups],
                           *[F.lag(f"_last_{f}").over(between).alias(f"_carry_{f}") for f in fields])
-    cond = [lagged["_rp"] == carried["_rp"]] + [lagged[g].eqNullSafe(carried[g]) for g in groups]
-    joined = lagged.join(carried, cond, "left")
-    result = joined.select(lagged[tie_key], *[
-        F.when(F.col("_first"), F.col(f"_carry_{f}")).otherwise(F.col(f"_lag_{f}")).alias(names[f])
-        for f in fields])
-    return df.join(result, tie_key, "left")
+    cond = [F.col("_rp") == F.col("_at")] + [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups]
+    # A row without a key has a place in the order, but gets no previous row.
+    previous = [F.when(F.col(tie_key).isNotNull(), F.when(F.col("_first"), F.col(f"_carry_{f}")).otherwise(F.col(f"_lag_{f}")))
+                .alias(names[f]) for f in fields]
+    return lagged.join(carried, cond, "left").select(*df.columns, *previous)
 
 
 def bigram(prev: str, cur: str) -> F.Column:

@@ -55,11 +55,12 @@ def window_signals(hits: DataFrame, thresholds: DataFrame | None = None, ids: Da
     """
     # Written at the points where an aggregate is joined back, so that no window runs twice.
     narrow = cut_lineage(hits.select(*WINDOW_COLUMNS))
-    rolled = cut_lineage(B.rolling_burst_count(narrow))
+    rolled = cut_lineage(B.rolling_burst_count(narrow).select("hit_key", "tpl_hash", "burst_count"))
     limits = lookup((B.template_thresholds(rolled) if thresholds is None else thresholds).select("tpl_hash", "threshold"))
     bursts = B.flag_bursts(B.attach_thresholds(rolled, limits)).select("hit_key", "burst_count", "threshold", "burst_flag")
     ids = lookup(S.template_ids(narrow) if ids is None else ids)
-    moves = cut_lineage(S.template_transitions(S.attach_index(narrow.select("hit_key", "ts", "tpl_hash"), ids, "tpl_hash")))
+    numbered = S.attach_index(narrow.select("hit_key", "ts", "tpl_hash"), ids, "tpl_hash").drop("tpl_hash")
+    moves = cut_lineage(S.template_transitions(numbered).drop("ts"))
     if frequent is None:
         frequent = S.frequent_transitions(S.transition_counts(moves))
     known = lookup(frequent.select("tpl_bigram", F.lit(0).alias("_frequent")))
@@ -123,9 +124,16 @@ def with_codes(h: DataFrame, dictionaries: DataFrame, codes: dict[str, str] = FE
 
 def detector_inputs(hits: DataFrame, windows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """``detector_columns`` with their window signals, ``forest_input`` and ``ae_input``."""
-    signals = with_local_hour(hits.join(windows, "hit_key").withColumn("extracted_code", code_text_columns()[0]))
+    def with_categories(h: DataFrame) -> DataFrame:
+        h = h.withColumn("extracted_code", code_text_columns()[0])
+        return h.withColumns({f"f_{c}": to_category(F.col(c)) for c in FE.CODE_COLUMNS})
+
+    # Coded before the hits move to their signals, so that categories that nothing reads later stay behind.
+    codes = list(FE.CODE_COLUMNS.values())
+    coded = with_codes(with_categories(hits), dictionaries).select(*hits.columns, *codes)
+    signals = with_local_hour(with_categories(coded.join(windows, "hit_key")))
     h = with_features(signals, FE.NUMERIC_FEATURES, FE.BOOLEAN_FEATURES)
-    h = with_codes(h.withColumns({f"f_{c}": to_category(F.col(c)) for c in FE.CODE_COLUMNS}), dictionaries)
+    h = h.select(*[c for c in h.columns if c not in codes], *codes)
     forest_cols = [f"f_{c}" for c in (*FE.NUMERIC_FEATURES, *FE.BOOLEAN_FEATURES)] + list(FE.CODE_COLUMNS.values())
     return FE.assemble(h, forest_cols, [f"f_{c}" for c in FE.AUTOENCODER_FEATURES])
 

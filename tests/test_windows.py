@@ -113,6 +113,14 @@ def test_lag_carries_extra_columns(spark):
     assert got == {"a": (None, None), "b": ("t1", 1)}
 
 
+def test_lag_moves_rows_once_and_leaves_those_without_a_key_empty(spark):
+    rows = [(key, f"t{i}", "d", T0 + dt.timedelta(hours=i), 1) for i, key in enumerate(["a", None, "b"])]
+    lagged = S.ordered_lag(spark.createDataFrame(rows, SCHEMA), "tpl_hash", "prev", partition_by=["device_id"])
+    assert {r.hit_key: r.prev for r in lagged.collect()} == {"a": None, None: None, "b": "t1"}
+    # Only the table of carried values is joined, not the rows to themselves.
+    assert lagged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 @pytest.mark.parametrize("parts", [1, 3, 16])
 def test_dense_index_numbers_distinct_values_in_code_point_order(spark, parts):
     values = ["b", "a", "Ä", "a", "z", "é", None, "B", "日本", "b"]
